@@ -66,14 +66,14 @@ def decode_requests(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     wrong JSON type decode as null; an incoming ``Prediction`` is dropped.
     """
     text, ok = json_object(F.col("value"))
-    parsed = topic.select("offset", "partition", "timestamp", *keep, ok.alias("_ok"),
+    parsed = topic.select("offset", "partition", F.col("timestamp").alias("message_time"), *keep, ok.alias("_ok"),
                           F.from_json(text, REQUEST_MESSAGE_SCHEMA).alias("_m"))
 
     def field(name: str) -> Column:
         return F.when(F.col("_ok"), F.col(f"_m.{name}"))
 
     decoded = parsed.select(
-        "offset", "partition", "timestamp", *keep, "_ok",
+        "offset", "partition", "message_time", *keep, "_ok",
         field("UUID").alias("UUID"), field("Carrier").alias("Carrier"),
         field("DayOfMonth").alias("DayOfMonth"), field("DayOfWeek").alias("DayOfWeek"),
         field("DayOfYear").alias("DayOfYear"), field("DepDelay").alias("DepDelay"),
