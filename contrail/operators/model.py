@@ -16,6 +16,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,20 +45,28 @@ class ForestParams:
     min_max_bins: int = MIN_MAX_BINS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an iterative fit at least one partition per core.
+
+    Small inputs (a few large files) can arrive in fewer partitions than the cluster
+    has cores; they are spread round-robin. Large inputs already have more partitions
+    and are left as they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def add_label(features: DataFrame) -> DataFrame:
     return features.withColumn("label", delay_bucket(F.col("ArrDelay")))
 
 
-def required_bins(features: DataFrame, floor: int = MIN_MAX_BINS) -> int:
+def bins_for(feature_model: PipelineModel, floor: int = MIN_MAX_BINS) -> int:
     """Bins the forest needs: the largest category count plus one (the unseen index).
 
-    One aggregate computes the four distinct counts.
+    The counts are the label lists of the fitted indexer, so no extra pass is needed.
     """
-    route = F.concat(F.col("Origin"), F.lit("-"), F.col("Dest"))
-    row = features.agg(
-        F.count_distinct("Carrier").alias("Carrier"), F.count_distinct("Origin").alias("Origin"),
-        F.count_distinct("Dest").alias("Dest"), F.count_distinct(route).alias("Route")).first()
-    return max(floor, max(int(v) for v in row) + 1)
+    indexer = next(s for s in feature_model.stages if hasattr(s, "labelsArray"))
+    return max(floor, max(len(labels) for labels in indexer.labelsArray) + 1)
 
 
 def feature_stages() -> list:
@@ -73,21 +82,36 @@ def feature_stages() -> list:
     return [route, indexer, assembler]
 
 
-def classifier_pipeline(max_bins: int, params: ForestParams = ForestParams()) -> Pipeline:
-    """The feature stages followed by the random forest."""
-    forest = RandomForestClassifier(
+def forest(max_bins: int, params: ForestParams = ForestParams()) -> RandomForestClassifier:
+    return RandomForestClassifier(
         featuresCol="Features_vec", labelCol="label", predictionCol="Prediction",
         numTrees=params.num_trees, maxDepth=params.max_depth, impurity=params.impurity,
         bootstrap=params.bootstrap, featureSubsetStrategy=params.feature_subset,
         maxMemoryInMB=params.max_memory_mb, maxBins=max_bins, seed=params.seed)
-    return Pipeline(stages=feature_stages() + [forest])
+
+
+def classifier_pipeline(max_bins: int, params: ForestParams = ForestParams()) -> Pipeline:
+    """The feature stages followed by the random forest."""
+    return Pipeline(stages=feature_stages() + [forest(max_bins, params)])
 
 
 def fit_classifier(features: DataFrame, params: ForestParams = ForestParams()) -> tuple[PipelineModel, int]:
-    """Fit the classifier on training features (weekday Monday = 1); returns the model and its bins."""
-    labelled = add_label(features).where(F.col("label").isNotNull())
-    max_bins = required_bins(labelled, params.min_max_bins)
-    return classifier_pipeline(max_bins, params).fit(labelled), max_bins
+    """Fit the classifier on training features (weekday Monday = 1); returns the model and its bins.
+
+    The labelled rows are persisted for the indexer fit and the vector pass; the forest
+    then reads only the nine-slot vectors and the label (it caches its own binned copy).
+    The returned model chains the fitted feature stages and the forest, exactly as a
+    fit of ``classifier_pipeline`` would.
+    """
+    labelled = spread(add_label(features).where(F.col("label").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prepared = Pipeline(stages=feature_stages()).fit(labelled)
+        max_bins = bins_for(prepared, params.min_max_bins)
+        vectors = prepared.transform(labelled).select("Features_vec", "label")
+        fitted = forest(max_bins, params).fit(vectors)
+    finally:
+        labelled.unpersist()
+    return PipelineModel(stages=list(prepared.stages) + [fitted]), max_bins
 
 
 def score(model: PipelineModel, requests: DataFrame, weekday_shift: int = 0) -> DataFrame:

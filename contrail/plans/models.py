@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,20 +82,24 @@ def train_delay_classifier(spark: SparkSession, table: str, model_path: str, run
 
 def evaluate_holdout(spark: SparkSession, features: DataFrame, runs_path: str, split_date: str = "2016-07-01",
                      params: m.ForestParams = m.ForestParams()) -> DataFrame:
-    """Train on flights before ``split_date``, score the later ones, compare with the majority class."""
+    """Train on flights before ``split_date``, score the later ones, compare with the majority class.
+
+    Unseen categories of the later flights take the model's extra index.
+    """
     labelled = m.add_label(features).where(F.col("label").isNotNull())
-    train = labelled.where(F.col("FlightDate") < F.lit(split_date).cast("date"))
-    test = labelled.where(F.col("FlightDate") >= F.lit(split_date).cast("date"))
+    cut = F.lit(split_date).cast("date")
+    train, test = labelled.where(F.col("FlightDate") < cut), labelled.where(F.col("FlightDate") >= cut)
     model, _ = m.fit_classifier(train, params)
-    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    scored = model.transform(test)
-    stats = scored.agg(
+    per_label = train.groupBy("label").count().collect()
+    train_rows = sum(r["count"] for r in per_label)
+    majority = max(per_label, key=lambda r: (r["count"], -r["label"]))["label"] if per_label else None
+    stats = model.transform(test).agg(
         F.count(F.lit(1)).alias("test_rows"),
-        F.avg((F.col("label") == F.lit(majority["label"] if majority else None)).cast("double")).alias("majority_share"),
-        F.avg((F.col("Prediction") == F.col("label")).cast("double")).alias("accuracy"))
-    result = stats.select(F.lit(train.count()).cast("long").alias("train_rows"), "test_rows",
-                          F.coalesce("majority_share", F.lit(0.0)).alias("majority_share"),
-                          F.coalesce("accuracy", F.lit(0.0)).alias("accuracy")).checkpoint()
+        F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("majority_share"),
+        F.avg((F.col("Prediction") == F.col("label")).cast("double")).alias("accuracy")).first()
+    result = spark.createDataFrame(
+        [(train_rows, stats["test_rows"], stats["majority_share"] or 0.0, stats["accuracy"] or 0.0)],
+        "train_rows bigint, test_rows bigint, majority_share double, accuracy double")
     append_run(result, runs_path, "holdout")
     return result
 
@@ -153,15 +158,27 @@ def load_day_results(spark: SparkSession, results_root: str, collection: str, da
     return spark.read.schema(RESULT_SCHEMA).parquet(day_folder(collection, day))
 
 
-def train_regressor(flights: DataFrame) -> PipelineModel:
-    """Fit the arrival-delay regressor on flights with both delays (weekday Monday = 0)."""
+def regression_rows(flights: DataFrame) -> DataFrame:
+    """Regressor inputs of flights with both delays; calendar fields from the date, Monday = 0."""
     from contrail.operators.features import flight_date
-    rows = (flights.where(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull())
+    return (flights.where(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull())
             .withColumn("_date", flight_date(F.col("FlightDate")))
             .select("Origin", "Dest", "FlightNum", "Carrier", "Distance", "DepDelay", "ArrDelay",
                     F.dayofyear("_date").alias("DayOfYear"), F.dayofmonth("_date").alias("DayOfMonth"),
-                    F.weekday("_date").alias("DayOfWeek")))
-    return m.regression_pipeline().fit(rows)
+                    F.weekday("_date").alias("DayOfWeek"), F.col("_date").alias("FlightDate")))
+
+
+def train_regressor(flights: DataFrame) -> PipelineModel:
+    """Fit the arrival-delay regressor on flights with both delays (weekday Monday = 0).
+
+    The rows are spread over the cores and persisted for the encoder fits and the
+    optimiser's passes.
+    """
+    rows = m.spread(regression_rows(flights)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return m.regression_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_delay_regression(spark: SparkSession, flights: DataFrame, posts: DataFrame, store: DataFrame,
@@ -169,6 +186,7 @@ def predict_delay_regression(spark: SparkSession, flights: DataFrame, posts: Dat
     """Train the regressor, save it as one model, and predict minutes of delay for regression posts."""
     model = train_regressor(flights)
     model.write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     prepared = prepare_requests(posts, store, "regression").checkpoint()
     write_rejects(prepared.where(F.col("reject_reason").isNotNull()), rejects)
     accepted = prepared.where(F.col("reject_reason").isNull())
@@ -178,16 +196,11 @@ def predict_delay_regression(spark: SparkSession, flights: DataFrame, posts: Dat
 def regression_holdout(flights: DataFrame, split_date: str = "2016-07-01") -> DataFrame:
     """RMSE of a regressor trained before ``split_date`` against the earlier mean, on later flights."""
     from contrail.operators.features import flight_date
-    dated = flights.where(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull())
     d = flight_date(F.col("FlightDate"))
-    train, test = dated.where(d < F.lit(split_date).cast("date")), dated.where(d >= F.lit(split_date).cast("date"))
+    train, test = flights.where(d < F.lit(split_date).cast("date")), flights.where(d >= F.lit(split_date).cast("date"))
     model = train_regressor(train)
-    mean = train.agg(F.avg("ArrDelay")).first()[0]
-    test_rows = (test.withColumn("_date", d)
-                 .select("Origin", "Dest", "FlightNum", "Carrier", "Distance", "DepDelay", "ArrDelay",
-                         F.dayofyear("_date").alias("DayOfYear"), F.dayofmonth("_date").alias("DayOfMonth"),
-                         F.weekday("_date").alias("DayOfWeek")))
-    scored = model.transform(test_rows)
+    mean = regression_rows(train).agg(F.avg("ArrDelay")).first()[0]
+    scored = model.transform(regression_rows(test))
     return scored.agg(F.sqrt(F.avg((F.col("Delay") - F.col("ArrDelay")) ** 2)).alias("model_rmse"),
                       F.sqrt(F.avg((F.lit(mean) - F.col("ArrDelay")) ** 2)).alias("mean_rmse"))
 
