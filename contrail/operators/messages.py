@@ -52,11 +52,40 @@ def strict_iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
 def json_object(value: Column) -> tuple[Column, Column]:
-    """(text, is_object): the value as UTF-8 text, and whether it holds one JSON object."""
+    """(doc, is_object): the value parsed as a VARIANT, and whether it is one UTF-8 JSON object."""
     text = value.cast("string")
-    ok = F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
-    return text, ok
+    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    ok = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    return doc, ok
+
+
+def typed_field(doc: Column, name: str, kind: T.DataType) -> Column:
+    """One field of a JSON object with its exact JSON type, else null.
+
+    Text fields must hold JSON strings, whole-number fields JSON integers, and decimal
+    fields any JSON number; anything else (absent, null, another type) gives null.
+    """
+    node = F.try_variant_get(doc, f"$.{name}", "variant")
+    json_type = F.schema_of_variant(node)
+    if isinstance(kind, T.StringType):
+        ok = json_type == "STRING"
+        target = "string"
+    elif isinstance(kind, T.IntegerType):
+        ok = json_type.isin(*_INTEGRAL)
+        target = "int"
+    else:
+        ok = json_type.isin(*_INTEGRAL) | json_type.startswith("DECIMAL") | json_type.isin("DOUBLE", "FLOAT")
+        target = "double"
+    return F.when(ok, F.try_variant_get(node, "$", target))
+
+
+def decode_fields(doc: Column, schema: T.StructType) -> Column:
+    """A struct of the schema's fields, each decoded with ``typed_field``."""
+    return F.struct(*[typed_field(doc, f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def decode_requests(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -65,9 +94,9 @@ def decode_requests(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Corrupt messages (not UTF-8 JSON holding an object) keep null fields. Fields of the
     wrong JSON type decode as null; an incoming ``Prediction`` is dropped.
     """
-    text, ok = json_object(F.col("value"))
-    parsed = topic.select("offset", "partition", F.col("timestamp").alias("message_time"), *keep, ok.alias("_ok"),
-                          F.from_json(text, REQUEST_MESSAGE_SCHEMA).alias("_m"))
+    doc, ok = json_object(F.col("value"))
+    parsed = topic.select("offset", "partition", F.col("timestamp").alias("message_time"), *keep,
+                          ok.alias("_ok"), decode_fields(doc, REQUEST_MESSAGE_SCHEMA).alias("_m"))
 
     def field(name: str) -> Column:
         return F.when(F.col("_ok"), F.col(f"_m.{name}"))
@@ -115,13 +144,14 @@ def response_fields(topic: DataFrame) -> DataFrame:
 
     Messages that are not a JSON object, or that carry no id, are skipped.
     """
-    text, ok = json_object(F.col("value"))
+    doc, ok = json_object(F.col("value"))
     key_text = F.col("key").cast("string")
-    parsed = topic.where(ok).select("offset", "partition", "timestamp", key_text.alias("_key"),
-                                    F.from_json(text, RESPONSE_MESSAGE_SCHEMA).alias("m"))
+    parsed = topic.select("offset", "partition", "timestamp", key_text.alias("_key"), ok.alias("_ok"),
+                          decode_fields(doc, RESPONSE_MESSAGE_SCHEMA).alias("m")).where(F.col("_ok"))
     uuid = F.when(F.col("_key").isNotNull() & (F.col("_key") != ""), F.col("_key")).otherwise(F.col("m.UUID"))
     return (parsed.withColumn("id", uuid)
-            .where(F.col("id").isNotNull() & (F.col("id") != "")))
+            .where(F.col("id").isNotNull() & (F.col("id") != ""))
+            .drop("_ok"))
 
 
 def latest_per_id(decoded: DataFrame, id_col: str, seq_col: str, payload: list[Column]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.clocks import clock_minutes
 from contrail.functions.text import tokens
+from contrail.operators.ranking import rank_rows
 
 FLIGHT_SEARCH_FIELDS = ("Carrier", "FlightDate", "Origin", "Dest", "TailNum", "FlightNum")
 FLIGHT_PAGE_SIZE = 15
@@ -137,17 +138,13 @@ ROUTE_DAY_COLUMNS = ("Carrier", "FlightNum", "TailNum", "CRSDepTime", "DepTime",
 
 
 def route_day_flights(flights: DataFrame, origin: str, dest: str, date: str) -> DataFrame:
-    """Every flight of one route on one day, ranked by departure then arrival clock.
-
-    The ranking window holds one route's flights of one day.
-    """
+    """Every flight of one route on one day, ranked by departure then arrival clock."""
     rows = flights.where((F.col("Origin") == origin) & (F.col("Dest") == dest) & (F.col("FlightDate") == date))
     order = ([clock_minutes(F.col("DepTime")).asc_nulls_first(), clock_minutes(F.col("ArrTime")).asc_nulls_first()]
              + [F.col(c).asc_nulls_first() for c in ("Carrier", "FlightNum", "CRSDepTime", "TailNum", "DepTime",
                                                        "CRSArrTime", "ArrTime", "DepDelay", "ArrDelay", "AirTime",
                                                        "Distance", "WeatherDelay", "Cancelled", "Diverted")])
-    ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return ranked.select("rank", *ROUTE_DAY_COLUMNS)
+    return rank_rows(rows, order).select("rank", *ROUTE_DAY_COLUMNS)
 
 
 LOOKUP_COLUMNS = ("FlightDate", "Carrier", "FlightNum", "TailNum", "Origin", "Dest", "CRSDepTime", "DepTime",

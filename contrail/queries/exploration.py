@@ -230,3 +230,38 @@ def airplane_profile(spark: SparkSession, root: str, tail: str | None = None) ->
         registered = flights.join(airplanes.select("TailNum").distinct(), "TailNum", "left_semi")
         (tail,) = _busiest(registered, ["TailNum"])
     return search.airplane_profile(airplanes, flights, tail)
+
+
+def _busiest_sql(table: str, keys: tuple[str, ...], where: str = "") -> str:
+    present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return (f"SELECT {', '.join(keys)} FROM {table} WHERE {present}{where} GROUP BY {', '.join(keys)} "
+            f"ORDER BY count(*) DESC, {', '.join(keys)} LIMIT 1")
+
+
+ROUTE_DAY_FLIGHTS_SQL = (
+    f"WITH pick AS ({_busiest_sql('flights', ('Origin', 'Dest', 'FlightDate'))}) "
+    f"SELECT CAST(row_number() OVER (ORDER BY {clock_minutes_sql('f.DepTime')} ASC NULLS FIRST, "
+    f"{clock_minutes_sql('f.ArrTime')} ASC NULLS FIRST, "
+    + ", ".join(f"f.{c} ASC NULLS FIRST" for c in ("Carrier", "FlightNum", "CRSDepTime", "TailNum", "DepTime",
+                                                 "CRSArrTime", "ArrTime", "DepDelay", "ArrDelay", "AirTime",
+                                                 "Distance", "WeatherDelay", "Cancelled", "Diverted"))
+    + ") AS BIGINT) AS rank, f.Carrier, f.FlightNum, f.TailNum, f.CRSDepTime, f.DepTime, f.CRSArrTime, f.ArrTime, "
+      "f.DepDelay, f.ArrDelay, f.AirTime, f.Distance FROM flights f JOIN pick p "
+      "ON f.Origin = p.Origin AND f.Dest = p.Dest AND f.FlightDate = p.FlightDate")
+
+LOOKUP_FLIGHT_SQL = (
+    f"WITH pick AS ({_busiest_sql('flights', ('Carrier', 'FlightDate', 'FlightNum'))}) "
+    "SELECT f.FlightDate, f.Carrier, f.FlightNum, f.TailNum, f.Origin, f.Dest, f.CRSDepTime, f.DepTime, "
+    "f.CRSArrTime, f.ArrTime, f.DepDelay, f.ArrDelay, f.AirTime, f.Distance FROM flights f JOIN pick p "
+    "ON f.Carrier = p.Carrier AND f.FlightDate = p.FlightDate AND f.FlightNum = p.FlightNum "
+    f"ORDER BY {clock_minutes_sql('f.CRSDepTime')} ASC NULLS LAST, "
+    + ", ".join(f"f.{c} ASC NULLS LAST" for c in ("Origin", "Dest", "TailNum", "CRSDepTime", "DepTime", "CRSArrTime",
+                                                "ArrTime", "DepDelay", "ArrDelay", "AirTime", "Distance",
+                                                "WeatherDelay", "Cancelled", "Diverted"))
+    + " LIMIT 1")
+
+AIRPLANE_PROFILE_SQL = (
+    "WITH pick AS (SELECT f.TailNum FROM flights f WHERE f.TailNum IS NOT NULL AND f.TailNum IN "
+    "(SELECT TailNum FROM airplanes) GROUP BY f.TailNum ORDER BY count(*) DESC, f.TailNum LIMIT 1), "
+    "e AS (SELECT DISTINCT a.* FROM airplanes a JOIN pick p ON a.TailNum = p.TailNum) "
+    "SELECT e.*, (SELECT count(*) FROM flights f WHERE f.TailNum = e.TailNum) AS flight_count FROM e")

@@ -71,3 +71,11 @@ def test_keyed_results_take_the_largest_offset(spark):
     rows = msg.keyed_results(msg.result_rows_from_responses(topic)).collect()
     assert len(rows) == 1 and rows[0]["prediction"] == 2.0 and rows[0]["dep_delay"] == 7.0
     assert list(rows[0].asDict()) == list(msg.RESULT_COLUMNS)
+
+
+def test_mistyped_fields_decode_as_null(spark):
+    # Made-up message with a number for a text field, text for a number and a fraction for a whole number.
+    value = _request(Carrier=5, DepDelay="5.0", DayOfYear=3.5, Distance=1e3, DayOfMonth=25)
+    row = msg.decode_requests(_topic(spark, [value])).first()
+    assert row["Carrier"] is None and row["DepDelay"] is None and row["DayOfYear"] is None
+    assert row["Distance"] == 1000.0 and row["DayOfMonth"] == 25 and row["reject_reason"] == "missing_input"

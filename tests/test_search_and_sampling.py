@@ -99,3 +99,14 @@ def test_copies_are_sampled_independently(spark, scratch):
 def test_row_identity_is_per_row(spark, tiny):
     df, ident = row_identity(spark, tiny, "flights")
     assert df.select(*ident).distinct().count() == df.count()
+
+
+def test_distributed_rank_equals_a_window_rank(spark):
+    from pyspark.sql import Window
+
+    from contrail.operators.ranking import rank_rows
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5003).alias("k"), (F.col("id") % 3).alias("g"))
+    order = [F.col("g").asc(), F.col("k").desc()]
+    got = {(r["g"], r["k"]): r["rank"] for r in rank_rows(df, order).collect()}
+    want = {(r["g"], r["k"]): r["r"] for r in df.withColumn("r", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want and sorted(got.values()) == list(range(1, 5001))
