@@ -59,33 +59,41 @@ def json_object(value: Column) -> tuple[Column, Column]:
     """(doc, is_object): the value parsed as a VARIANT, and whether it is one UTF-8 JSON object."""
     text = value.cast("string")
     doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    ok = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    return doc, ok
+    return doc, ok_of(doc)
 
 
-def typed_field(doc: Column, name: str, kind: T.DataType) -> Column:
-    """One field of a JSON object with its exact JSON type, else null.
+def ok_of(doc: Column) -> Column:
+    """Whether a parsed VARIANT document is a JSON object."""
+    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
 
-    Text fields must hold JSON strings, whole-number fields JSON integers, and decimal
-    fields any JSON number; anything else (absent, null, another type) gives null.
-    """
-    node = F.try_variant_get(doc, f"$.{name}", "variant")
-    json_type = F.schema_of_variant(node)
-    if isinstance(kind, T.StringType):
-        ok = json_type == "STRING"
-        target = "string"
-    elif isinstance(kind, T.IntegerType):
-        ok = json_type.isin(*_INTEGRAL)
-        target = "int"
-    else:
-        ok = json_type.isin(*_INTEGRAL) | json_type.startswith("DECIMAL") | json_type.isin("DOUBLE", "FLOAT")
-        target = "double"
-    return F.when(ok, F.try_variant_get(node, "$", target))
+
+def _field_node(name: str) -> str:
+    return f"_node_{name}"
 
 
-def decode_fields(doc: Column, schema: T.StructType) -> Column:
-    """A struct of the schema's fields, each decoded with ``typed_field``."""
-    return F.struct(*[typed_field(doc, f.name, f.dataType).alias(f.name) for f in schema.fields])
+def with_typed_fields(df: DataFrame, doc_col: str, schema: T.StructType, out: str) -> DataFrame:
+    """Add struct column ``out`` holding the schema's fields of the VARIANT column ``doc_col``.
+
+    Each field keeps its value only when its JSON type fits: text fields must hold JSON
+    strings, whole-number fields JSON integers, decimal fields any JSON number; anything
+    else (absent, null, another type) gives null. The document and each field's node are
+    separate columns, so Catalyst computes each once instead of re-parsing per use.
+    """
+    nodes = df.select("*", *[F.try_variant_get(F.col(doc_col), f"$.{f.name}", "variant").alias(_field_node(f.name))
+                             for f in schema.fields])
+    values = []
+    for f in schema.fields:
+        node = F.col(_field_node(f.name))
+        json_type = F.schema_of_variant(node)
+        if isinstance(f.dataType, T.StringType):
+            ok, target = json_type == "STRING", "string"
+        elif isinstance(f.dataType, T.IntegerType):
+            ok, target = json_type.isin(*_INTEGRAL), "int"
+        else:
+            ok = json_type.isin(*_INTEGRAL) | json_type.startswith("DECIMAL") | json_type.isin("DOUBLE", "FLOAT")
+            target = "double"
+        values.append(F.when(ok, F.try_variant_get(node, "$", target)).alias(f.name))
+    return nodes.withColumn(out, F.struct(*values)).drop(*[_field_node(f.name) for f in schema.fields])
 
 
 def decode_requests(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -96,7 +104,8 @@ def decode_requests(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     doc, ok = json_object(F.col("value"))
     parsed = topic.select("offset", "partition", F.col("timestamp").alias("message_time"), *keep,
-                          ok.alias("_ok"), decode_fields(doc, REQUEST_MESSAGE_SCHEMA).alias("_m"))
+                          doc.alias("_doc"))
+    parsed = with_typed_fields(parsed.withColumn("_ok", ok_of(F.col("_doc"))), "_doc", REQUEST_MESSAGE_SCHEMA, "_m")
 
     def field(name: str) -> Column:
         return F.when(F.col("_ok"), F.col(f"_m.{name}"))
@@ -125,9 +134,13 @@ def reject_reason_counts(decoded: DataFrame) -> DataFrame:
 
 
 def request_ids(decoded: DataFrame) -> DataFrame:
-    """Messages that hold a JSON object with a non-empty id."""
-    return decoded.where(~F.col("reject_reason").isin(REJECT_CORRUPT, REJECT_MISSING_ID)
-                         | F.col("reject_reason").isNull())
+    """Messages that hold a JSON object with a non-empty id (reject reasons other than
+    corrupt and missing_id do not matter).
+
+    The test is stated on ``UUID`` alone (it is null for corrupt messages), so the
+    predicate Catalyst pushes below the decode parses only the id, not every field.
+    """
+    return decoded.where(F.col("UUID").isNotNull() & (F.col("UUID") != ""))
 
 
 def dedupe_request_messages(topic: DataFrame) -> DataFrame:
@@ -144,14 +157,14 @@ def response_fields(topic: DataFrame) -> DataFrame:
 
     Messages that are not a JSON object, or that carry no id, are skipped.
     """
-    doc, ok = json_object(F.col("value"))
-    key_text = F.col("key").cast("string")
-    parsed = topic.select("offset", "partition", "timestamp", key_text.alias("_key"), ok.alias("_ok"),
-                          decode_fields(doc, RESPONSE_MESSAGE_SCHEMA).alias("m")).where(F.col("_ok"))
+    doc, _ = json_object(F.col("value"))
+    parsed = topic.select("offset", "partition", "timestamp", F.col("key").cast("string").alias("_key"),
+                          doc.alias("_doc"))
+    parsed = parsed.where(ok_of(F.col("_doc")))
+    parsed = with_typed_fields(parsed, "_doc", RESPONSE_MESSAGE_SCHEMA, "m").drop("_doc")
     uuid = F.when(F.col("_key").isNotNull() & (F.col("_key") != ""), F.col("_key")).otherwise(F.col("m.UUID"))
     return (parsed.withColumn("id", uuid)
-            .where(F.col("id").isNotNull() & (F.col("id") != ""))
-            .drop("_ok"))
+            .where(F.col("id").isNotNull() & (F.col("id") != "")))
 
 
 def latest_per_id(decoded: DataFrame, id_col: str, seq_col: str, payload: list[Column]) -> DataFrame:

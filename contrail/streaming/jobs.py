@@ -140,9 +140,10 @@ def score_micro_batches(spark: SparkSession, topic_path: str, model: PipelineMod
         if batch.isEmpty():
             log.info("batch %s is empty; skipped", batch_id)
             return
-        decoded = msg.decode_requests(batch)
+        decoded = msg.decode_requests(batch).persist()
         scored = _score_accepted(model, decoded).withColumn("Route", F.concat("Origin", F.lit("-"), "Dest"))
         append_batch(scored.select(*PREDICTION_LOG_SCHEMA.fieldNames()), f"{out}/predictions", batch_id)
+        decoded.unpersist()
 
     stream = read_topic_stream(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint",
