@@ -17,16 +17,19 @@ _LAST_MINUTE = 23 * 60 + 59
 def clock_minutes(clock: Column) -> Column:
     """Minutes after midnight of an ``hhmm`` clock, or null when it is not a clock.
 
-    The text is left-padded with zeros to four digits; the first two are hours and the
-    last two minutes. Hour 24 stands for 23:59 of the same day. Non-digits, more than
-    four digits, hours over 24 or minutes over 59 give null.
+    The text is read as if left-padded with zeros to four digits; the first two are
+    hours and the last two minutes. Hour 24 stands for 23:59 of the same day.
+    Non-digits, more than four digits, hours over 24 or minutes over 59 give null.
+    The digits are split arithmetically (hours = value div 100), which is the same as
+    padding and cutting the text but cheaper.
     """
-    padded = F.lpad(clock, 4, "0")
-    hours = F.substring(padded, 1, 2).try_cast("int")
-    minutes = F.substring(padded, 3, 2).try_cast("int")
-    valid = clock.rlike(r"^[0-9]{1,4}$") & (minutes <= 59) & (hours <= 24)
+    digits_only = (F.length(clock).between(1, 4)) & (F.translate(clock, "0123456789", "") == "")
+    value = F.when(digits_only, clock.try_cast("int"))
+    hours = F.floor(value / F.lit(100))
+    minutes = value % F.lit(100)
+    valid = value.isNotNull() & (minutes <= 59) & (hours <= 24)
     return (F.when(valid & (hours == 24), F.lit(_LAST_MINUTE))
-            .when(valid, hours * 60 + minutes))
+            .when(valid, (hours * 60 + minutes).cast("int")))
 
 
 def stamp(date: Column, minutes: Column) -> Column:

@@ -20,7 +20,7 @@ EXPORT_ORDER = ("DayOfYear", "Carrier", "Origin", "Dest", "FlightNum", "CRSDepTi
 
 def flight_date(text: Column) -> Column:
     """A raw ``FlightDate`` (ISO ``YYYY-MM-DD``) as a date; null if invalid."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
 
 
 def has_both_delays(flights: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +12,14 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Dat
     The rows are range-partitioned by the order (a distributed sort), each row takes
     its position inside its partition, and a table with one row per partition supplies
     how many rows come before that partition. Only that small table is broadcast; no
-    task ever holds more than its own range of rows. The sorted rows are persisted so
-    that the positions and the per-partition counts come from the same sort.
+    task ever holds more than its own range of rows. The sorted, numbered rows are
+    checkpointed to the session's checkpoint folder, so the positions and the
+    per-partition counts come from one sort even if executors are lost and work reruns.
     """
     ordered = (df.orderBy(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id())
-               .persist(StorageLevel.MEMORY_AND_DISK))
+               .checkpoint())
     per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     # One row per partition of the sort: a size bounded by the number of partitions.
     before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import search, summaries
 from contrail.queries.sqlparts import clock_minutes_sql
-from contrail.session import pin_session
+from contrail.session import checkpoint_root, pin_session
 from contrail.sources.tables import FLIGHT_COLUMNS, TABLE_NAMES, read_table
 
 
@@ -202,6 +202,7 @@ def route_day_flights(spark: SparkSession, root: str, origin: str | None = None,
     Without arguments the busiest route-day of the table is shown.
     """
     flights = _read(spark, root, "flights")
+    checkpoint_root(spark)
     if origin is None or dest is None or date is None:
         origin, dest, date = _busiest(flights, ["Origin", "Dest", "FlightDate"])
     return search.route_day_flights(flights, origin, dest, date)

@@ -132,8 +132,11 @@ EARLIEST_DEPARTURES_SQL = (
 
 
 def extract_training_features(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 27,
-                              compression: str | None = "bzip2", single_file: bool = False) -> DataFrame:
-    """Sample 10% of the flights, keep complete delays, type them and write the sorted JSON Lines export."""
+                              compression: str | None = None, single_file: bool = False) -> DataFrame:
+    """Sample 10% of the flights, keep complete delays, type them and write the sorted JSON Lines export.
+
+    ``compression="bzip2"`` writes a compressed export; ``single_file`` writes one file.
+    """
     out = work_dir(pin_session(spark), root, "training_features_export")
     return plans.extract_training_features(spark, root, out, fraction=fraction, seed=seed,
                                            compression=compression, single_file=single_file)

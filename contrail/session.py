@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Version of the layout of job state (logs, stores, models); a new layout gets new folders.
+STATE_VERSION = 1
+
 
 def build_session(master: str = "local[*]", app_name: str = "contrail",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -69,4 +72,4 @@ def work_dir(spark: SparkSession, root: str, job: str) -> str:
     checkpoint and outputs; different input folders never share state.
     """
     digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/contrail/{digest}/{job}"
+    return f"{checkpoint_root(spark)}/contrail/state-v{STATE_VERSION}/{digest}/{job}"
