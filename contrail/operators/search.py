@@ -162,6 +162,26 @@ def lookup_flight(flights: DataFrame, carrier: str, date: str, flight_num: str)
     return rows.orderBy(*order).limit(1).select(*LOOKUP_COLUMNS)
 
 
+def lookup_flights(flights: DataFrame, keys: DataFrame) -> DataFrame:
+    """The one flight for each (Carrier, FlightDate, FlightNum) row of ``keys``.
+
+    The batch form of ``lookup_flight``: a semi-join keeps the candidates of the asked
+    keys, and ``min_by`` over the same total order picks one per key. The aggregate
+    combines map-side, so a key with very many candidates never gathers them in one task.
+    """
+    key_cols = ["Carrier", "FlightDate", "FlightNum"]
+    asked = keys.select(*key_cols).distinct()
+    candidates = flights.join(asked, key_cols, "left_semi")
+    order = F.struct(
+        F.coalesce(clock_minutes(F.col("CRSDepTime")), F.lit(1 << 30)).alias("_dep"),
+        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"_{c}")
+          for c in ("Origin", "Dest", "TailNum", "CRSDepTime", "DepTime", "CRSArrTime", "ArrTime", "DepDelay",
+                    "ArrDelay", "AirTime", "Distance", "WeatherDelay", "Cancelled", "Diverted")])
+    best = candidates.groupBy(*key_cols).agg(
+        F.min_by(F.struct(*[F.col(c) for c in LOOKUP_COLUMNS if c not in key_cols]), order).alias("_best"))
+    return best.select(*[F.col(c) if c in key_cols else F.col(f"_best.{c}").alias(c) for c in LOOKUP_COLUMNS])
+
+
 def airplane_profile(airplanes: DataFrame, flights: DataFrame, tail: str) -> DataFrame:
     """Distinct registry rows of one tail number with how many flights it flew."""
     entries = airplanes.where(F.col("TailNum") == tail).select(*AIRPLANE_COLUMNS).distinct()

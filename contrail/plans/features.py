@@ -70,19 +70,27 @@ def compute_route_distances(flights: DataFrame, out_path: str, *, single_file: b
     return read_json_typed(flights.sparkSession, out_path, ROUTE_DISTANCE_SCHEMA)
 
 
-def import_training_table(spark: SparkSession, export_path: str, table: str, location: str) -> tuple[DataFrame, dict]:
+def import_training_table(spark: SparkSession, export_path: str, table: str, location: str,
+                          table_format: str = "parquet") -> tuple[DataFrame, dict]:
     """Load the feature export into a catalog table with the declared schema, replacing it.
 
     The namespace is created when missing; the table is replaced as a whole, never
-    appended to. Returns the table and the source and table row counts.
+    appended to. With ``table_format="iceberg"`` (catalog and jars configured) the table
+    is written with ``createOrReplace``; otherwise it is a Parquet table at an explicit
+    location. Returns the table and the source and table row counts.
     """
     source = read_json_typed(spark, export_path, FEATURE_SCHEMA)
     source_rows = source.count()
     namespace, _, name = table.rpartition(".")
-    if namespace:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}/{namespace}.db'")
-    (source.write.mode("overwrite").format("parquet")
-     .option("path", f"{location}/{name}").saveAsTable(table))
+    if table_format == "iceberg":
+        if namespace:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        source.writeTo(table).using("iceberg").createOrReplace()
+    else:
+        if namespace:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}/{namespace}.db'")
+        (source.write.mode("overwrite").format(table_format)
+         .option("path", f"{location}/{name}").saveAsTable(table))
     loaded = spark.table(table)
     counts = {"source_rows": source_rows, "table_rows": loaded.count()}
     log.info("imported %s: %s", table, counts)

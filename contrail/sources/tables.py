@@ -50,3 +50,23 @@ def row_identity(spark: SparkSession, root: str, name: str) -> tuple[DataFrame,
     df = read_table(spark, root, name)
     ident = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     return df, ident
+
+
+def register_views(spark: SparkSession, root: str, names: tuple[str, ...] = TABLE_NAMES) -> list[str]:
+    """Register each input table as a temporary view named after it, for SQL use."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(names)
+
+
+def scan_store(spark: SparkSession, fmt: str, options: dict[str, str], predicate: Column | None = None,
+               path: str | None = None) -> DataFrame:
+    """Read a collection from any Spark source, with a filter the source can push down.
+
+    ``fmt`` and ``options`` name the source (for example a document-store connector);
+    with ``fmt="parquet"`` and a ``path`` it reads an exported copy. The predicate is an
+    ordinary ``where``, which Catalyst hands to sources that accept pushed filters.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    df = reader.load(path) if path else reader.load()
+    return df.where(predicate) if predicate is not None else df

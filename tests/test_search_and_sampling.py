@@ -110,3 +110,20 @@ def test_distributed_rank_equals_a_window_rank(spark):
     got = {(r["g"], r["k"]): r["rank"] for r in rank_rows(df, order).collect()}
     want = {(r["g"], r["k"]): r["r"] for r in df.withColumn("r", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want and sorted(got.values()) == list(range(1, 5001))
+
+
+def test_batch_lookup_equals_single_lookups(spark, tiny):
+    flights = read_table(spark, tiny, "flights")
+    keys = flights.select("Carrier", "FlightDate", "FlightNum").distinct().orderBy("FlightDate", "Carrier",
+                                                                                   "FlightNum").limit(25)
+    batch = {(r["Carrier"], r["FlightDate"], r["FlightNum"]): tuple(r) for r in
+             search.lookup_flights(flights, keys).collect()}
+    assert len(batch) == 25
+    for k in list(batch)[:8]:
+        assert tuple(search.lookup_flight(flights, *k).first()) == batch[k]
+
+
+def test_views_are_registered(spark, tiny):
+    from contrail.sources.tables import register_views
+    register_views(spark, tiny)
+    assert spark.sql("SELECT count(*) FROM flights").first()[0] == read_table(spark, tiny, "flights").count()
