@@ -18,7 +18,9 @@ def export_json(df: DataFrame, path: str, *, compression: str | None = None,
 
     With ``sort_by`` the export is globally ordered: many files in range order, or one
     file sorted inside its single partition when ``single_file`` is set (a shuffle into
-    one partition does not keep an earlier order, so the sort comes after it).
+    one partition does not keep an earlier order, so the sort comes after it). An
+    unsorted export of an input with fewer partitions than cores is spread first, so
+    the writers run in parallel.
     """
     out = df
     if single_file:
@@ -27,6 +29,10 @@ def export_json(df: DataFrame, path: str, *, compression: str | None = None,
             out = out.sortWithinPartitions(*sort_by)
     elif sort_by:
         out = out.orderBy(*sort_by)
+    else:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            out = out.repartition(target)
     writer = out.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if compression:
         writer = writer.option("compression", compression)
