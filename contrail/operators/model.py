@@ -168,5 +168,5 @@ def regression_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline
     assembler = VectorAssembler(inputCols=list(REGRESSION_NUMERIC) + hot, outputCol="features",
                                 handleInvalid="keep")
     lr = LinearRegression(featuresCol="features", labelCol="ArrDelay", predictionCol="Delay",
-                          maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, solver="l-bfgs")
+                          maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, solver="l-bfgs", tol=1e-4)
     return Pipeline(stages=[indexer, encoder, assembler, lr])

@@ -196,3 +196,33 @@ def earliest_departures(features: DataFrame, k: int = 6) -> DataFrame:
     return ranked.select("rank", "CRSDepTime", "CRSArrTime", "Carrier", "FlightNum", "Origin", "Dest",
                          "DepDelay", "ArrDelay", "Distance", "FlightDate")
 
+
+
+#: Arrival delay, in minutes, under which a flight counts as on time.
+ON_TIME_MINUTES = 15.0
+
+
+def carrier_on_time(flights: DataFrame) -> DataFrame:
+    """On-time performance per carrier and month.
+
+    Flights, cancelled and diverted legs, arrivals with a delay, the share of those
+    arriving less than 15 minutes late, and mean departure and arrival delays; one
+    partial-then-final aggregation.
+    """
+    arr = F.col("ArrDelay")
+    return (flights.groupBy("Carrier", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum(F.when(F.col("Cancelled") == 1.0, 1).otherwise(0)).cast("long").alias("cancelled"),
+        F.sum(F.when(F.col("Diverted") == 1.0, 1).otherwise(0)).cast("long").alias("diverted"),
+        F.count(arr).alias("arrivals"),
+        F.avg(F.when(arr.isNotNull(), (arr < F.lit(ON_TIME_MINUTES)).cast("double"))).alias("on_time_share"),
+        F.avg("DepDelay").alias("mean_dep_delay"),
+        F.avg("ArrDelay").alias("mean_arr_delay")))
+
+
+def route_delay_profile(flights: DataFrame) -> DataFrame:
+    """Per directed route, the flights with an arrival delay and the share in each delay class."""
+    bucket = delay_bucket(F.col("ArrDelay"))
+    labelled = flights.select("Origin", "Dest", bucket.alias("_class")).where(F.col("_class").isNotNull())
+    shares = [F.avg((F.col("_class") == F.lit(float(k))).cast("double")).alias(f"share_class_{k}") for k in range(4)]
+    return labelled.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("flights"), *shares)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import search, summaries
-from contrail.queries.sqlparts import clock_minutes_sql
+from contrail.queries.sqlparts import clock_minutes_sql, delay_bucket_sql
 from contrail.session import checkpoint_root, pin_session
 from contrail.sources.tables import FLIGHT_COLUMNS, TABLE_NAMES, read_table
 
@@ -266,3 +266,27 @@ AIRPLANE_PROFILE_SQL = (
     "(SELECT TailNum FROM airplanes) GROUP BY f.TailNum ORDER BY count(*) DESC, f.TailNum LIMIT 1), "
     "e AS (SELECT DISTINCT a.* FROM airplanes a JOIN pick p ON a.TailNum = p.TailNum) "
     "SELECT e.*, (SELECT count(*) FROM flights f WHERE f.TailNum = e.TailNum) AS flight_count FROM e")
+
+
+def carrier_on_time(spark: SparkSession, root: str) -> DataFrame:
+    """On-time performance per carrier and month: volumes, cancellations, diversions, on-time share, mean delays."""
+    return summaries.carrier_on_time(_read(spark, root, "flights"))
+
+
+CARRIER_ON_TIME_SQL = (
+    "SELECT Carrier, Year, Month, count(*) AS flights, CAST(sum(CASE WHEN Cancelled = 1.0 THEN 1 ELSE 0 END) AS BIGINT) "
+    "AS cancelled, CAST(sum(CASE WHEN Diverted = 1.0 THEN 1 ELSE 0 END) AS BIGINT) AS diverted, count(ArrDelay) "
+    "AS arrivals, avg(CASE WHEN ArrDelay IS NOT NULL THEN CAST(ArrDelay < 15 AS DOUBLE) END) AS on_time_share, "
+    "avg(DepDelay) AS mean_dep_delay, avg(ArrDelay) AS mean_arr_delay FROM flights GROUP BY Carrier, Year, Month")
+
+
+def route_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per directed route, flights with an arrival delay and the share of each delay class."""
+    return summaries.route_delay_profile(_read(spark, root, "flights"))
+
+
+ROUTE_DELAY_PROFILE_SQL = (
+    f"SELECT Origin, Dest, count(*) AS flights, "
+    + ", ".join(f"avg(CAST(c = {k}.0 AS DOUBLE)) AS share_class_{k}" for k in range(4))
+    + f" FROM (SELECT Origin, Dest, {delay_bucket_sql('ArrDelay')} AS c FROM flights) WHERE c IS NOT NULL "
+      "GROUP BY Origin, Dest")
