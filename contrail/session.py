@@ -14,6 +14,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_STATE_KEY = "contrail.state.dir"
 
 #: Version of the layout of job state (logs, stores, models); a new layout gets new folders.
 STATE_VERSION = 1
@@ -51,11 +52,17 @@ def pin_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``. When it is unset, a local session gets a fresh
-    private folder; any other master must name shared storage, so the call fails.
+    It is ``contrail.state.dir`` when a caller sets it (a session-level setting for
+    isolating runs), else the configured ``spark.checkpoint.dir`` itself. The folder
+    Spark derives for one application (``getCheckpointDir``, which adds a per-context
+    id) is not used for job state, so streams, stores and models survive restarts of
+    the application. When nothing is configured, a local session gets a fresh private
+    folder; any other master must name shared storage, so the call fails.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
+    folder = spark.conf.get(_STATE_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
+    if not folder and sc.getCheckpointDir():
+        folder = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{_CHECKPOINT_KEY} must name a shared folder on a cluster")

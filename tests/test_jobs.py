@@ -91,3 +91,11 @@ def test_stream_equals_batch_for_validation(spark, tiny):
     batch = decode_requests(read_table(spark, tiny, "request_topic")).select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
+
+
+def test_state_folder_is_stable_across_applications(spark, tiny):
+    from contrail.session import work_dir
+    first = work_dir(spark, tiny, "some_job")
+    assert work_dir(spark, tiny, "some_job") == first
+    assert spark.conf.get("spark.checkpoint.dir") in first
+    assert spark.sparkContext.getCheckpointDir() not in first
