@@ -17,19 +17,36 @@ from pyspark.sql.utils import AnalysisException
 from contrail.operators.requests import prepare_requests, request_messages
 
 
-def _existing_ids(spark: SparkSession, path: str, id_col: str) -> DataFrame:
+#: Partition column of the task store and the published-request archive: the request's UTC day.
+DAY_COLUMN = "day"
+
+
+def _existing_ids(spark: SparkSession, path: str, id_col: str, day_col: str | None, days: list | None) -> DataFrame:
     try:
-        return spark.read.parquet(path).select(F.col(id_col).alias("_id"))
+        stored = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], T.StructType([T.StructField("_id", T.StringType())]))
+    if day_col is not None:
+        stored = stored.where(F.col(day_col).isin(days))
+    return stored.select(F.col(id_col).alias("_id"))
 
 
-def append_new(df: DataFrame, path: str, id_col: str) -> None:
-    """Append the rows whose id the store at ``path`` does not hold yet."""
+def append_new(df: DataFrame, path: str, id_col: str, day_col: str | None = None) -> None:
+    """Append the rows whose id the store at ``path`` does not hold yet.
+
+    With ``day_col`` the store is partitioned by that column; only the partitions of
+    days present in ``df`` are read for the check (a handful of values reaches the
+    driver), so the cost follows the new rows, not the store's history. An id always
+    falls on the same day, since the day comes from the request's own time stamp.
+    """
     spark = df.sparkSession
-    seen = _existing_ids(spark, path, id_col)
+    days = [r[0] for r in df.select(day_col).distinct().collect()] if day_col else None
+    seen = _existing_ids(spark, path, id_col, day_col, days)
     fresh = df.join(seen, df[id_col] == seen["_id"], "left_anti")
-    fresh.write.mode("append").parquet(path)
+    writer = fresh.write.mode("append")
+    if day_col:
+        writer = writer.partitionBy(day_col)
+    writer.parquet(path)
 
 
 def write_rejects(rejected: DataFrame, path: str) -> None:
@@ -44,7 +61,8 @@ def prepare_batch_requests(posts: DataFrame, store: DataFrame, task_store: str,
     The result is materialised once (checkpointed) and then written to both outputs.
     """
     prepared = prepare_requests(posts, store, "batch").checkpoint()
-    append_new(prepared.where(F.col("reject_reason").isNull()).drop("reject_reason"), task_store, "request_id")
+    accepted = prepared.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    append_new(accepted.withColumn(DAY_COLUMN, F.to_date("Timestamp")), task_store, "request_id", DAY_COLUMN)
     write_rejects(prepared.where(F.col("reject_reason").isNotNull()), rejects)
     return prepared
 
@@ -58,11 +76,12 @@ def publish_realtime_requests(posts: DataFrame, store: DataFrame, topic_path: st
     broker named in ``topic_options`` (connector jar required).
     """
     prepared = prepare_requests(posts, store, "realtime").checkpoint()
-    accepted = request_messages(prepared.where(F.col("reject_reason").isNull()))
+    ok = prepared.where(F.col("reject_reason").isNull()).withColumn(DAY_COLUMN, F.to_date("Timestamp"))
+    messages = request_messages(ok, keep=(DAY_COLUMN,))
     if topic_format == "kafka":
-        (accepted.select(F.col("key"), F.col("value").cast("binary").alias("value"))
+        (messages.select(F.col("key"), F.col("value").cast("binary").alias("value"))
          .write.format("kafka").options(**(topic_options or {})).save())
     else:
-        append_new(accepted, topic_path, "UUID")
+        append_new(messages, topic_path, "UUID", DAY_COLUMN)
     write_rejects(prepared.where(F.col("reject_reason").isNotNull()), rejects)
-    return accepted
+    return messages.drop(DAY_COLUMN)

@@ -99,3 +99,13 @@ def test_state_folder_is_stable_across_applications(spark, tiny):
     assert work_dir(spark, tiny, "some_job") == first
     assert spark.conf.get("spark.checkpoint.dir") in first
     assert spark.sparkContext.getCheckpointDir() not in first
+
+
+def test_task_store_is_partitioned_by_request_day(spark, tiny, scratch):
+    posts, store = read_table(spark, tiny, "form_posts"), read_table(spark, tiny, "route_distances")
+    requests.prepare_batch_requests(posts, store, f"{scratch}/tasks", f"{scratch}/rejects")
+    stored = spark.read.parquet(f"{scratch}/tasks")
+    assert "day" in stored.columns
+    assert stored.where(F.to_date("Timestamp") != F.col("day")).count() == 0
+    plan = stored.where(F.col("day") == "2016-12-24")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
