@@ -115,7 +115,7 @@ DEDUPE_REQUEST_MESSAGES_SQL = (
     "WHERE d.reject_reason IS NULL OR d.reject_reason NOT IN ('corrupt', 'missing_id') GROUP BY d.UUID")
 
 _RESPONSES_SQL = (
-    "WITH raw AS (SELECT \"offset\" AS off, timestamp AS ts, CASE WHEN TRY(decode(key)) IS NOT NULL THEN decode(key) END AS k, "
+    "WITH raw AS (SELECT \"offset\" AS off, timestamp AT TIME ZONE 'UTC' AS ts, CASE WHEN TRY(decode(key)) IS NOT NULL THEN decode(key) END AS k, "
     "CASE WHEN TRY(decode(value)) IS NOT NULL THEN decode(value) END AS v FROM response_topic), "
     f"obj AS (SELECT off, ts, k, v::JSON AS j FROM raw WHERE v IS NOT NULL AND {_OBJ}), "
     "ids AS (SELECT *, CASE WHEN k IS NOT NULL AND k <> '' THEN k WHEN json_type(j, '$.UUID') = 'VARCHAR' "
