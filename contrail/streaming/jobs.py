@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from contrail.operators import messages as msg
 from contrail.operators.model import score
-from contrail.streaming.topics import append_batch, read_log, read_topic_stream, run_available
+from contrail.streaming.topics import (append_batch, compact_keyed, keyed_log, read_keyed, read_log,
+                                      read_topic_stream, run_available)
 
 log = logging.getLogger(__name__)
 
@@ -70,30 +71,35 @@ def validate_request_stream(spark: SparkSession, topic_path: str, out: str) -> D
     return read_log(spark, f"{out}/decoded", DECODED_SCHEMA)
 
 
-def track_latest_responses(spark: SparkSession, topic_path: str, out: str) -> DataFrame:
+def track_latest_responses(spark: SparkSession, topic_path: str, out: str, compact_every: int = 100) -> DataFrame:
     """Consume the response topic and keep the latest prediction per request id.
 
     Each batch appends its own latest rows per id; the view keeps, per id, the row with
-    the largest offset over all batches, so it survives restarts and replays.
+    the largest offset over all batches, so it survives restarts and replays. Every
+    ``compact_every`` batches the log is folded into a snapshot.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(msg.latest_responses(batch), f"{out}/latest_log", batch_id)
+        append_batch(msg.latest_responses(batch), keyed_log(f"{out}/latest"), batch_id)
 
     stream = read_topic_stream(spark, topic_path)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    logged = read_log(spark, f"{out}/latest_log", LATEST_SCHEMA)
-    return msg.latest_per_id(logged, "UUID", "offset",
-                             [F.col(c) for c in LATEST_SCHEMA.fieldNames() if c != "UUID"])
+    compact_keyed(spark, f"{out}/latest", LATEST_SCHEMA, "UUID", "offset", compact_every)
+    return read_keyed(spark, f"{out}/latest", LATEST_SCHEMA, "UUID", "offset")
 
 
-def keyed_result_table(spark: SparkSession, topic_path: str, out: str) -> DataFrame:
+def keyed_result_table(spark: SparkSession, topic_path: str, out: str, compact_every: int = 100) -> DataFrame:
     """Write response messages into the keyed result table, a repeated id overwriting."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(msg.result_rows_from_responses(batch), f"{out}/result_log", batch_id)
+        append_batch(msg.result_rows_from_responses(batch), keyed_log(f"{out}/results"), batch_id)
 
     stream = read_topic_stream(spark, topic_path)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    return msg.keyed_results(read_log(spark, f"{out}/result_log", RESULT_LOG_SCHEMA))
+    return _result_table(spark, f"{out}/results", compact_every)
+
+
+def _result_table(spark: SparkSession, path: str, compact_every: int) -> DataFrame:
+    compact_keyed(spark, path, RESULT_LOG_SCHEMA, "uuid", "offset", compact_every)
+    return read_keyed(spark, path, RESULT_LOG_SCHEMA, "uuid", "offset").select(*msg.RESULT_COLUMNS)
 
 
 def _score_accepted(model: PipelineModel, decoded: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def _score_accepted(model: PipelineModel, decoded: DataFrame) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineModel, out: str, *,
                          response_format: str = "parquet", response_options: dict[str, str] | None = None,
-                         console: bool = False) -> DataFrame:
+                         console: bool = False, compact_every: int = 100) -> DataFrame:
     """Score request messages as they arrive and fan the result out to every sink.
 
     Per micro-batch: decode and validate once, write rejects with their reason, score the
@@ -122,7 +128,7 @@ def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineMo
             responses.select("key", "value").write.format("kafka").options(**(response_options or {})).save()
         else:
             append_batch(responses, f"{out}/response_topic", batch_id, attempt)
-        append_batch(msg.result_rows_from_scored(scored), f"{out}/result_log", batch_id, attempt)
+        append_batch(msg.result_rows_from_scored(scored), keyed_log(f"{out}/results"), batch_id, attempt)
         if console:
             scored.show(20, truncate=False)
         scored.unpersist()
@@ -130,7 +136,7 @@ def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineMo
 
     stream = read_topic_stream(spark, topic_path)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    return msg.keyed_results(read_log(spark, f"{out}/result_log", RESULT_LOG_SCHEMA))
+    return _result_table(spark, f"{out}/results", compact_every)
 
 
 def score_micro_batches(spark: SparkSession, topic_path: str, model: PipelineModel, out: str, *,

@@ -109,3 +109,45 @@ def test_task_store_is_partitioned_by_request_day(spark, tiny, scratch):
     assert stored.where(F.to_date("Timestamp") != F.col("day")).count() == 0
     plan = stored.where(F.col("day") == "2016-12-24")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_compaction_never_changes_the_keyed_view(spark, scratch):
+    from pyspark.sql import types as T
+
+    from contrail.streaming.topics import compact_keyed, keyed_log, read_keyed
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
+                           T.StructField("seq", T.LongType())])
+    path = f"{scratch}/view"
+    everything = []
+
+    def write(batch_id, rows, attempt=None):
+        append_batch(spark.createDataFrame(rows, schema), keyed_log(path), batch_id, attempt)
+
+    def brute():
+        best = {}
+        for k, v, seq in everything:
+            if k not in best or seq > best[k][1]:
+                best[k] = (v, seq)
+        return sorted((k, v, seq) for k, (v, seq) in best.items())
+
+    def view():
+        return sorted(tuple(r) for r in read_keyed(spark, path, schema, "k", "seq").collect())
+
+    seq = 0
+    for b in range(5):
+        rows = []
+        for k in ("a", "b", f"only{b}"):
+            seq += 1
+            rows.append((k, seq * 10, seq))
+        everything.extend(rows)
+        write(b, rows)
+    write(4, everything[-3:], attempt=1 << 62)
+    assert view() == brute()
+    assert compact_keyed(spark, path, schema, "k", "seq", every=10) is None
+    assert compact_keyed(spark, path, schema, "k", "seq", every=3) == 4
+    assert view() == brute()
+    write(5, [("a", 999, 100)])
+    everything.append(("a", 999, 100))
+    assert view() == brute()
+    assert compact_keyed(spark, path, schema, "k", "seq", every=1) == 5
+    assert view() == brute()
