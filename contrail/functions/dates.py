@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
 
 
+def exact_iso_date(text: Column) -> Column:
+    """Exactly ``YYYY-MM-DD`` as a date; anything else, or an impossible date, is null."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+
+
 def iso_date(text: Column) -> Column:
     """``YYYY-MM-DD``, optionally followed by 'T' and a time, as a date; else null."""
-    return F.when(text.rlike(ISO_DATE_PREFIX), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_PREFIX), F.substring(text, 1, 10).try_cast("date"))
 
 
 def iso_local_timestamp(text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.dates import exact_iso_date
 from contrail.functions.clocks import clock_minutes, clock_timestamp, roll_overnight, stamp
 from contrail.functions.labels import delay_bucket
 
@@ -20,7 +21,7 @@ EXPORT_ORDER = ("DayOfYear", "Carrier", "Origin", "Dest", "FlightNum", "CRSDepTi
 
 def flight_date(text: Column) -> Column:
     """A raw ``FlightDate`` (ISO ``YYYY-MM-DD``) as a date; null if invalid."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return exact_iso_date(text)
 
 
 def has_both_delays(flights: DataFrame) -> DataFrame:

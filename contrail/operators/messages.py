@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions.dates import iso_local_timestamp
+from contrail.functions.dates import exact_iso_date, iso_local_timestamp
 from contrail.functions.labels import delay_class_name
 from contrail.functions.text import route_key
 
@@ -48,10 +48,6 @@ REJECT_MISSING_ID = "missing_id"
 REJECT_MISSING_INPUT = "missing_input"
 
 
-def strict_iso_date(text: Column) -> Column:
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-
-
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -116,7 +112,7 @@ def decode_requests(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         field("DayOfMonth").alias("DayOfMonth"), field("DayOfWeek").alias("DayOfWeek"),
         field("DayOfYear").alias("DayOfYear"), field("DepDelay").alias("DepDelay"),
         field("Dest").alias("Dest"), field("Distance").alias("Distance"),
-        strict_iso_date(field("FlightDate")).alias("FlightDate"), field("FlightNum").alias("FlightNum"),
+        exact_iso_date(field("FlightDate")).alias("FlightDate"), field("FlightNum").alias("FlightNum"),
         field("Origin").alias("Origin"), iso_local_timestamp(field("Timestamp")).alias("Timestamp"),
     )
     missing_input = F.lit(False)
@@ -216,7 +212,7 @@ def result_rows_from_responses(topic: DataFrame) -> DataFrame:
     fields = response_fields(topic)
     return fields.select(
         F.col("id").alias("uuid"), F.col("m.Origin").alias("origin"), F.col("m.Dest").alias("dest"),
-        F.col("m.Carrier").alias("carrier"), strict_iso_date(F.col("m.FlightDate")).alias("flight_date"),
+        F.col("m.Carrier").alias("carrier"), exact_iso_date(F.col("m.FlightDate")).alias("flight_date"),
         F.col("m.FlightNum").alias("flight_num"), F.col("m.DepDelay").alias("dep_delay"),
         F.col("m.Distance").alias("distance"), F.col("m.Route").alias("route"),
         F.col("m.Prediction").alias("prediction"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from contrail.functions.dates import in_day, iso_local_timestamp
+from contrail.functions.dates import exact_iso_date, in_day, iso_local_timestamp
 from contrail.operators import model as m
 from contrail.operators.features import flight_date
 from contrail.operators.requests import prepare_requests
@@ -120,8 +120,7 @@ def fetch_day_requests(tasks: DataFrame, requests_root: str, day: str) -> DataFr
         F.col("_id").alias("request_id"), "Carrier", F.col("DayOfMonth").cast("int"),
         F.col("DayOfWeek").cast("int"), F.col("DayOfYear").cast("int"), F.col("DepDelay").cast("double"),
         "Dest", F.col("Distance").cast("double"),
-        F.when(F.col("FlightDate").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-               F.try_to_date(F.col("FlightDate"), "yyyy-MM-dd")).alias("FlightDate"),
+        exact_iso_date(F.col("FlightDate")).alias("FlightDate"),
         "FlightNum", "Origin", ts.alias("Timestamp"))
     overwrite_day(typed, requests_root, day)
     return read_day(tasks.sparkSession, requests_root, day, REQUEST_SCHEMA)

@@ -9,7 +9,7 @@ from contrail.operators import model, summaries
 from contrail.plans import features as plans
 from contrail.queries.sqlparts import (clock_minutes_sql, delay_bucket_sql, flight_date_sql,
                                        flight_features_sql, roll_sql, stamp_sql)
-from contrail.session import pin_session, work_dir
+from contrail.session import pin_session, root_key, work_dir
 from contrail.sources.tables import read_table
 
 
@@ -152,8 +152,8 @@ COMPUTE_ROUTE_DISTANCES_SQL = "SELECT Origin, Dest, avg(Distance) AS Distance FR
 
 
 def training_table_name(spark: SparkSession, root: str) -> str:
-    suffix = work_dir(spark, root, "t").split("/")[-2]
-    return f"contrail.training_features_{suffix}"
+    """The catalog name of the training table loaded from ``root``'s flights."""
+    return f"contrail.training_features_{root_key(root)}"
 
 
 def import_training_table(spark: SparkSession, root: str) -> DataFrame:

@@ -72,11 +72,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def root_key(root: str) -> str:
+    """A short stable name for an input folder, used to keep its jobs' state apart."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, root: str, job: str) -> str:
     """A stable folder for one job's outputs over one input folder.
 
     The same inputs map to the same folder, so a rerun or restart finds its earlier
     checkpoint and outputs; different input folders never share state.
     """
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/contrail/state-v{STATE_VERSION}/{digest}/{job}"
+    return f"{checkpoint_root(spark)}/contrail/state-v{STATE_VERSION}/{root_key(root)}/{job}"
