@@ -88,3 +88,38 @@ def test_holdout_accuracy_beats_majority(spark, small, scratch):
 def test_regression_beats_the_mean(spark, small):
     out = plans.regression_holdout(read_table(spark, small, "flights")).first()
     assert out["model_rmse"] < out["mean_rmse"]
+
+
+def test_walking_the_saved_trees_gives_the_same_predictions(spark, trained):
+    _, features, model, _, _, root = trained
+    import glob
+    forest_dir = glob.glob(f"{root}/classifier/stages/*RandomForest*")[0]
+    nodes = spark.read.parquet(f"{forest_dir}/data").collect()
+    trees = {}
+    for r in nodes:
+        trees.setdefault(r["treeID"], {})[r["nodeData"]["id"]] = r["nodeData"]
+
+    def walk(tree, x):
+        node = tree[0]
+        while node["leftChild"] >= 0:
+            split = node["split"]
+            value = x[split["featureIndex"]]
+            if split["numCategories"] < 0:
+                left = value <= split["leftCategoriesOrThreshold"][0]
+            else:
+                left = value in split["leftCategoriesOrThreshold"]
+            node = tree[node["leftChild"] if left else node["rightChild"]]
+        stats = node["impurityStats"]
+        total = sum(stats)
+        return [s / total for s in stats]
+
+    sample = features.orderBy("FlightDate", "Carrier", "FlightNum", "Origin", "Dest", "CRSDepTime").limit(150)
+    slots = m.slot_columns(sample, model).collect()
+    predicted = [r["Prediction"] for r in m.score(model, sample).collect()]
+    for row, want in zip(slots, predicted):
+        x = [row[name] for name in m.SLOT_NAMES]
+        votes = [0.0] * m.NUM_CLASSES
+        for tree in trees.values():
+            for k, p in enumerate(walk(tree, x)):
+                votes[k] += p
+        assert float(votes.index(max(votes))) == want
