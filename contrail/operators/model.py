@@ -133,10 +133,13 @@ def slot_columns(features: DataFrame, fitted: PipelineModel | None = None) -> Da
     """The nine model inputs and the label of each training row, slot by slot.
 
     ``fitted`` is a classifier (its forest is ignored) or feature-stage model; by
-    default the feature stages are fitted on ``features`` themselves.
+    default the feature stages are fitted on ``features`` themselves, which are then
+    checkpointed once (spread over the cores) so that the fit and the vector pass do not
+    each recompute them from the raw flights.
     """
     labelled = add_label(features)
     if fitted is None:
+        labelled = spread(labelled).checkpoint()
         stages = Pipeline(stages=feature_stages()).fit(labelled)
     else:
         stages = PipelineModel(stages=[s for s in fitted.stages if not hasattr(s, "trees")])
