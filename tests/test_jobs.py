@@ -52,6 +52,7 @@ def test_route_distance_upsert(spark, small, scratch):
 
 
 def test_upsert_rules_on_made_up_lines(spark):
+    # Made-up store rows and export lines for the test, including blank and broken lines.
     store = spark.createDataFrame([("A", "B", 1.0), ("B", "A", 2.0), ("C", "D", 3.0)], "origin string, dest string, distance double")
     lines = spark.createDataFrame([
         (1, '{"Origin": "A", "Dest": "B", "Distance": 10}'), (2, "   "), (3, '{"Origin": "A", "Dest": "B", "Distance": 11.5}'),
