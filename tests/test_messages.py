@@ -79,3 +79,22 @@ def test_mistyped_fields_decode_as_null(spark):
     row = msg.decode_requests(_topic(spark, [value])).first()
     assert row["Carrier"] is None and row["DepDelay"] is None and row["DayOfYear"] is None
     assert row["Distance"] == 1000.0 and row["DayOfMonth"] == 25 and row["reject_reason"] == "missing_input"
+
+
+def test_response_messages_round_trip(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from contrail.sources.tables import read_table
+    decoded = msg.decode_requests(read_table(spark, tiny, "request_topic")).where("reject_reason IS NULL")
+    # A fixed rule stands in for the model: class 3 for large departure delays, else class 1.
+    scored = decoded.drop("reject_reason").withColumn(
+        "Prediction", F.when(F.col("DepDelay") >= 30, 3.0).otherwise(1.0))
+    messages = msg.response_messages(scored).select(
+        "key", "value", F.lit("responses").alias("topic"), F.lit(0).alias("partition"),
+        F.col("request_offset").alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    back = {r["uuid"]: r for r in msg.result_rows_from_responses(messages).collect()}
+    direct = {r["uuid"]: r for r in msg.result_rows_from_scored(scored).collect()}
+    assert back.keys() == direct.keys() and len(back) > 0
+    for uuid, row in direct.items():
+        assert back[uuid].asDict() == row.asDict()
