@@ -48,48 +48,43 @@ REJECT_MISSING_ID = "missing_id"
 REJECT_MISSING_INPUT = "missing_input"
 
 
-_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
 def json_object(value: Column) -> tuple[Column, Column]:
-    """(doc, is_object): the value parsed as a VARIANT, and whether it is one UTF-8 JSON object."""
+    """(text, is_object): the value as text, and whether it is UTF-8 holding one JSON object."""
     text = value.cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    return doc, ok_of(doc)
+    ok = F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    return text, ok
 
 
-def ok_of(doc: Column) -> Column:
-    """Whether a parsed VARIANT document is a JSON object."""
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+def _parse_schema(schema: T.StructType) -> T.StructType:
+    """The schema handed to ``from_json``: text fields as VARIANT, so their JSON type stays visible."""
+    return T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType)
+                                       else f.dataType) for f in schema.fields])
 
 
-def _field_node(name: str) -> str:
-    return f"_node_{name}"
+def parse_fields(text: Column, schema: T.StructType) -> Column:
+    """Parse a JSON text once into the schema's fields; text fields stay VARIANT (see ``typed_fields``)."""
+    return F.from_json(text, _parse_schema(schema))
 
 
-def with_typed_fields(df: DataFrame, doc_col: str, schema: T.StructType, out: str) -> DataFrame:
-    """Add struct column ``out`` holding the schema's fields of the VARIANT column ``doc_col``.
+def typed_fields(parsed: Column, schema: T.StructType) -> list[Column]:
+    """The schema's fields of a parsed column, each holding a value only when its JSON type fits.
 
-    Each field keeps its value only when its JSON type fits: text fields must hold JSON
-    strings, whole-number fields JSON integers, decimal fields any JSON number; anything
-    else (absent, null, another type) gives null. The document and each field's node are
-    separate columns, so Catalyst computes each once instead of re-parsing per use.
+    ``from_json`` already leaves numbers of the wrong JSON type null (a fraction or a
+    string for a whole-number field, a string for a decimal field); it would turn a
+    number into text for a text field, so text fields are read as VARIANT and kept only
+    when they hold a JSON string. ``parsed`` should be a column of its own (not an
+    inline ``from_json``), so that Catalyst parses each message once.
     """
-    nodes = df.select("*", *[F.try_variant_get(F.col(doc_col), f"$.{f.name}", "variant").alias(_field_node(f.name))
-                             for f in schema.fields])
-    values = []
+    fields = []
     for f in schema.fields:
-        node = F.col(_field_node(f.name))
-        json_type = F.schema_of_variant(node)
+        node = parsed[f.name]
         if isinstance(f.dataType, T.StringType):
-            ok, target = json_type == "STRING", "string"
-        elif isinstance(f.dataType, T.IntegerType):
-            ok, target = json_type.isin(*_INTEGRAL), "int"
-        else:
-            ok = json_type.isin(*_INTEGRAL) | json_type.startswith("DECIMAL") | json_type.isin("DOUBLE", "FLOAT")
-            target = "double"
-        values.append(F.when(ok, F.try_variant_get(node, "$", target)).alias(f.name))
-    return nodes.withColumn(out, F.struct(*values)).drop(*[_field_node(f.name) for f in schema.fields])
+            node = F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
+        elif isinstance(f.dataType, T.DoubleType):
+            # The reader also accepts the strings "NaN" and "Infinity"; JSON numbers are finite.
+            node = F.when(~F.isnan(node) & (F.abs(node) != F.lit(float("inf"))), node)
+        fields.append(node.alias(f.name))
+    return fields
 
 
 def decode_requests(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -98,13 +93,13 @@ def decode_requests(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Corrupt messages (not UTF-8 JSON holding an object) keep null fields. Fields of the
     wrong JSON type decode as null; an incoming ``Prediction`` is dropped.
     """
-    doc, ok = json_object(F.col("value"))
+    text, ok = json_object(F.col("value"))
     parsed = topic.select("offset", "partition", F.col("timestamp").alias("message_time"), *keep,
-                          doc.alias("_doc"))
-    parsed = with_typed_fields(parsed.withColumn("_ok", ok_of(F.col("_doc"))), "_doc", REQUEST_MESSAGE_SCHEMA, "_m")
+                          ok.alias("_ok"), parse_fields(text, REQUEST_MESSAGE_SCHEMA).alias("_p"))
+    fields = dict(zip(REQUEST_MESSAGE_SCHEMA.fieldNames(), typed_fields(F.col("_p"), REQUEST_MESSAGE_SCHEMA)))
 
     def field(name: str) -> Column:
-        return F.when(F.col("_ok"), F.col(f"_m.{name}"))
+        return F.when(F.col("_ok"), fields[name])
 
     decoded = parsed.select(
         "offset", "partition", "message_time", *keep, "_ok",
@@ -153,13 +148,13 @@ def response_fields(topic: DataFrame) -> DataFrame:
 
     Messages that are not a JSON object, or that carry no id, are skipped.
     """
-    doc, _ = json_object(F.col("value"))
-    parsed = topic.select("offset", "partition", "timestamp", F.col("key").cast("string").alias("_key"),
-                          doc.alias("_doc"))
-    parsed = parsed.where(ok_of(F.col("_doc")))
-    parsed = with_typed_fields(parsed, "_doc", RESPONSE_MESSAGE_SCHEMA, "m").drop("_doc")
+    text, ok = json_object(F.col("value"))
+    parsed = topic.where(ok).select("offset", "partition", "timestamp", F.col("key").cast("string").alias("_key"),
+                                    parse_fields(text, RESPONSE_MESSAGE_SCHEMA).alias("_p"))
+    typed = parsed.select("offset", "partition", "timestamp", "_key",
+                          F.struct(*typed_fields(F.col("_p"), RESPONSE_MESSAGE_SCHEMA)).alias("m"))
     uuid = F.when(F.col("_key").isNotNull() & (F.col("_key") != ""), F.col("_key")).otherwise(F.col("m.UUID"))
-    return (parsed.withColumn("id", uuid)
+    return (typed.withColumn("id", uuid)
             .where(F.col("id").isNotNull() & (F.col("id") != "")))
 
 
@@ -244,3 +239,18 @@ def response_messages(scored: DataFrame) -> DataFrame:
         route_key(F.col("Origin"), F.col("Dest")).alias("Route"), "Prediction")
     return scored.select(F.col("UUID").cast("binary").alias("key"), F.to_json(body).cast("binary").alias("value"),
                          F.col("offset").alias("request_offset"))
+
+
+def response_latency(request_topic: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per answered request id, the time from its first request message to its latest response.
+
+    Request ids come from messages holding a JSON object with a non-empty id; the first
+    request message time is a ``min`` per id (combined map-side), joined on the id with
+    the latest response per id.
+    """
+    asked = (request_ids(decode_requests(request_topic))
+             .groupBy("UUID").agg(F.min("message_time").alias("requested_at")))
+    answered = latest.select("UUID", F.col("timestamp").alias("responded_at"))
+    joined = asked.join(answered, "UUID")
+    seconds = (F.unix_micros("responded_at") - F.unix_micros("requested_at")) / F.lit(1_000_000.0)
+    return joined.select("UUID", "requested_at", "responded_at", seconds.alias("latency_seconds"))

@@ -66,6 +66,11 @@ def request_status(spark: SparkSession, root: str) -> DataFrame:
     return msg.request_status(msg.decode_requests(_read(spark, root, "request_topic")), _latest(spark, root))
 
 
+def response_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from each answered request's first request message to its latest response message."""
+    return msg.response_latency(_read(spark, root, "request_topic"), _latest(spark, root))
+
+
 def keyed_result_table(spark: SparkSession, root: str) -> DataFrame:
     """Response messages written as a stream into the keyed result table, one row per id."""
     pin_session(spark)
@@ -163,3 +168,9 @@ KEYED_RESULT_TABLE_SQL = (
       "CASE WHEN json_type(j, '$.Prediction') IN ('UBIGINT','BIGINT','DOUBLE') THEN TRY_CAST(j->>'$.Prediction' AS DOUBLE) "
       "END AS prediction, CASE WHEN json_type(j, '$.Timestamp') = 'VARCHAR' THEN TRY_CAST(j->>'$.Timestamp' AS TIMESTAMP) "
       "END AS timestamp FROM latest")
+
+RESPONSE_LATENCY_SQL = (
+    _RESPONSES_SQL + f", asked AS (SELECT d.UUID, min(t.timestamp AT TIME ZONE 'UTC') AS requested_at FROM "
+    f"({_DECODED_SQL}) d JOIN request_topic t ON t.\"offset\" = d.\"offset\" WHERE d.UUID IS NOT NULL AND d.UUID <> '' "
+    "GROUP BY d.UUID) SELECT a.UUID, a.requested_at, l.ts AS responded_at, "
+    "(epoch_us(l.ts) - epoch_us(a.requested_at)) / 1000000.0 AS latency_seconds FROM asked a JOIN latest l ON l.id = a.UUID")

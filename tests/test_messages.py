@@ -79,6 +79,8 @@ def test_mistyped_fields_decode_as_null(spark):
     row = msg.decode_requests(_topic(spark, [value])).first()
     assert row["Carrier"] is None and row["DepDelay"] is None and row["DayOfYear"] is None
     assert row["Distance"] == 1000.0 and row["DayOfMonth"] == 25 and row["reject_reason"] == "missing_input"
+    special = msg.decode_requests(_topic(spark, [_request(DepDelay="NaN"), _request(Distance="Infinity")])).collect()
+    assert special[0]["DepDelay"] is None and special[1]["Distance"] is None
 
 
 def test_response_messages_round_trip(spark, tiny):
