@@ -20,11 +20,12 @@ _STATE_KEY = "contrail.state.dir"
 STATE_VERSION = 1
 
 
-def build_session(master: str = "local[*]", app_name: str = "contrail",
+def build_session(master: str | None = "local[*]", app_name: str = "contrail",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings every job relies on."""
+    builder = SparkSession.builder.master(master) if master else SparkSession.builder
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

@@ -34,3 +34,10 @@ def test_scan_reads_only_needed_columns(spark, tiny):
 def test_day_filter_is_pushed_to_the_scan(spark, tiny):
     plan = _plan(requests.requests_for_day(spark, tiny))
     assert "PushedFilters" in plan and "received_at" in plan[plan.index("PushedFilters"):]
+
+
+def test_command_line_lists_every_job():
+    from contrail.__main__ import jobs
+    names = set(jobs())
+    assert {"compute_route_distances", "search_flights", "score_request_stream", "train_delay_classifier"} <= names
+    assert "classifier_path" not in names and len(names) >= 59
