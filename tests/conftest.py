@@ -31,8 +31,7 @@ def tiny(data_dir: str) -> str:
 @pytest.fixture(scope="session")
 def odd(data_dir: str) -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, "odd")
 
 
 @pytest.fixture(scope="session")
