@@ -226,3 +226,25 @@ def route_delay_profile(flights: DataFrame) -> DataFrame:
     labelled = flights.select("Origin", "Dest", bucket.alias("_class")).where(F.col("_class").isNotNull())
     shares = [F.avg((F.col("_class") == F.lit(float(k))).cast("double")).alias(f"share_class_{k}") for k in range(4)]
     return labelled.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("flights"), *shares)
+
+
+#: Percentiles of arrival delay reported per route, and the sketch accuracy used for them.
+DELAY_PERCENTILES = (0.5, 0.9, 0.99)
+PERCENTILE_ACCURACY = 10_000
+
+
+def route_delay_percentiles(flights: DataFrame, percentiles: tuple[float, ...] = DELAY_PERCENTILES,
+                            accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Approximate percentiles of arrival delay per directed route.
+
+    ``percentile_approx`` keeps a bounded-size sketch per group, merged map-side, so a
+    hub route with a large share of all flights never gathers its values in one task.
+    Each reported value has a rank within ``1 / accuracy`` of the rows of its route of
+    the exact percentile's rank.
+    """
+    arr = F.col("ArrDelay")
+    values = F.percentile_approx(arr, list(percentiles), accuracy)
+    grouped = (flights.where(arr.isNotNull() & ~F.isnan(arr)).groupBy("Origin", "Dest")
+               .agg(F.count(F.lit(1)).alias("flights"), values.alias("_p")))
+    named = [F.col("_p")[i].alias(f"p{int(round(q * 100))}_arr_delay") for i, q in enumerate(percentiles)]
+    return grouped.select("Origin", "Dest", "flights", *named)

@@ -280,6 +280,11 @@ CARRIER_ON_TIME_SQL = (
     "avg(DepDelay) AS mean_dep_delay, avg(ArrDelay) AS mean_arr_delay FROM flights GROUP BY Carrier, Year, Month")
 
 
+def route_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of arrival delay per directed route (bounded-memory sketch)."""
+    return summaries.route_delay_percentiles(_read(spark, root, "flights"))
+
+
 def route_delay_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per directed route, flights with an arrival delay and the share of each delay class."""
     return summaries.route_delay_profile(_read(spark, root, "flights"))

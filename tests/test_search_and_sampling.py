@@ -127,3 +127,24 @@ def test_views_are_registered(spark, tiny):
     from contrail.sources.tables import register_views
     register_views(spark, tiny)
     assert spark.sql("SELECT count(*) FROM flights").first()[0] == read_table(spark, tiny, "flights").count()
+
+
+def test_route_percentiles_are_within_the_sketch_error(spark, small):
+    from contrail.operators.summaries import PERCENTILE_ACCURACY, route_delay_percentiles
+    flights = read_table(spark, small, "flights")
+    got = {(r["Origin"], r["Dest"]): r for r in route_delay_percentiles(flights).collect()}
+    values = {}
+    for r in flights.where("ArrDelay IS NOT NULL").select("Origin", "Dest", "ArrDelay").collect():
+        values.setdefault((r[0], r[1]), []).append(r[2])
+    assert got.keys() == values.keys()
+    for key, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[key]["flights"] == n
+        for q, col in ((0.5, "p50_arr_delay"), (0.9, "p90_arr_delay"), (0.99, "p99_arr_delay")):
+            v = got[key][col]
+            lo = sum(1 for x in vs if x < v)
+            hi = sum(1 for x in vs if x <= v)
+            target = q * n
+            slack = n / PERCENTILE_ACCURACY + 1
+            assert lo - slack <= target <= hi + slack, (key, q, v)
