@@ -41,3 +41,22 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"compute_route_distances", "search_flights", "score_request_stream", "train_delay_classifier"} <= names
     assert "classifier_path" not in names and len(names) >= 59
+
+
+def test_latest_per_id_combines_map_side_without_windows(spark, tiny):
+    plan = _plan(messages.track_latest_responses(spark, tiny))
+    assert "partial_max_by" in plan and "Window" not in plan.split("AdaptiveSparkPlan")[0]
+    plan = _plan(messages.delay_class_names(spark, tiny))
+    assert "partial_max_by" in plan and "RowNumber" not in plan and "row_number" not in plan
+
+
+def test_grouped_summaries_aggregate_before_the_shuffle(spark, tiny):
+    for query in (exploration.carrier_fleets, exploration.flights_by_month, exploration.distinct_flights,
+                  messages.dedupe_request_messages, exploration.route_delay_percentiles):
+        plan = _plan(query(spark, tiny))
+        assert "partial_" in plan or "HashAggregate(keys" in plan.split("Exchange")[-1], query.__name__
+
+
+def test_pages_are_top_k(spark, tiny):
+    assert "TakeOrderedAndProject" in _plan(exploration.search_flights(spark, tiny, start=30))
+    assert "TakeOrderedAndProject" in _plan(exploration.search_airplanes(spark, tiny, start=5))
