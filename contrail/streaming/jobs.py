@@ -1,9 +1,12 @@
 """Streaming jobs: request validation, response tracking, the keyed result table and scoring.
 
-Each job is one streaming query with one durable checkpoint. Work is done once per
-micro-batch inside ``foreachBatch`` and fanned out to every sink from that batch, and
-sinks are append-only logs read through latest-per-key or newest-attempt views, so a
-replayed batch leaves results unchanged and a restart resumes where it stopped.
+Each job is one streaming query with one durable checkpoint. Topics are Parquet folders
+of messages by default; ``source_format="kafka"`` with ``source_options`` (brokers,
+topic, ``maxOffsetsPerTrigger``) subscribes to a broker instead (connector jar
+required). Work is done once per micro-batch inside ``foreachBatch`` and fanned out to
+every sink from that batch, and sinks are append-only logs read through latest-per-key
+or newest-attempt views, so a replayed batch leaves results unchanged and a restart
+resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -53,7 +56,8 @@ PREDICTION_LOG_SCHEMA = T.StructType(
     + [T.StructField("Route", T.StringType()), T.StructField("Prediction", T.DoubleType())])
 
 
-def validate_request_stream(spark: SparkSession, topic_path: str, out: str) -> DataFrame:
+def validate_request_stream(spark: SparkSession, topic_path: str, out: str, *, source_format: str = "parquet",
+                            source_options: dict[str, str] | None = None) -> DataFrame:
     """Decode every request message and mark rejects; rejects also go to a side output.
 
     Returns one row per message over everything processed so far.
@@ -66,12 +70,13 @@ def validate_request_stream(spark: SparkSession, topic_path: str, out: str) -> D
                      f"{out}/rejects", batch_id, attempt)
         decoded.unpersist()
 
-    stream = read_topic_stream(spark, topic_path)
+    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return read_log(spark, f"{out}/decoded", DECODED_SCHEMA)
 
 
-def track_latest_responses(spark: SparkSession, topic_path: str, out: str, compact_every: int = 100) -> DataFrame:
+def track_latest_responses(spark: SparkSession, topic_path: str, out: str, compact_every: int = 100, *,
+                           source_format: str = "parquet", source_options: dict[str, str] | None = None) -> DataFrame:
     """Consume the response topic and keep the latest prediction per request id.
 
     Each batch appends its own latest rows per id; the view keeps, per id, the row with
@@ -81,18 +86,19 @@ def track_latest_responses(spark: SparkSession, topic_path: str, out: str, compa
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_batch(msg.latest_responses(batch), keyed_log(f"{out}/latest"), batch_id)
 
-    stream = read_topic_stream(spark, topic_path)
+    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     compact_keyed(spark, f"{out}/latest", LATEST_SCHEMA, "UUID", "offset", compact_every)
     return read_keyed(spark, f"{out}/latest", LATEST_SCHEMA, "UUID", "offset")
 
 
-def keyed_result_table(spark: SparkSession, topic_path: str, out: str, compact_every: int = 100) -> DataFrame:
+def keyed_result_table(spark: SparkSession, topic_path: str, out: str, compact_every: int = 100, *,
+                       source_format: str = "parquet", source_options: dict[str, str] | None = None) -> DataFrame:
     """Write response messages into the keyed result table, a repeated id overwriting."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_batch(msg.result_rows_from_responses(batch), keyed_log(f"{out}/results"), batch_id)
 
-    stream = read_topic_stream(spark, topic_path)
+    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return _result_table(spark, f"{out}/results", compact_every)
 
@@ -109,7 +115,8 @@ def _score_accepted(model: PipelineModel, decoded: DataFrame) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineModel, out: str, *,
                          response_format: str = "parquet", response_options: dict[str, str] | None = None,
-                         console: bool = False, compact_every: int = 100) -> DataFrame:
+                         console: bool = False, compact_every: int = 100, source_format: str = "parquet",
+                         source_options: dict[str, str] | None = None) -> DataFrame:
     """Score request messages as they arrive and fan the result out to every sink.
 
     Per micro-batch: decode and validate once, write rejects with their reason, score the
@@ -134,13 +141,14 @@ def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineMo
         scored.unpersist()
         decoded.unpersist()
 
-    stream = read_topic_stream(spark, topic_path)
+    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return _result_table(spark, f"{out}/results", compact_every)
 
 
 def score_micro_batches(spark: SparkSession, topic_path: str, model: PipelineModel, out: str, *,
-                        period: str = "10 seconds", max_files_per_trigger: int | None = None) -> DataFrame:
+                        period: str = "10 seconds", max_files_per_trigger: int | None = None,
+                        source_format: str = "parquet", source_options: dict[str, str] | None = None) -> DataFrame:
     """Older scoring form: fixed-period micro-batches, empty ones skipped, each batch's predictions saved."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -151,7 +159,8 @@ def score_micro_batches(spark: SparkSession, topic_path: str, model: PipelineMod
         append_batch(scored.select(*PREDICTION_LOG_SCHEMA.fieldNames()), f"{out}/predictions", batch_id)
         decoded.unpersist()
 
-    stream = read_topic_stream(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
+    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options,
+                               max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint",
                   trigger={"processingTime": period})
     return read_log(spark, f"{out}/predictions", PREDICTION_LOG_SCHEMA)
