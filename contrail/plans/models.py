@@ -203,10 +203,9 @@ def regression_holdout(flights: DataFrame, split_date: str = "2016-07-01") -> Da
                       F.sqrt(F.avg((F.lit(mean) - F.col("ArrDelay")) ** 2)).alias("mean_rmse"))
 
 
-def model_exists(path: str) -> bool:
+def try_load_model(path: str) -> PipelineModel | None:
+    """The model saved at ``path``, or None when no model has been saved there."""
     try:
-        PipelineModel.load(path)
-        return True
-    except (AnalysisException, Exception):
-        return False
-
+        return PipelineModel.load(path)
+    except AnalysisException:
+        return None

@@ -49,9 +49,11 @@ def train_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
 def shared_classifier(spark: SparkSession, root: str) -> PipelineModel:
     """The saved classifier for ``root``; trained and saved first if there is none yet."""
     path = classifier_path(_prepare(spark), root)
-    if not plans.model_exists(path):
+    model = plans.try_load_model(path)
+    if model is None:
         train_delay_classifier(spark, root)
-    return plans.load_model(path)
+        model = plans.load_model(path)
+    return model
 
 
 def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
