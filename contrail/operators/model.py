@@ -43,6 +43,8 @@ class ForestParams:
     max_memory_mb: int = 1024
     seed: int = 27
     min_max_bins: int = MIN_MAX_BINS
+    #: "keep" gives unseen or null categories one extra index; "error" (strict) fails instead.
+    handle_invalid: str = "keep"
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -69,16 +71,18 @@ def bins_for(feature_model: PipelineModel, floor: int = MIN_MAX_BINS) -> int:
     return max(floor, max(len(labels) for labels in indexer.labelsArray) + 1)
 
 
-def feature_stages() -> list:
+def feature_stages(handle_invalid: str = "keep") -> list:
     """Route key → four frequency-ranked indexers → nine-slot vector ``Features_vec``.
 
-    Unseen or null categories take one extra index (``keep``) instead of failing the
-    job; the assembler keeps missing numbers as NaN rather than raising.
+    By default unseen or null categories take one extra index (``keep``) instead of
+    failing the job, and the assembler keeps missing numbers as NaN; ``"error"`` makes
+    both strict.
     """
     route = SQLTransformer(statement="SELECT *, concat(Origin, '-', Dest) AS Route FROM __THIS__")
     indexer = StringIndexer(inputCols=list(CATEGORY_COLUMNS), outputCols=list(INDEX_COLUMNS),
-                            handleInvalid="keep", stringOrderType="frequencyDesc")
-    assembler = VectorAssembler(inputCols=list(SLOT_NAMES), outputCol="Features_vec", handleInvalid="keep")
+                            handleInvalid=handle_invalid, stringOrderType="frequencyDesc")
+    assembler = VectorAssembler(inputCols=list(SLOT_NAMES), outputCol="Features_vec",
+                                handleInvalid=handle_invalid)
     return [route, indexer, assembler]
 
 
@@ -92,7 +96,7 @@ def forest(max_bins: int, params: ForestParams = ForestParams()) -> RandomForest
 
 def classifier_pipeline(max_bins: int, params: ForestParams = ForestParams()) -> Pipeline:
     """The feature stages followed by the random forest."""
-    return Pipeline(stages=feature_stages() + [forest(max_bins, params)])
+    return Pipeline(stages=feature_stages(params.handle_invalid) + [forest(max_bins, params)])
 
 
 def fit_classifier(features: DataFrame, params: ForestParams = ForestParams()) -> tuple[PipelineModel, int]:
@@ -105,7 +109,7 @@ def fit_classifier(features: DataFrame, params: ForestParams = ForestParams()) -
     """
     labelled = spread(add_label(features).where(F.col("label").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prepared = Pipeline(stages=feature_stages()).fit(labelled)
+        prepared = Pipeline(stages=feature_stages(params.handle_invalid)).fit(labelled)
         max_bins = bins_for(prepared, params.min_max_bins)
         vectors = prepared.transform(labelled).select("Features_vec", "label")
         fitted = forest(max_bins, params).fit(vectors)

@@ -123,3 +123,11 @@ def test_walking_the_saved_trees_gives_the_same_predictions(spark, trained):
             for k, p in enumerate(walk(tree, x)):
                 votes[k] += p
         assert float(votes.index(max(votes))) == want
+
+
+def test_strict_mode_fails_on_unseen_categories(spark, tiny):
+    features = feat.flight_features(read_table(spark, tiny, "flights"))
+    model, _ = m.fit_classifier(features, m.ForestParams(num_trees=2, max_depth=2, handle_invalid="error"))
+    unseen = features.limit(1).withColumn("Carrier", F.lit("??"))
+    with pytest.raises(Exception, match="Unseen label"):
+        m.score(model, unseen).collect()
