@@ -54,13 +54,25 @@ def write_rejects(rejected: DataFrame, path: str) -> None:
     rejected.withColumn("rejected_at", F.lit(int(time.time()))).write.mode("append").parquet(path)
 
 
-def prepare_batch_requests(posts: DataFrame, store: DataFrame, task_store: str, rejects: str) -> DataFrame:
+def _check_strict(prepared: DataFrame, strict: bool) -> None:
+    """In strict mode, fail before writing anything when any post was rejected."""
+    if not strict:
+        return
+    reasons = prepared.where(F.col("reject_reason").isNotNull()).groupBy("reject_reason").count().collect()
+    if reasons:
+        raise ValueError(f"rejected posts: { {r['reject_reason']: r['count'] for r in reasons} }")
+
+
+def prepare_batch_requests(posts: DataFrame, store: DataFrame, task_store: str, rejects: str,
+                           strict: bool = False) -> DataFrame:
     """Typed, enriched batch tasks; accepted ones are appended to the task store once per id.
 
     Returns every distinct batch post with its reject reason (null when accepted).
     The result is materialised once (checkpointed) and then written to both outputs.
+    With ``strict`` the job fails, writing nothing, if any post is rejected.
     """
     prepared = prepare_requests(posts, store, "batch").checkpoint()
+    _check_strict(prepared, strict)
     accepted = prepared.where(F.col("reject_reason").isNull()).drop("reject_reason")
     append_new(accepted.withColumn(DAY_COLUMN, F.to_date("Timestamp")), task_store, "request_id", DAY_COLUMN)
     write_rejects(prepared.where(F.col("reject_reason").isNotNull()), rejects)
@@ -68,14 +80,17 @@ def prepare_batch_requests(posts: DataFrame, store: DataFrame, task_store: str,
 
 
 def publish_realtime_requests(posts: DataFrame, store: DataFrame, topic_path: str, rejects: str,
-                              topic_format: str = "parquet", topic_options: dict[str, str] | None = None) -> DataFrame:
+                              topic_format: str = "parquet", topic_options: dict[str, str] | None = None,
+                              strict: bool = False) -> DataFrame:
     """Publish each accepted realtime post as a keyless JSON request message.
 
     With the default file topic, ids already published are skipped, so a rerun
     publishes no request twice. With ``topic_format="kafka"`` the messages go to the
-    broker named in ``topic_options`` (connector jar required).
+    broker named in ``topic_options`` (connector jar required). With ``strict`` the job
+    fails, publishing nothing, if any post is rejected.
     """
     prepared = prepare_requests(posts, store, "realtime").checkpoint()
+    _check_strict(prepared, strict)
     ok = prepared.where(F.col("reject_reason").isNull()).withColumn(DAY_COLUMN, F.to_date("Timestamp"))
     messages = request_messages(ok, keep=(DAY_COLUMN,))
     if topic_format == "kafka":

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from contrail.plans import distances, models, requests
@@ -152,3 +154,11 @@ def test_compaction_never_changes_the_keyed_view(spark, scratch):
     assert view() == brute()
     assert compact_keyed(spark, path, schema, "k", "seq", every=1) == 5
     assert view() == brute()
+
+
+def test_strict_intake_fails_before_writing(spark, tiny, scratch):
+    import pytest
+    posts, store = read_table(spark, tiny, "form_posts"), read_table(spark, tiny, "route_distances")
+    with pytest.raises(ValueError, match="unknown_route|bad_delay|bad_date|missing_field"):
+        requests.prepare_batch_requests(posts, store, f"{scratch}/tasks", f"{scratch}/rejects", strict=True)
+    assert not os.path.exists(f"{scratch}/tasks")
