@@ -68,15 +68,3 @@ def read_day(spark: SparkSession, root: str, day: str, schema: StructType) -> Da
         return read_json_typed(spark, day_folder(root, day), schema)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-
-
-def write_parquet_version(df: DataFrame, path: str) -> None:
-    """Write a complete new version of a table; the previous version stays readable."""
-    df.write.mode("errorifexists").parquet(path)
-
-
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)

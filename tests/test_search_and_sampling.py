@@ -148,3 +148,11 @@ def test_route_percentiles_are_within_the_sketch_error(spark, small):
             target = q * n
             slack = n / PERCENTILE_ACCURACY + 1
             assert lo - slack <= target <= hi + slack, (key, q, v)
+
+
+def test_store_reader_pushes_its_predicate(spark, tiny):
+    from contrail.sources.tables import scan_store, table_path
+    df = scan_store(spark, "parquet", {}, F.col("Carrier") == "AA", path=table_path(tiny, "prediction_tasks"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "EqualTo(Carrier,AA)" in plan
+    assert df.count() == read_table(spark, tiny, "prediction_tasks").where("Carrier = 'AA'").count()
