@@ -162,3 +162,16 @@ def test_strict_intake_fails_before_writing(spark, tiny, scratch):
     with pytest.raises(ValueError, match="unknown_route|bad_delay|bad_date|missing_field"):
         requests.prepare_batch_requests(posts, store, f"{scratch}/tasks", f"{scratch}/rejects", strict=True)
     assert not os.path.exists(f"{scratch}/tasks")
+
+
+def test_day_fetch_boundaries(spark, scratch):
+    # Made-up stored tasks around the edges of one day.
+    cols = "_id string, Carrier string, DayOfMonth int, DayOfWeek int, DayOfYear int, DepDelay double, " \
+           "Dest string, Distance double, FlightDate string, FlightNum string, Origin string, Timestamp string"
+    stamps = {"a": "2016-12-24T00:00:00", "b": "2016-12-24T23:59:59.999999", "c": "2016-12-25T00:00:00",
+              "d": "2016-12-23T23:59:59.5", "e": "2016-12-24Tnoon", "f": "2016-12-24T08:15:00.25"}
+    rows = [(k, "AA", 26, 0, 361, 5.0, "SFO", 2139.0, "2016-12-26", None, "ATL", v) for k, v in stamps.items()]
+    tasks = spark.createDataFrame(rows, cols)
+    got = {r["request_id"]: r for r in models.fetch_day_requests(tasks, scratch, "2016-12-24").collect()}
+    assert set(got) == {"a", "b", "f"}
+    assert str(got["b"]["Timestamp"]) == "2016-12-24 23:59:59.999999"
