@@ -131,3 +131,25 @@ def test_strict_mode_fails_on_unseen_categories(spark, tiny):
     unseen = features.limit(1).withColumn("Carrier", F.lit("??"))
     with pytest.raises(Exception, match="Unseen label"):
         m.score(model, unseen).collect()
+
+
+def test_scoring_stream_restart_and_response_sink(spark, trained, scratch):
+    import json
+
+    tiny, _, model, _, _, _ = trained
+    topic_dir = f"{scratch}/topic"
+    source = read_table(spark, tiny, "request_topic")
+    cut = source.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset)")).first()[0]
+    source.where(F.col("offset") <= cut).write.parquet(topic_dir)
+    first = jobs.score_request_stream(spark, topic_dir, model, f"{scratch}/out").count()
+    source.where(F.col("offset") > cut).write.mode("append").parquet(topic_dir)
+    table = jobs.score_request_stream(spark, topic_dir, model, f"{scratch}/out")
+    accepted = decode_requests(source).where(F.col("reject_reason").isNull())
+    assert first < table.count() == accepted.select("UUID").distinct().count()
+    assert table.count() == table.select("uuid").distinct().count()
+    responses = spark.read.parquet(f"{scratch}/out/response_topic").collect()
+    assert len(responses) == accepted.count()
+    for r in responses[:50]:
+        body = json.loads(bytes(r["value"]).decode("utf-8"))
+        assert bytes(r["key"]).decode("utf-8") == body["UUID"]
+        assert body["Route"] == f"{body['Origin']}-{body['Dest']}" and body["Prediction"] in (0.0, 1.0, 2.0, 3.0)
