@@ -103,3 +103,17 @@ def test_replayed_stream_batch_changes_nothing(spark, tiny, scratch):
     attempts = spark.read.parquet(f"{out}/decoded").where(F.col("batch_id") == last).select("attempt").distinct()
     assert attempts.count() == 2
     assert read_log(spark, f"{out}/decoded", jobs.DECODED_SCHEMA).count() == len(before)
+
+
+def test_export_options_bzip2_and_single_file(spark, tiny, scratch):
+    from contrail.plans.features import extract_training_features
+    plain = extract_training_features(spark, tiny, f"{scratch}/plain", fraction=0.5, seed=3)
+    packed = extract_training_features(spark, tiny, f"{scratch}/bz", fraction=0.5, seed=3,
+                                       compression="bzip2", single_file=True)
+    assert _rows(plain) == _rows(packed) and plain.count() > 0
+    parts = [f for f in os.listdir(f"{scratch}/bz") if f.startswith("part-")]
+    assert len(parts) == 1 and parts[0].endswith(".json.bz2")
+    import bz2
+    lines = [json.loads(x) for x in bz2.open(f"{scratch}/bz/{parts[0]}", "rt")]
+    keys = [tuple(r.get(c) for c in EXPORT_ORDER) for r in lines]
+    assert keys == sorted(keys, key=lambda t: tuple((x is None, x) for x in t))
