@@ -60,3 +60,13 @@ def test_grouped_summaries_aggregate_before_the_shuffle(spark, tiny):
 def test_pages_are_top_k(spark, tiny):
     assert "TakeOrderedAndProject" in _plan(exploration.search_flights(spark, tiny, start=30))
     assert "TakeOrderedAndProject" in _plan(exploration.search_airplanes(spark, tiny, start=5))
+
+
+def test_command_line_runs_a_job(spark, tiny, capsys, scratch):
+    from contrail.__main__ import main
+    assert main(["run", "list_carriers", tiny, "--show", "0"]) == 0
+    assert int(capsys.readouterr().out.strip()) == spark.read.parquet(f"{tiny}/flights.parquet") \
+        .select("Carrier").distinct().count()
+    assert main(["run", "flights_by_month", tiny, "--output", f"{scratch}/months"]) == 0
+    assert spark.read.parquet(f"{scratch}/months").count() > 0
+    assert main(["run", "no_such_job", tiny]) == 2
