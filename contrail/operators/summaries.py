@@ -248,3 +248,23 @@ def route_delay_percentiles(flights: DataFrame, percentiles: tuple[float, ...] =
                .agg(F.count(F.lit(1)).alias("flights"), values.alias("_p")))
     named = [F.col("_p")[i].alias(f"p{int(round(q * 100))}_arr_delay") for i, q in enumerate(percentiles)]
     return grouped.select("Origin", "Dest", "flights", *named)
+
+
+def airport_traffic(flights: DataFrame) -> DataFrame:
+    """Departures, arrivals, cancelled departures and mean departure delay per airport and month.
+
+    Each flight becomes two rows (its origin as a departure, its destination as an
+    arrival) and one aggregation combines them map-side, so a hub that appears on a
+    large share of all flights is summed inside each task before the shuffle.
+    """
+    roles = F.array(
+        F.struct(F.col("Origin").alias("Airport"), F.lit(1).alias("dep"), F.lit(0).alias("arr"),
+                 F.when(F.col("Cancelled") == 1.0, 1).otherwise(0).alias("cancelled"),
+                 F.col("DepDelay").alias("dep_delay")),
+        F.struct(F.col("Dest").alias("Airport"), F.lit(0).alias("dep"), F.lit(1).alias("arr"),
+                 F.lit(0).alias("cancelled"), F.lit(None).cast("double").alias("dep_delay")))
+    legs = flights.select("Year", "Month", F.inline(roles))
+    return (legs.groupBy("Airport", "Year", "Month").agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"),
+        F.sum("cancelled").cast("long").alias("cancelled_departures"),
+        F.avg("dep_delay").alias("mean_dep_delay")))

@@ -280,6 +280,19 @@ CARRIER_ON_TIME_SQL = (
     "avg(DepDelay) AS mean_dep_delay, avg(ArrDelay) AS mean_arr_delay FROM flights GROUP BY Carrier, Year, Month")
 
 
+def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Departures, arrivals, cancelled departures and mean departure delay per airport and month."""
+    return summaries.airport_traffic(_read(spark, root, "flights"))
+
+
+AIRPORT_TRAFFIC_SQL = (
+    "SELECT Airport, Year, Month, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals, "
+    "CAST(sum(cancelled) AS BIGINT) AS cancelled_departures, avg(dep_delay) AS mean_dep_delay FROM ("
+    "SELECT Origin AS Airport, Year, Month, 1 AS dep, 0 AS arr, CASE WHEN Cancelled = 1.0 THEN 1 ELSE 0 END "
+    "AS cancelled, DepDelay AS dep_delay FROM flights UNION ALL "
+    "SELECT Dest, Year, Month, 0, 1, 0, CAST(NULL AS DOUBLE) FROM flights) GROUP BY Airport, Year, Month")
+
+
 def route_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of arrival delay per directed route (bounded-memory sketch)."""
     return summaries.route_delay_percentiles(_read(spark, root, "flights"))
