@@ -111,16 +111,24 @@ def _derive(df: DataFrame, columns: list[T.StructField], rank_file: str, source:
     return read.mapInArrow(run, T.StructType([*(df.schema[c] for c in kept), *columns]))
 
 
-def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:
     """Add the token ids of each whole text.
 
-    A null or empty text has no ids (an empty array). All other columns stay; one named
-    like the new column is replaced. Repeated rows are encoded each.
+    A null or empty text has no ids (an empty array). All other columns stay, and the text too unless
+    ``keep_text`` is false; a column named like the new one is replaced. Repeated rows are encoded each.
     """
     def work(codec: ByteCodec, texts: list[str | None]) -> list[pa.Array]:
         return [pa.array([array("i", codec.encode(t or "")) for t in texts], pa.list_(pa.int32()))]
 
-    return _derive(df, [T.StructField(ids, T.ArrayType(T.IntegerType()))], rank_file, text, work)
+    return _derive(df, [T.StructField(ids, T.ArrayType(T.IntegerType()))], rank_file, text, work, drop="" if keep_text else text)
+
+
+def count_tokens(df: DataFrame, rank_file: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
+    """Replace each whole text by its number of tokens; a null text has none. All other columns and all rows stay."""
+    def work(codec: ByteCodec, texts: list[str | None]) -> list[pa.Array]:
+        return [pa.array([len(codec.encode(t or "")) for t in texts], pa.int64())]
+
+    return _derive(df, [T.StructField(count, T.LongType())], rank_file, text, work, drop=text)
 
 
 def decode_ids(df: DataFrame, rank_file: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, credentials, decontamination, language, licenses, neighbours, token_files
+from contrail.llm import bpe, credentials, decontamination, language, licenses, neighbours, similarity, token_files
 from contrail.llm.folders import fresh_folder
 from contrail.sources.tables import read_table
 
@@ -32,6 +32,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language.identify(documents.select("doc_id", "text", test.alias("held_out")), model)
 
 
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return similarity.near_duplicates(read_table(spark, root, "documents"))
+
+
 def _joined(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
