@@ -33,7 +33,7 @@ def integer_number(text: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """Distinct lower-cased tokens of a text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower))
 
 
 def route_key(origin: Column, dest: Column) -> Column:

@@ -48,11 +48,32 @@ REJECT_MISSING_ID = "missing_id"
 REJECT_MISSING_INPUT = "missing_input"
 
 
+def json_value(text: Column) -> Column:
+    """The one JSON value that a text holds, as VARIANT; null if it holds none, or anything after it.
+
+    The parser stops after a value and ignores the rest, so the text is parsed inside an
+    array, where the rest is an error. Only a text that closes the array itself could
+    pass; one that may do so is parsed inside an object as well. Objects that repeat a
+    key are refused.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closes = text.rlike(r"[\]}\"0-9a-z]\s*\]")
+    whole = F.when(closes, F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()).otherwise(True)
+    single = F.try_variant_get(inside, "$[1]", "variant").isNull()
+    return F.when(whole & single, F.try_variant_get(inside, "$[0]", "variant"))
+
+
 def json_object(value: Column) -> tuple[Column, Column]:
     """(text, is_object): the value as text, and whether it is UTF-8 holding one JSON object."""
     text = value.cast("string")
-    ok = F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
-    return text, ok
+    is_object = F.is_valid_utf8(text) & F.schema_of_variant(json_value(text)).startswith("OBJECT")
+    return text, F.coalesce(is_object, F.lit(False))
+
+
+def archived(messages: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages (``key, value, partition, offset, timestamp``) with all columns of a topic, as file topics hold them."""
+    return messages.select("key", F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"),
+                           F.col("partition").cast("int").alias("partition"), "offset", "timestamp", F.lit(0).alias("timestampType"), *keep)
 
 
 def _parse_schema(schema: T.StructType) -> T.StructType:
@@ -238,7 +259,7 @@ def response_messages(scored: DataFrame) -> DataFrame:
         F.date_format("Timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("Timestamp"), "UUID",
         route_key(F.col("Origin"), F.col("Dest")).alias("Route"), "Prediction")
     return scored.select(F.col("UUID").cast("binary").alias("key"), F.to_json(body).cast("binary").alias("value"),
-                         F.col("offset").alias("request_offset"))
+                         "partition", "offset", F.current_timestamp().alias("timestamp"))
 
 
 def response_latency(request_topic: DataFrame, latest: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ delay.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -17,7 +19,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.labels import delay_bucket
@@ -47,15 +49,22 @@ class ForestParams:
     handle_invalid: str = "keep"
 
 
+#: Training rows in one partition.
+PARTITION_ROWS = 50_000
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give an iterative fit at least one partition per core.
+    """Deal the rows of an iterative fit to partitions that depend on the rows alone.
 
-    Small inputs (a few large files) can arrive in fewer partitions than the cluster
-    has cores; they are spread round-robin. Large inputs already have more partitions
-    and are left as they are, so no shuffle is added at scale.
+    A forest draws its bootstrap samples partition by partition, so the same rows must
+    lie in the same partitions and order on any number of cores.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(df.count() // PARTITION_ROWS + 1, *df.columns).sortWithinPartitions(*df.columns)
+
+
+def complete_inputs(rows: DataFrame) -> Column:
+    """Whether a row has all numeric model inputs; a flight whose date does not exist lacks its calendar fields."""
+    return reduce(and_, (F.col(c).isNotNull() for c in NUMERIC_INPUTS if c in rows.columns), F.lit(True))
 
 
 def add_label(features: DataFrame) -> DataFrame:
@@ -102,12 +111,15 @@ def classifier_pipeline(max_bins: int, params: ForestParams = ForestParams()) ->
 def fit_classifier(features: DataFrame, params: ForestParams = ForestParams()) -> tuple[PipelineModel, int]:
     """Fit the classifier on training features (weekday Monday = 1); returns the model and its bins.
 
+    Rows that lack a numeric input are left out.
+
     The labelled rows are persisted for the indexer fit and the vector pass; the forest
     then reads only the nine-slot vectors and the label (it caches its own binned copy).
     The returned model chains the fitted feature stages and the forest, exactly as a
     fit of ``classifier_pipeline`` would.
     """
-    labelled = spread(add_label(features).where(F.col("label").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = add_label(features).where(F.col("label").isNotNull() & complete_inputs(features))
+    labelled = spread(rows.select(*NUMERIC_INPUTS, "Carrier", "Origin", "Dest", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prepared = Pipeline(stages=feature_stages(params.handle_invalid)).fit(labelled)
         max_bins = bins_for(prepared, params.min_max_bins)
@@ -137,13 +149,10 @@ def slot_columns(features: DataFrame, fitted: PipelineModel | None = None) -> Da
     """The nine model inputs and the label of each training row, slot by slot.
 
     ``fitted`` is a classifier (its forest is ignored) or feature-stage model; by
-    default the feature stages are fitted on ``features`` themselves, which are then
-    checkpointed once (spread over the cores) so that the fit and the vector pass do not
-    each recompute them from the raw flights.
+    default the feature stages are fitted on ``features`` themselves.
     """
     labelled = add_label(features)
     if fitted is None:
-        labelled = spread(labelled).checkpoint()
         stages = Pipeline(stages=feature_stages()).fit(labelled)
     else:
         stages = PipelineModel(stages=[s for s in fitted.stages if not hasattr(s, "trees")])

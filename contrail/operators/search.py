@@ -38,10 +38,13 @@ def _given(criteria: dict[str, str | None] | None, fields: tuple[str, ...]) -> d
 
 
 def _case_variants(value: str) -> list[str] | None:
-    """All ASCII case spellings of a short value, so the scan can prune by ``IN``."""
+    """All spellings of a short ASCII value that are equal in lower case, so the scan can prune by ``IN``.
+
+    Besides the two cases, the Kelvin sign is a spelling of k.
+    """
     if not value.isascii():
         return None
-    choices = [(ch.lower(), ch.upper()) if ch.isalpha() else (ch,) for ch in value]
+    choices = [(ch.lower(), ch.upper(), *("\u212a" if ch in "kK" else "")) if ch.isalpha() else (ch,) for ch in value]
     count = 1
     for c in choices:
         count *= len(c)

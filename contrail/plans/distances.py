@@ -14,6 +14,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.messages import json_value
 from contrail.operators.requests import distance_store
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def parse_distance_lines(lines: DataFrame) -> DataFrame:
     reject reason and null fields.
     """
     body = lines.where(F.regexp_replace(F.col("line"), r"\s", "") != "")
-    parsed = body.withColumn("_v", F.try_parse_json(F.col("line")))
+    parsed = body.withColumn("_v", json_value(F.col("line")))
     v = F.col("_v")
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     typed = (_json_type(v, "$.Origin") == "STRING") & (_json_type(v, "$.Dest") == "STRING") \

@@ -8,6 +8,7 @@ parameters and metrics to a runs table.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -63,21 +64,28 @@ def train_delay_classifier(spark: SparkSession, table: str, model_path: str, run
 
     Reads the table by name, labels, indexes, assembles and fits one pipeline, saves it
     with overwrite at ``model_path``, scores the training rows, and appends training
-    rows, parameters, majority share and training accuracy to ``runs_path``. The scored
-    training rows are persisted once so that the metrics and class report reuse them.
+    rows, parameters, seed, table, model path, majority share and training accuracy to
+    ``runs_path``. Rows that lack a model input, such as those of a date that does not
+    exist, go to the folder ``<runs_path>_left_out`` instead.
     """
     features = spark.table(table)
     model, max_bins = m.fit_classifier(features, params)
     save_model(model, model_path)
-    scored = model.transform(m.add_label(features).where(F.col("label").isNotNull())).persist()
-    summary = m.accuracy_summary(scored).first()
+    complete = m.complete_inputs(features)
+    left_out = features.where(~complete).withColumn("reject_reason", F.lit("missing_input"))
+    left_out.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(f"{runs_path}_left_out")
+    scored = model.transform(m.add_label(features).where(F.col("label").isNotNull() & complete))
+    cells = scored.groupBy("label", "Prediction").count().collect()  # at most one row for each pair of classes
+    rows = sum(r["count"] for r in cells)
+    by_label, by_prediction = Counter(), Counter()
+    for r in cells:
+        by_label[r["label"]] += r["count"]
+        by_prediction[r["Prediction"]] += r["count"]
     metrics = spark.createDataFrame(
-        [(int(summary["rows"]), m.NUM_CLASSES, params.num_trees, params.max_depth, max_bins,
-          float(summary["majority_share"]), float(summary["accuracy"]))], RUN_METRICS_SCHEMA)
-    append_run(metrics, runs_path, "train")
-    per_class = scored.groupBy("Prediction").count().orderBy("Prediction").collect()
-    log.info("rows per predicted class: %s", {r["Prediction"]: r["count"] for r in per_class})
-    scored.unpersist()
+        [(rows, m.NUM_CLASSES, params.num_trees, params.max_depth, max_bins, max(by_label.values()) / rows,
+          sum(r["count"] for r in cells if r["label"] == r["Prediction"]) / rows)], RUN_METRICS_SCHEMA)
+    append_run(metrics.withColumns({"seed": F.lit(params.seed), "source_table": F.lit(table), "model_path": F.lit(model_path)}), runs_path, "train")
+    log.info("rows per predicted class: %s", dict(by_prediction))
     return model, metrics
 
 
@@ -159,9 +167,9 @@ def load_day_results(spark: SparkSession, results_root: str, collection: str, da
 
 
 def regression_rows(flights: DataFrame) -> DataFrame:
-    """Regressor inputs of flights with both delays; calendar fields from the date, Monday = 0."""
-    return (flights.where(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull())
-            .withColumn("_date", flight_date(F.col("FlightDate")))
+    """Regressor inputs of flights with both delays, a distance and a real date; calendar fields from the date, Monday = 0."""
+    return (flights.where(F.col("ArrDelay").isNotNull() & F.col("DepDelay").isNotNull() & F.col("Distance").isNotNull())
+            .withColumn("_date", flight_date(F.col("FlightDate"))).where(F.col("_date").isNotNull())
             .select("Origin", "Dest", "FlightNum", "Carrier", "Distance", "DepDelay", "ArrDelay",
                     F.dayofyear("_date").alias("DayOfYear"), F.dayofmonth("_date").alias("DayOfMonth"),
                     F.weekday("_date").alias("DayOfWeek"), F.col("_date").alias("FlightDate")))
@@ -170,8 +178,7 @@ def regression_rows(flights: DataFrame) -> DataFrame:
 def train_regressor(flights: DataFrame) -> PipelineModel:
     """Fit the arrival-delay regressor on flights with both delays (weekday Monday = 0).
 
-    The rows are spread over the cores and persisted for the encoder fits and the
-    optimiser's passes.
+    The rows are persisted for the encoder fits and the optimiser's passes.
     """
     rows = m.spread(regression_rows(flights)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from contrail.operators.messages import archived
 from contrail.operators.requests import prepare_requests, request_messages
 
 
@@ -50,8 +51,8 @@ def append_new(df: DataFrame, path: str, id_col: str, day_col: str | None = None
 
 
 def write_rejects(rejected: DataFrame, path: str) -> None:
-    """Append rejected rows with their reason, stamped with the run time."""
-    rejected.withColumn("rejected_at", F.lit(int(time.time()))).write.mode("append").parquet(path)
+    """Add rejected rows with their reason and the time of the run that first rejected them; each id once."""
+    append_new(rejected.withColumn("rejected_at", F.lit(int(time.time()))), path, "request_id")
 
 
 def _check_strict(prepared: DataFrame, strict: bool) -> None:
@@ -92,11 +93,15 @@ def publish_realtime_requests(posts: DataFrame, store: DataFrame, topic_path: st
     prepared = prepare_requests(posts, store, "realtime").checkpoint()
     _check_strict(prepared, strict)
     ok = prepared.where(F.col("reject_reason").isNull()).withColumn(DAY_COLUMN, F.to_date("Timestamp"))
-    messages = request_messages(ok, keep=(DAY_COLUMN,))
+    messages = request_messages(ok, keep=(DAY_COLUMN, "Timestamp"))
     if topic_format == "kafka":
         (messages.select(F.col("key"), F.col("value").cast("binary").alias("value"))
          .write.format("kafka").options(**(topic_options or {})).save())
     else:
-        append_new(messages, topic_path, "UUID", DAY_COLUMN)
+        # the log sequence of the post is its offset, which stays the same when a job runs again
+        placed = messages.withColumnRenamed("Timestamp", "timestamp").withColumns(
+            {"partition": F.lit(0), "offset": F.col("UUID").cast("long")})
+        archive = archived(placed, "requests", keep=("UUID", DAY_COLUMN))
+        append_new(archive, topic_path, "UUID", DAY_COLUMN)
     write_rejects(prepared.where(F.col("reject_reason").isNotNull()), rejects)
-    return messages.drop(DAY_COLUMN)
+    return messages.drop(DAY_COLUMN, "Timestamp")

@@ -111,6 +111,12 @@ def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
                                      work_dir(spark, root, "score_request_stream"))
 
 
+def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The request messages that the scoring stream rejected, with their reason."""
+    score_request_stream(spark, root)
+    return jobs.stream_rejects(spark, work_dir(spark, root, "score_request_stream"))
+
+
 def score_micro_batches(spark: SparkSession, root: str) -> DataFrame:
     """Score the request topic in ten-second micro-batches, skipping empty ones; returns all saved predictions."""
     model = shared_classifier(spark, root)

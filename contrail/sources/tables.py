@@ -43,12 +43,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def row_identity(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, list[Column]]:
     """Read a table together with a stable identity for each stored row.
 
-    The identity is the file name and the row's index inside that file, which does not
-    change with how the scan is split into partitions. Repeated rows get different
+    The identity is the file's path below the table and the row's index inside that file, which
+    does not change with how the scan is split into partitions. File names alone repeat across
+    the folders of a partitioned table. Repeated rows get different
     identities, so per-row pseudo-random decisions stay independent for copies.
     """
     df = read_table(spark, root, name)
-    ident = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    ident = [F.substring_index("_metadata.file_path", f"/{name}.parquet", -1), F.col("_metadata.row_index")]
     return df, ident
 
 

@@ -51,6 +51,11 @@ RESULT_LOG_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()), T.StructField("offset", T.LongType()),
 ])
 
+STREAM_REJECT_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("UUID", T.StringType()), T.StructField("reject_reason", T.StringType()),
+])
+
 PREDICTION_LOG_SCHEMA = T.StructType(
     [f for f in DECODED_SCHEMA.fields if f.name != "reject_reason"]
     + [T.StructField("Route", T.StringType()), T.StructField("Prediction", T.DoubleType())])
@@ -116,36 +121,45 @@ def _score_accepted(model: PipelineModel, decoded: DataFrame) -> DataFrame:
 def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineModel, out: str, *,
                          response_format: str = "parquet", response_options: dict[str, str] | None = None,
                          console: bool = False, compact_every: int = 100, source_format: str = "parquet",
-                         source_options: dict[str, str] | None = None) -> DataFrame:
+                         source_options: dict[str, str] | None = None, max_files_per_trigger: int | None = None,
+                         trigger: dict | None = None, keep_running: bool = False) -> DataFrame:
     """Score request messages as they arrive and fan the result out to every sink.
 
     Per micro-batch: decode and validate once, write rejects with their reason, score the
     accepted requests once, then append keyed JSON responses to the response topic and
     upsert the keyed result table (an append log read as latest per uuid). Returns the
-    keyed result table.
+    keyed result table. A response takes the partition and offset of its request, so a
+    replay gives the same message. ``max_files_per_trigger`` limits a batch of a file
+    topic; with ``keep_running`` the job goes on scoring at the pace of ``trigger``.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         decoded = msg.decode_requests(batch).persist()
         scored = _score_accepted(model, decoded).persist()
         attempt = time.time_ns()
-        append_batch(decoded.where(F.col("reject_reason").isNotNull()).select("offset", "UUID", "reject_reason"),
+        append_batch(decoded.where(F.col("reject_reason").isNotNull()).select("partition", "offset", "UUID", "reject_reason"),
                      f"{out}/rejects", batch_id, attempt)
         responses = msg.response_messages(scored)
         if response_format == "kafka":
             responses.select("key", "value").write.format("kafka").options(**(response_options or {})).save()
         else:
-            append_batch(responses, f"{out}/response_topic", batch_id, attempt)
+            append_batch(msg.archived(responses, "responses"), f"{out}/response_topic", batch_id, attempt)
         append_batch(msg.result_rows_from_scored(scored), keyed_log(f"{out}/results"), batch_id, attempt)
         if console:
             scored.show(20, truncate=False)
         scored.unpersist()
         decoded.unpersist()
 
-    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options)
-    run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options,
+                               max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger=trigger, keep_running=keep_running)
     return _result_table(spark, f"{out}/results", compact_every)
 
 
+def stream_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """The request messages that the scoring stream rejected, from its side output."""
+    return read_log(spark, f"{out}/rejects", STREAM_REJECT_SCHEMA)
+
+
 def score_micro_batches(spark: SparkSession, topic_path: str, model: PipelineModel, out: str, *,
                         period: str = "10 seconds", max_files_per_trigger: int | None = None,
                         source_format: str = "parquet", source_options: dict[str, str] | None = None) -> DataFrame:

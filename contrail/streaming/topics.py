@@ -28,6 +28,10 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
+#: Message files count however much older than the newest one they are; by default Spark skips them after a week.
+_ANY_AGE = "36500d"
+
+
 def read_topic_stream(spark: SparkSession, path: str, *, fmt: str = "parquet",
                       options: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a topic as a streaming DataFrame with the message columns.
@@ -38,7 +42,7 @@ def read_topic_stream(spark: SparkSession, path: str, *, fmt: str = "parquet",
     """
     if fmt == "kafka":
         return spark.readStream.format("kafka").options(**(options or {})).load()
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if "://" not in path and os.path.isfile(path):
@@ -142,15 +146,19 @@ def compact_keyed(spark: SparkSession, path: str, schema: T.StructType, key: str
     return last
 
 
-def run_available(query_builder, checkpoint: str, *, trigger: dict | None = None) -> None:
+def run_available(query_builder, checkpoint: str, *, trigger: dict | None = None, keep_running: bool = False) -> None:
     """Start a streaming write with a durable checkpoint, process what is available, stop.
 
     ``query_builder`` is a ``DataStreamWriter``. With the default trigger the query runs
     in ``availableNow`` mode; with a processing-time trigger it runs until every
-    available input is processed and is then stopped.
+    available input is processed and is then stopped. With ``keep_running`` it goes on
+    until it fails or another thread stops it.
     """
     writer = query_builder.option("checkpointLocation", checkpoint)
-    if trigger is None:
+    if keep_running:
+        query = writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+        query.awaitTermination()
+    elif trigger is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     else:

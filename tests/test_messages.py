@@ -93,7 +93,7 @@ def test_response_messages_round_trip(spark, tiny):
         "Prediction", F.when(F.col("DepDelay") >= 30, 3.0).otherwise(1.0))
     messages = msg.response_messages(scored).select(
         "key", "value", F.lit("responses").alias("topic"), F.lit(0).alias("partition"),
-        F.col("request_offset").alias("offset"), F.current_timestamp().alias("timestamp"),
+        "offset", "timestamp",
         F.lit(0).alias("timestampType"))
     back = {r["uuid"]: r for r in msg.result_rows_from_responses(messages).collect()}
     direct = {r["uuid"]: r for r in msg.result_rows_from_scored(scored).collect()}
