@@ -11,12 +11,11 @@ import numpy as np
 
 #: Sets below a leaf, and nodes below an inner node.
 LEAF, FANOUT = 16, 4
-_WIDEST = 1 << 14
 
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A bitmap for each set, with at least two bits for each token of the largest set, as far as the widest allows."""
-    width = min(_WIDEST, max(64, 1 << int(2 * max(map(len, sets)) - 1).bit_length()))
+    """A bitmap for each set, with at least two bits for each token of the largest set."""
+    width = max(64, 1 << int(2 * max(map(len, sets)) - 1).bit_length())
     bits = np.zeros((len(sets), width), bool)
     for row, tokens in zip(bits, sets):
         row[(tokens & np.uint64(width - 1)).astype(np.int64)] = True
@@ -93,3 +92,22 @@ class SignatureTree:
                     self.group[self.group == self.group[j]] = self.group[i]
                     links.append((int(self.order[i]), int(self.order[j])))
         return links
+
+
+def join_sets(sets: list[np.ndarray], percent: int, known: np.ndarray) -> list[tuple[int, int]]:
+    """Links within one group of sets, by a tree for each range of sizes and the next one above.
+
+    Similar sets differ in size by less than the width of a range, so a tree sees both; and the bitmaps
+    of short sets need not be as wide as those of the longest.
+    """
+    ranges = np.floor(np.log([len(s) for s in sets]) / np.log(1.05 * 100 / percent)).astype(int)
+    groups = np.unique(known, return_inverse=True)[1]
+    links = []
+    for low in np.unique(ranges).tolist():
+        members = np.flatnonzero((ranges == low) | (ranges == low + 1))
+        if len(members) > 1:
+            for i, j in SignatureTree([sets[k] for k in members], percent, groups[members]).join():
+                a, b = int(members[i]), int(members[j])
+                groups[groups == groups[b]] = groups[a]
+                links.append((a, b))
+    return links

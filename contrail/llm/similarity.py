@@ -8,7 +8,7 @@ corpus by conditions that every linked pair meets, then compares what is left:
    already among a fixed part of all shingles, and need no comparison.
 3. The first fifth of the shingles of two linked documents, in any common order, overlap. Documents that
    such shingles connect form a group; frequent shingles come last, so groups stay small.
-4. Each group is joined by a signature tree. Groups too large for one task are cut into chunks.
+4. Each group is joined by signature trees. Groups too large for one task are cut into chunks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
 from contrail.llm.folders import written
-from contrail.llm.signature_tree import SignatureTree
+from contrail.llm.signature_tree import join_sets
 from contrail.llm.textbytes import GRAPHIC, gram_hashes, mix, slices, word_hashes
 from contrail.operators.joins import broadcast_if_small
 
@@ -123,8 +123,8 @@ def _join_groups(placed: DataFrame) -> DataFrame:
         edges = np.flatnonzero(np.diff(groups)) + 1
         for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(groups)]):
             if b - a > 1:
-                tree = SignatureTree([values[ends[i]:ends[i + 1]] for i in range(a, b)], PERCENT, known[a:b])
-                found += [(int(nodes[a + i]), int(nodes[a + j])) for i, j in tree.join()]
+                links = join_sets([values[ends[i]:ends[i + 1]] for i in range(a, b)], PERCENT, known[a:b])
+                found += [(int(nodes[a + i]), int(nodes[a + j])) for i, j in links]
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     return placed.groupBy("task", "part", "other").applyInArrow(run, "a long, b long")
