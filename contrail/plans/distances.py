@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.messages import json_value
@@ -65,6 +65,13 @@ def upsert_distances(store: DataFrame, parsed: DataFrame) -> DataFrame:
     return kept.unionByName(updates)
 
 
+def newest_distances(spark: SparkSession, store_root: str) -> DataFrame:
+    """The distances of the newest version that :func:`load_route_distances` wrote below ``store_root``."""
+    versions = spark.read.parquet(store_root)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
+
+
 def load_route_distances(store: DataFrame, lines: DataFrame, store_root: str, rejects_root: str) -> tuple[DataFrame, dict]:
     """Upsert the export into a new version of the store; rejected lines go to a side output.
 

@@ -21,8 +21,8 @@ from contrail.functions.dates import exact_iso_date, in_day, iso_local_timestamp
 from contrail.operators import model as m
 from contrail.operators.features import flight_date
 from contrail.operators.requests import prepare_requests
-from contrail.plans.requests import write_rejects
-from contrail.sources.files import day_folder, overwrite_day, read_day
+from contrail.plans.requests import DAY_COLUMN, write_rejects
+from contrail.sources.files import day_folder, overwrite_day, overwrite_days, read_day, read_days
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,8 @@ RESULT_SCHEMA = T.StructType(REQUEST_SCHEMA.fields + [
     T.StructField("Route", T.StringType()), T.StructField("Prediction", T.DoubleType()),
 ])
 
+REJECT_SCHEMA = T.StructType(REQUEST_SCHEMA.fields + [T.StructField("reject_reason", T.StringType())])
+
 RUN_METRICS_SCHEMA = "training_rows bigint, num_classes int, num_trees int, max_depth int, max_bins int, " \
                      "majority_share double, accuracy double"
 
@@ -113,54 +115,77 @@ def evaluate_holdout(spark: SparkSession, features: DataFrame, runs_path: str, s
     return result
 
 
-def fetch_day_requests(tasks: DataFrame, requests_root: str, day: str) -> DataFrame:
+def typed_tasks(tasks: DataFrame) -> DataFrame:
+    """Stored prediction tasks with the types of requests.
+
+    Takes tasks as the web application stores them (``_id``, dates and times as ISO text) and as
+    ``prepare_batch_requests`` does (``request_id``, typed).
+    """
+    if "_id" in tasks.columns:
+        tasks = tasks.withColumnRenamed("_id", "request_id").withColumns(
+            {"FlightDate": exact_iso_date(F.col("FlightDate")), "Timestamp": iso_local_timestamp(F.col("Timestamp"))})
+    return tasks.select(*(F.col(f.name).cast(f.dataType) for f in REQUEST_SCHEMA))
+
+
+def _tasks_near(tasks: DataFrame, day: str) -> DataFrame:
+    """Tasks that may belong to a day, by a test that the scan can use: the store's day folder or the text of the time."""
+    if DAY_COLUMN in tasks.columns:
+        return tasks.where(F.col(DAY_COLUMN) == F.lit(day).cast("date"))
+    end = F.date_add(F.lit(day).cast("date"), 1).cast("string")
+    return tasks.where((F.col("Timestamp") >= F.lit(day)) & (F.col("Timestamp") < end))
+
+
+def fetch_day_requests(tasks: DataFrame, requests_root: str, day: str | None) -> DataFrame:
     """Copy one day's stored prediction tasks into that day's request folder, typed.
 
-    A task belongs to the day when its stored time stamp (ISO local time, UTC) falls in
-    ``[day, day + 1)``. The text range is checked first, which the scan can push down;
-    the parsed time then decides. The day folder is replaced even when empty.
+    A task belongs to the day when its time stamp (UTC) falls in ``[day, day + 1)``. The day folder is
+    replaced even when empty. Without a day, the folder of every day that has tasks is replaced.
     """
-    start, end = day, F.date_add(F.lit(day).cast("date"), 1).cast("string")
-    ts = iso_local_timestamp(F.col("Timestamp"))
-    selected = (tasks.where((F.col("Timestamp") >= F.lit(start)) & (F.col("Timestamp") < end))
-                .where(in_day(ts, day)))
-    typed = selected.select(
-        F.col("_id").alias("request_id"), "Carrier", F.col("DayOfMonth").cast("int"),
-        F.col("DayOfWeek").cast("int"), F.col("DayOfYear").cast("int"), F.col("DepDelay").cast("double"),
-        "Dest", F.col("Distance").cast("double"),
-        exact_iso_date(F.col("FlightDate")).alias("FlightDate"),
-        "FlightNum", "Origin", ts.alias("Timestamp"))
-    overwrite_day(typed, requests_root, day)
+    if day is None:
+        overwrite_days(typed_tasks(tasks).where(F.col("Timestamp").isNotNull()), requests_root)
+        return read_days(tasks.sparkSession, requests_root, REQUEST_SCHEMA)
+    overwrite_day(typed_tasks(_tasks_near(tasks, day)).where(in_day(F.col("Timestamp"), day)), requests_root, day)
     return read_day(tasks.sparkSession, requests_root, day, REQUEST_SCHEMA)
 
 
 def score_day_requests(spark: SparkSession, requests_root: str, results_root: str, rejects_root: str,
-                       day: str, model: PipelineModel) -> DataFrame:
-    """Score one day's fetched requests and replace that day's result folder.
+                       day: str | None, model: PipelineModel) -> DataFrame:
+    """Score one day's fetched requests and replace that day's result folder; without a day, those of all days.
 
     Requests without a departure delay or distance are rejected with a reason. The
     stored weekday counts Monday as 0, so the model is given weekday + 1.
     """
-    requests = read_day(spark, requests_root, day, REQUEST_SCHEMA)
+    read = lambda root, schema: read_day(spark, root, day, schema) if day else read_days(spark, root, schema)
+    replace = lambda df, root: overwrite_day(df, root, day) if day else overwrite_days(df, root)
     reason = (F.when(F.col("DepDelay").isNull(), F.lit("missing_delay"))
               .when(F.col("Distance").isNull(), F.lit("missing_distance")))
-    judged = requests.withColumn("reject_reason", reason).checkpoint()
-    overwrite_day(judged.where(F.col("reject_reason").isNotNull()), rejects_root, day)
+    judged = read(requests_root, REQUEST_SCHEMA).withColumn("reject_reason", reason).checkpoint()
+    replace(judged.where(F.col("reject_reason").isNotNull()), rejects_root)
     accepted = judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
     scored = m.score(model, accepted, weekday_shift=1)
     results = scored.select(*REQUEST_SCHEMA.fieldNames(), F.concat("Origin", F.lit("-"), "Dest").alias("Route"),
                             "Prediction")
-    overwrite_day(results, results_root, day)
-    return read_day(spark, results_root, day, RESULT_SCHEMA)
+    replace(results, results_root)
+    return read(results_root, RESULT_SCHEMA)
+
+
+def day_rejects(spark: SparkSession, rejects_root: str, day: str | None) -> DataFrame:
+    """The requests that scoring rejected on one day, or on all, with their ``day`` and reason."""
+    rejects = read_day(spark, rejects_root, day, REJECT_SCHEMA) if day else read_days(spark, rejects_root, REJECT_SCHEMA)
+    first, *others = REJECT_SCHEMA.fieldNames()
+    return rejects.select(first, F.to_date("Timestamp").alias("day"), *others)
 
 
-def load_day_results(spark: SparkSession, results_root: str, collection: str, day: str) -> DataFrame:
-    """Replace day ``day`` of the results collection with that day's result folder.
+def load_day_results(spark: SparkSession, results_root: str, collection: str, day: str | None) -> DataFrame:
+    """Replace day ``day`` of the results collection with that day's result folder; without a day, every day.
 
     The collection is a Parquet table partitioned by day; only the named day's
     partition is rewritten, so loading a day twice equals loading it once and other
     days stay untouched. Returns the collection's rows for the day.
     """
+    if day is None:
+        overwrite_days(read_days(spark, results_root, RESULT_SCHEMA).dropDuplicates(["request_id"]), collection, "parquet")
+        return spark.read.schema(RESULT_SCHEMA).parquet(collection).select(*RESULT_SCHEMA.fieldNames())
     results = read_day(spark, results_root, day, RESULT_SCHEMA).dropDuplicates(["request_id"])
     results.write.mode("overwrite").parquet(day_folder(collection, day))
     return spark.read.schema(RESULT_SCHEMA).parquet(day_folder(collection, day))

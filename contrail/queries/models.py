@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from contrail.operators import features as feat
 from contrail.operators import model as m
 from contrail.plans import models as plans
+from contrail.plans.distances import newest_distances
+from contrail.plans.requests import prepare_batch_requests
 from contrail.queries.features import import_training_table, training_table_name
+from contrail.queries.requests import load_route_distances
 from contrail.session import checkpoint_root, pin_session, work_dir
 from contrail.sources.tables import read_table, table_path
 from contrail.streaming import jobs
@@ -81,14 +84,14 @@ def evaluate_classifier_holdout(spark: SparkSession, root: str) -> DataFrame:
     return plans.evaluate_holdout(spark, features, runs_path(spark, root))
 
 
-def fetch_day_requests(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def fetch_day_requests(spark: SparkSession, root: str, day: str | None = DEFAULT_DAY) -> DataFrame:
     """Copy one day's stored prediction tasks into that day's request folder."""
     _prepare(spark)
     return plans.fetch_day_requests(read_table(spark, root, "prediction_tasks"),
                                     work_dir(spark, root, "day_requests"), day)
 
 
-def score_day_requests(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+def score_day_requests(spark: SparkSession, root: str, day: str | None = DEFAULT_DAY) -> DataFrame:
     """Fetch one day's requests, score them with the shared classifier and write the day's results."""
     model = shared_classifier(spark, root)
     fetch_day_requests(spark, root, day)
@@ -104,6 +107,29 @@ def load_day_results(spark: SparkSession, root: str, day: str = DEFAULT_DAY) ->
                                   work_dir(spark, root, "results_collection"), day)
 
 
+def day_request_rejects(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The stored requests of one day, or of all, that scoring rejected for lack of a delay or a distance."""
+    score_day_requests(spark, root, day)
+    return plans.day_rejects(spark, work_dir(spark, root, "day_rejects"), day)
+
+
+def run_daily_predictions(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The daily batch from form posts to results: refresh distances, prepare tasks, then fetch, score and load.
+
+    Runs one day or, without one, every day on which a post was accepted. Returns the results collection's rows.
+    """
+    model = shared_classifier(spark, root)
+    load_route_distances(spark, root)
+    folder = work_dir(spark, root, "daily_predictions")
+    prepare_batch_requests(read_table(spark, root, "form_posts"), newest_distances(spark, work_dir(spark, root, "route_distance_store")),
+                           f"{folder}/tasks", f"{folder}/request_rejects")
+    plans.fetch_day_requests(spark.read.parquet(f"{folder}/tasks"), f"{folder}/requests", day)
+    plans.score_day_requests(spark, f"{folder}/requests", f"{folder}/results", f"{folder}/rejects", day, model)
+    loaded = plans.load_day_results(spark, f"{folder}/results", f"{folder}/collection", day)
+    return loaded.select("request_id", F.to_date("Timestamp").alias("day"), "Timestamp", "Carrier", "FlightDate", "Origin", "Dest",
+                         "Distance", "DepDelay", "Prediction")
+
+
 def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score the request topic as a stream; returns the keyed result table."""
     model = shared_classifier(spark, root)
@@ -133,6 +159,14 @@ def predict_delay_regression(spark: SparkSession, root: str) -> DataFrame:
         work_dir(spark, root, "regression_rejects"))
 
 
+DAY_REQUEST_REJECTS_SQL = (
+    "SELECT _id AS request_id, CAST(t AS DATE) AS day, Carrier, DayOfMonth, DayOfWeek, DayOfYear, DepDelay, Dest, Distance, "
+    "CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(FlightDate AS DATE) END "
+    "AS FlightDate, FlightNum, Origin, t AS Timestamp, "
+    "CASE WHEN DepDelay IS NULL THEN 'missing_delay' ELSE 'missing_distance' END AS reject_reason "
+    "FROM (SELECT *, TRY_CAST(Timestamp AS TIMESTAMP) AS t FROM prediction_tasks) "
+    "WHERE t IS NOT NULL AND (DepDelay IS NULL OR Distance IS NULL)")
+
 FETCH_DAY_REQUESTS_SQL = (
     "SELECT _id AS request_id, Carrier, DayOfMonth, DayOfWeek, DayOfYear, DepDelay, Dest, Distance, "
     "CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(FlightDate AS DATE) END "

@@ -8,6 +8,7 @@ written as new versions next to the one being read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -62,6 +63,23 @@ def overwrite_day(df: DataFrame, root: str, day: str) -> None:
      .json(day_folder(root, day)))
 
 
+def overwrite_days(df: DataFrame, root: str, file_format: str = "json") -> None:
+    """Replace the folder of every day that ``Timestamp`` names in ``df``, in one job; other days stay.
+
+    Rows are dealt by day, and a large day is split among tasks, so that days get few files.
+    """
+    dated = df.withColumn("day", F.to_date("Timestamp")).hint("rebalance", F.col("day"))
+    (dated.write.mode("overwrite").partitionBy("day").format(file_format)
+     .option("partitionOverwriteMode", "dynamic")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .save(root))
+
+
+def read_days(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Read the folders of all days with their schema."""
+    return read_json_typed(spark, root, schema).select(*schema.fieldNames())
+
+
 def read_day(spark: SparkSession, root: str, day: str, schema: StructType) -> DataFrame:
     """Read exactly one day's folder with its schema; a missing day has no rows."""
     try:
