@@ -64,7 +64,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def complete_inputs(rows: DataFrame) -> Column:
     """Whether a row has all numeric model inputs; a flight whose date does not exist lacks its calendar fields."""
-    return reduce(and_, (F.col(c).isNotNull() for c in NUMERIC_INPUTS if c in rows.columns), F.lit(True))
+    return reduce(and_, (F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in NUMERIC_INPUTS if c in rows.columns), F.lit(True))
 
 
 def add_label(features: DataFrame) -> DataFrame:

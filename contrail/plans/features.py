@@ -74,13 +74,25 @@ def import_training_table(spark: SparkSession, export_path: str, table: str, loc
                           table_format: str = "parquet") -> tuple[DataFrame, dict]:
     """Load the feature export into a catalog table with the declared schema, replacing it.
 
+    Returns the table and the source and table row counts.
+    """
+    source = read_json_typed(spark, export_path, FEATURE_SCHEMA)
+    source_rows = source.count()
+    loaded = replace_table(source, table, location, table_format)
+    counts = {"source_rows": source_rows, "table_rows": loaded.count()}
+    log.info("imported %s: %s", table, counts)
+    return loaded, counts
+
+
+def replace_table(source: DataFrame, table: str, location: str, table_format: str = "parquet") -> DataFrame:
+    """Create or replace a catalog table with the given rows, and return it.
+
     The namespace is created when missing; the table is replaced as a whole, never
     appended to. With ``table_format="iceberg"`` (catalog and jars configured) the table
     is written with ``createOrReplace``; otherwise it is a Parquet table at an explicit
-    location. Returns the table and the source and table row counts.
+    location.
     """
-    source = read_json_typed(spark, export_path, FEATURE_SCHEMA)
-    source_rows = source.count()
+    spark = source.sparkSession
     namespace, _, name = table.rpartition(".")
     if table_format == "iceberg":
         if namespace:
@@ -91,10 +103,7 @@ def import_training_table(spark: SparkSession, export_path: str, table: str, loc
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}/{namespace}.db'")
         (source.write.mode("overwrite").format(table_format)
          .option("path", f"{location}/{name}").saveAsTable(table))
-    loaded = spark.table(table)
-    counts = {"source_rows": source_rows, "table_rows": loaded.count()}
-    log.info("imported %s: %s", table, counts)
-    return loaded, counts
+    return spark.table(table)
 
 
 def full_feature_export(spark: SparkSession, flights: DataFrame, out_path: str) -> None:

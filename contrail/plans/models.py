@@ -65,18 +65,20 @@ def train_delay_classifier(spark: SparkSession, table: str, model_path: str, run
     """Train the classifier on the training table, save it, and record the run.
 
     Reads the table by name, labels, indexes, assembles and fits one pipeline, saves it
-    with overwrite at ``model_path``, scores the training rows, and appends training
-    rows, parameters, seed, table, model path, majority share and training accuracy to
-    ``runs_path``. Rows that lack a model input, such as those of a date that does not
-    exist, go to the folder ``<runs_path>_left_out`` instead.
+    with overwrite at ``model_path``, scores the training rows, and appends the run's
+    record (rows, parameters, seed, table, model path, majority share and training
+    accuracy) to ``runs_path``. Rows that lack the label or a model input, such as those
+    of a date that does not exist, go to the folder ``<runs_path>_left_out`` instead.
+    Returns the model and the record.
     """
     features = spark.table(table)
     model, max_bins = m.fit_classifier(features, params)
     save_model(model, model_path)
-    complete = m.complete_inputs(features)
-    left_out = features.where(~complete).withColumn("reject_reason", F.lit("missing_input"))
+    labelled, complete = m.add_label(features), m.complete_inputs(features)
+    reason = F.when(~complete, F.lit("missing_input")).when(F.col("label").isNull(), F.lit("missing_label"))
+    left_out = labelled.withColumn("reject_reason", reason).where("reject_reason is not null").drop("label")
     left_out.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(f"{runs_path}_left_out")
-    scored = model.transform(m.add_label(features).where(F.col("label").isNotNull() & complete))
+    scored = model.transform(labelled.where(F.col("label").isNotNull() & complete))
     cells = scored.groupBy("label", "Prediction").count().collect()  # at most one row for each pair of classes
     rows = sum(r["count"] for r in cells)
     by_label, by_prediction = Counter(), Counter()
@@ -86,9 +88,15 @@ def train_delay_classifier(spark: SparkSession, table: str, model_path: str, run
     metrics = spark.createDataFrame(
         [(rows, m.NUM_CLASSES, params.num_trees, params.max_depth, max_bins, max(by_label.values()) / rows,
           sum(r["count"] for r in cells if r["label"] == r["Prediction"]) / rows)], RUN_METRICS_SCHEMA)
-    append_run(metrics.withColumns({"seed": F.lit(params.seed), "source_table": F.lit(table), "model_path": F.lit(model_path)}), runs_path, "train")
+    forest = model.stages[-1]
+    record = metrics.withColumns({
+        "model_type": F.lit("RandomForestClassifier"), "features_output_col": F.lit(forest.getFeaturesCol()),
+        "label_col": F.lit("ArrDelayBucket"), "prediction_col": F.lit(forest.getPredictionCol()), "max_memory_mb": F.lit(params.max_memory_mb),
+        "table_rows": F.lit(features.count()).cast("long"), "seed": F.lit(params.seed).cast("long"), "source_table": F.lit(table),
+        "model_path": F.lit(model_path)})
+    append_run(record, runs_path, "train")
     log.info("rows per predicted class: %s", dict(by_prediction))
-    return model, metrics
+    return model, record
 
 
 def evaluate_holdout(spark: SparkSession, features: DataFrame, runs_path: str, split_date: str = "2016-07-01",

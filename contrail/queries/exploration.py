@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import search, summaries
-from contrail.queries.sqlparts import clock_minutes_sql, delay_bucket_sql
+from contrail.operators import rotations, search, summaries
+from contrail.queries.sqlparts import clock_minutes_sql, delay_bucket_sql, flight_date_sql, roll_sql, stamp_sql
 from contrail.session import checkpoint_root, pin_session
 from contrail.sources.tables import FLIGHT_COLUMNS, TABLE_NAMES, read_table
 
@@ -280,6 +280,25 @@ CARRIER_ON_TIME_SQL = (
     "avg(DepDelay) AS mean_dep_delay, avg(ArrDelay) AS mean_arr_delay FROM flights GROUP BY Carrier, Year, Month")
 
 
+def inbound_aircraft_delays(spark: SparkSession, root: str) -> DataFrame:
+    """For every flight, how late its airplane had arrived at the departure airport and how long it stood there."""
+    return rotations.inbound_delays(_read(spark, root, "flights"))
+
+
+_SCHEDULED_DEPARTURE = stamp_sql(flight_date_sql(), clock_minutes_sql("CRSDepTime"))
+_SCHEDULED_ARRIVAL = roll_sql(_SCHEDULED_DEPARTURE, stamp_sql(flight_date_sql(), clock_minutes_sql("CRSArrTime")))
+
+INBOUND_AIRCRAFT_DELAYS_SQL = (
+    "WITH t AS (SELECT *, "
+    f"CASE WHEN isfinite(DepDelay) THEN {_SCHEDULED_DEPARTURE} + to_minutes(CAST(floor(DepDelay) AS BIGINT)) END AS departed, "
+    f"CASE WHEN isfinite(ArrDelay) THEN {_SCHEDULED_ARRIVAL} + to_minutes(CAST(floor(ArrDelay) AS BIGINT)) END AS arrived FROM flights), "
+    "legs AS (SELECT TailNum, Dest, arrived, max(ArrDelay) AS delay FROM t WHERE TailNum IS NOT NULL AND arrived IS NOT NULL "
+    "GROUP BY TailNum, Dest, arrived) "
+    "SELECT t.FlightDate, t.Carrier, t.FlightNum, t.TailNum, t.Origin, t.Dest, t.DepDelay, l.arrived AS inbound_arrival, "
+    "l.delay AS inbound_delay, date_diff('minute', l.arrived, t.departed) AS turnaround_minutes FROM t ASOF LEFT JOIN legs l "
+    "ON t.TailNum = l.TailNum AND t.Origin = l.Dest AND t.departed > l.arrived")
+
+
 def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Departures, arrivals, cancelled departures and mean departure delay per airport and month."""
     return summaries.airport_traffic(_read(spark, root, "flights"))

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import messages as msg
+from contrail.operators import monitoring
+from contrail.operators.features import flight_features
+from contrail.operators.model import NUMERIC_INPUTS
+from contrail.operators.summaries import CATEGORY_COLUMNS
+from contrail.queries.sqlparts import delay_bucket_sql, flight_date_sql, flight_features_sql
 from contrail.session import checkpoint_root, pin_session, work_dir
 from contrail.sources.tables import read_table, table_path
 from contrail.streaming import jobs
@@ -79,6 +85,20 @@ def keyed_result_table(spark: SparkSession, root: str) -> DataFrame:
                                    work_dir(spark, root, "keyed_result_table"))
 
 
+def grade_served_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Each served prediction beside the delay class that its flight then had."""
+    results = msg.keyed_results(msg.result_rows_from_responses(_read(spark, root, "response_topic")))
+    return monitoring.grade_predictions(results, _read(spark, root, "flights"))
+
+
+def training_serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Every classifier input compared between training flights and the latest message of each request."""
+    sent = msg.request_ids(msg.decode_requests(_read(spark, root, "request_topic")))
+    inputs = [F.col(c) for c in ("DepDelay", "Distance", "DayOfMonth", "DayOfYear", "Carrier", "Origin", "Dest")]
+    requests = msg.latest_per_id(sent, "UUID", "offset", [*inputs, (F.col("DayOfWeek") + 1).alias("DayOfWeek")])
+    return monitoring.input_skew(flight_features(_read(spark, root, "flights")), requests)
+
+
 # ---- DuckDB statements ----
 
 _OBJ = "(json_valid(v) AND json_type(v::JSON) = 'OBJECT')"
@@ -174,3 +194,31 @@ RESPONSE_LATENCY_SQL = (
     f"({_DECODED_SQL}) d JOIN request_topic t ON t.\"offset\" = d.\"offset\" WHERE d.UUID IS NOT NULL AND d.UUID <> '' "
     "GROUP BY d.UUID) SELECT a.UUID, a.requested_at, l.ts AS responded_at, "
     "(epoch_us(l.ts) - epoch_us(a.requested_at)) / 1000000.0 AS latency_seconds FROM asked a JOIN latest l ON l.id = a.UUID")
+
+GRADE_SERVED_PREDICTIONS_SQL = (
+    "SELECT UUID, Prediction, flights, ActualClass, Prediction = ActualClass AS correct FROM ("
+    "SELECT r.uuid AS UUID, any_value(r.prediction) AS Prediction, count(f.class) AS flights, "
+    "CASE WHEN min(f.class) = max(f.class) THEN min(f.class) END AS ActualClass "
+    f"FROM ({KEYED_RESULT_TABLE_SQL}) r LEFT JOIN (SELECT *, CAST({delay_bucket_sql('ArrDelay')} AS DOUBLE) AS class, "
+    f"{flight_date_sql()} AS day FROM (SELECT DISTINCT * FROM flights) WHERE ArrDelay IS NOT NULL AND NOT isnan(ArrDelay)) f "
+    "ON f.Carrier = r.carrier AND f.Origin = r.origin AND f.Dest = r.dest AND f.day = r.flight_date "
+    "AND (coalesce(r.flight_num, '') = '' OR f.FlightNum = r.flight_num) GROUP BY r.uuid)")
+
+
+def _input_skew_sql(name: str) -> str:
+    numeric = name in NUMERIC_INPUTS
+    present = f"({name} IS NOT NULL" + (f" AND NOT isnan(CAST({name} AS DOUBLE)))" if numeric else ")")
+    missing = f"SELECT avg(CASE WHEN {present} THEN 0.0 ELSE 1.0 END) FROM"
+    mean = f"SELECT avg(CAST({name} AS DOUBLE)) FROM {{}} WHERE {present}" if numeric else "CAST(NULL AS DOUBLE)"
+    unseen = ("CAST(NULL AS DOUBLE)" if numeric else
+              f"SELECT avg(CASE WHEN q.{name} IN (SELECT t.{name} FROM t WHERE t.{name} IS NOT NULL) THEN 0.0 ELSE 1.0 END) "
+              f"FROM q WHERE q.{name} IS NOT NULL")
+    return (f"SELECT '{name}' AS input, ({missing} t) AS training_missing, ({missing} q) AS request_missing, "
+            f"({mean.format('t')}) AS training_mean, ({mean.format('q')}) AS request_mean, ({unseen}) AS unseen_share")
+
+
+TRAINING_SERVING_SKEW_SQL = (
+    f"WITH t AS (SELECT *, Origin || '-' || Dest AS Route FROM ({flight_features_sql()})), "
+    f"q AS (SELECT * REPLACE (DayOfWeek + 1 AS DayOfWeek), Origin || '-' || Dest AS Route FROM ({_DECODED_SQL}) "
+    "WHERE UUID IS NOT NULL AND UUID <> '' QUALIFY row_number() OVER (PARTITION BY UUID ORDER BY \"offset\" DESC) = 1) "
+    + " UNION ALL ".join(map(_input_skew_sql, (*NUMERIC_INPUTS, *CATEGORY_COLUMNS))))

@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from contrail.operators import features as feat
 from contrail.operators import model as m
 from contrail.plans import models as plans
+from contrail.functions.text import route_key
+from contrail.operators import messages as msg
 from contrail.plans.distances import newest_distances
-from contrail.plans.requests import prepare_batch_requests
-from contrail.queries.features import import_training_table, training_table_name
+from contrail.plans.features import replace_table
+from contrail.plans.requests import prepare_batch_requests, publish_realtime_requests
+from contrail.queries.features import training_table_name
 from contrail.queries.requests import load_route_distances
 from contrail.session import checkpoint_root, pin_session, work_dir
 from contrail.sources.tables import read_table, table_path
 from contrail.streaming import jobs
+from contrail.streaming.topics import TOPIC_SCHEMA
 
 #: Default day of the daily batch jobs.
 DEFAULT_DAY = "2016-12-24"
@@ -40,13 +44,24 @@ def runs_path(spark: SparkSession, root: str) -> str:
     return work_dir(spark, root, "runs")
 
 
+def _train(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the training table by the features of all flights, train from it, and return the run's record."""
+    features = feat.flight_features(read_table(_prepare(spark), root, "flights")).select(*feat.FEATURE_COLUMNS)
+    table = training_table_name(spark, root)
+    replace_table(features, table, work_dir(spark, root, "warehouse"))
+    return plans.train_delay_classifier(spark, table, classifier_path(spark, root), runs_path(spark, root))[1]
+
+
 def train_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Load the training table, train and save the classifier, and return the run's metrics."""
-    _prepare(spark)
-    import_training_table(spark, root)
-    _, metrics = plans.train_delay_classifier(spark, training_table_name(spark, root),
-                                              classifier_path(spark, root), runs_path(spark, root))
-    return metrics
+    return _train(spark, root).select("training_rows", "num_classes", "num_trees", "max_depth", "max_bins", "majority_share", "accuracy")
+
+
+def retrain_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the training table and the model that every scoring path loads, and return the run's full record."""
+    return _train(spark, root).select(
+        "model_type", F.col("source_table").alias("training_source"), F.col("model_path").alias("models_output_path"), "features_output_col",
+        "label_col", "prediction_col", "max_bins", "max_memory_mb", "seed", F.col("table_rows").alias("training_rows"), "accuracy")
 
 
 def shared_classifier(spark: SparkSession, root: str) -> PipelineModel:
@@ -137,6 +152,19 @@ def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
                                      work_dir(spark, root, "score_request_stream"))
 
 
+def serve_realtime_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The real-time loop: publish form posts, score them as they arrive, and look each prediction up by its request id."""
+    model = shared_classifier(spark, root)
+    folder = work_dir(spark, root, "realtime_predictions")
+    publish_realtime_requests(read_table(spark, root, "form_posts"), read_table(spark, root, "route_distances"),
+                              f"{folder}/requests", f"{folder}/rejects")
+    jobs.score_request_stream(spark, f"{folder}/requests", model, f"{folder}/scored")
+    latest = jobs.track_latest_responses(spark, f"{folder}/scored/response_topic", f"{folder}/latest")
+    requests = msg.decode_requests(spark.read.schema(TOPIC_SCHEMA).parquet(f"{folder}/requests"))
+    routes = requests.select("UUID", route_key(F.col("Origin"), F.col("Dest")).alias("Route"))
+    return routes.join(msg.request_status(requests, latest), "UUID").select("UUID", "Route", "status", "Prediction")
+
+
 def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The request messages that the scoring stream rejected, with their reason."""
     score_request_stream(spark, root)
