@@ -86,3 +86,14 @@ def test_retraining_replaces_the_model_and_adds_a_record(spark, tiny):
     assert record["models_output_path"] == models.classifier_path(spark, tiny)
     models.retrain_delay_model(spark, tiny)
     assert spark.read.option("mergeSchema", True).parquet(runs).where(F.col("run_kind") == "train").count() == before + 1
+
+
+def test_reloaded_model_predicts_as_the_one_in_memory(spark, tiny):
+    rows = models.model_round_trip(spark, tiny).collect()
+    assert rows and all(r["rows"] == r["same_as_in_memory"] for r in rows)
+
+
+def test_each_regression_post_gets_one_delay(spark, tiny):
+    rows = models.predict_delay_regression(spark, tiny).collect()
+    assert rows and all(r["Delay"] is not None for r in rows)
+    assert len({r["request_id"] for r in rows}) == len(rows)
