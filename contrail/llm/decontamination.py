@@ -3,6 +3,7 @@
 The index holds a posting (document, place) for each occurrence of a word that the benchmark uses. A
 passage of a benchmark item is found from its rarest words: their postings, shifted by the words'
 places in the item, must meet. Only where they do are the postings of all the item's words compared.
+Passages with a few words added, changed or left out are found alike, from postings that nearly meet.
 Everything runs as DataFrame operations.
 """
 
@@ -19,6 +20,8 @@ from contrail.operators.joins import broadcast_if_small
 WINDOW = 13
 #: Rarest words of each passage whose postings must meet before all words are compared.
 RAREST = 2
+#: A passage is near if at most one word in so many is missing, and the others are shifted against each other by no more words.
+ONE_EDIT_IN = 6
 #: A document is contaminated if passages cover at least one word in so many.
 ONE_WORD_IN = 20
 
@@ -49,12 +52,17 @@ def build_index(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return written(documents.select("doc_id", F.posexplode(text).alias("at", "word")).join(broadcast_if_small(known), "word"), "postings")
 
 
-def rare_places(items: DataFrame, postings: DataFrame) -> DataFrame:
-    """The places of each item that hold one of the rarest words of some passage."""
+def allowed_edits(length: Column) -> Column:
+    """How many words of a passage of an item with ``length`` words may be missing from a near passage."""
+    return F.floor(F.least(F.lit(WINDOW), length) / ONE_EDIT_IN).cast("int")
+
+
+def rare_places(items: DataFrame, postings: DataFrame, more: Column | int = 0) -> DataFrame:
+    """The places of each item that hold one of the :data:`RAREST` words of some passage, or one of so many ``more``."""
     frequency = postings.groupBy("word").agg(F.count("*").alias("frequency"))
     passage = W.partitionBy("item").orderBy("place").rowsBetween(0, WINDOW - 1)
     order = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "place", "word")
-    rarest = F.slice(F.array_sort(F.collect_list(order).over(passage)), 1, RAREST)
+    rarest = F.slice(F.array_sort(F.collect_list(order).over(passage)), F.lit(1), F.lit(RAREST) + more)
     starts = F.col("place") <= F.greatest(F.col("length") - WINDOW, F.lit(0))
     return (items.join(frequency, "word", "left").select("item", "place", "length", rarest.alias("rarest")).where(starts)
             .select("item", "length", F.explode("rarest").alias("rare"))
@@ -81,35 +89,53 @@ def find_passages(postings: DataFrame, items: DataFrame) -> DataFrame:
             .where(F.col("n_words") >= F.least(F.lit(WINDOW), F.col("length"))).select("doc_id", "item_id", "start", "n_words"))
 
 
-def find_near_passages(postings: DataFrame, items: DataFrame, slop: int = 5, least_share: float = 0.5) -> DataFrame:
-    """Items whose words stand close together in a document with other words between: ``doc_id, item_id, start, share``.
+def nearly_meeting_postings(postings: DataFrame, places: DataFrame) -> DataFrame:
+    """Where rare words of an item meet or nearly do: ``doc_id, item, shift``, the least shift of those that do."""
+    close = W.partitionBy("doc_id", "item").orderBy("shift").rangeBetween(0, WINDOW // ONE_EDIT_IN)
+    return (postings.join(broadcast_if_small(places), "word").select("doc_id", "item", "length", "place", (F.col("at") - F.col("place")).alias("shift"))
+            .withColumn("met", F.size(F.collect_set("place").over(close))).where(F.col("met") >= F.least(F.lit(RAREST), F.col("length")))
+            .select("doc_id", "item", "shift").distinct())
+
 
-    Shifts at most ``slop`` words apart belong to one place; ``share`` of the item's words must be there.
+def find_near_passages(postings: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of which a passage stands in a document with few changes, or none: ``doc_id, item_id``.
+
+    A passage has :data:`WINDOW` item words, or all of a shorter item. :func:`allowed_edits` of them may be missing, and the
+    shifts of the others may differ by as much. So at least :data:`RAREST` of that many more rarest words are there.
     """
-    length = F.col("length")
-    near = (postings.join(broadcast_if_small(items), "word")
-            .groupBy("doc_id", "item", "item_id", "length", F.floor((F.col("at") - F.col("place")) / slop).alias("cell"))
-            .agg(F.collect_set("place").alias("places"), F.min(F.col("at") - F.col("place")).alias("start")))
-    along = W.partitionBy("doc_id", "item").orderBy("cell")
-    beside = F.when(F.lead("cell").over(along) == F.col("cell") + 1, F.lead("places").over(along)).otherwise(F.array().cast("array<int>"))
-    share = F.size(F.array_union("places", beside)) / length
-    return near.select("doc_id", "item_id", F.greatest("start", F.lit(0)).alias("start"), share.alias("share")).where(F.col("share") >= least_share)
+    edits, reach = allowed_edits(F.col("length")), WINDOW // ONE_EDIT_IN
+    met = written(nearly_meeting_postings(postings, rare_places(items, postings, edits)), "near-meetings")
+    block = lambda at: F.floor(at / (8 * reach))  # a word within reach of its place stands in the block of one end or the other
+    middle = F.col("shift") + F.col("place")
+    expected = met.join(broadcast_if_small(items), "item").select(
+        "doc_id", "word", "item", "item_id", "length", "place", "shift",
+        F.explode(F.array_distinct(F.array(block(middle - reach), block(middle + reach)))).alias("block"))
+    own = F.col("at") - F.col("place")
+    found = (postings.withColumn("block", block(F.col("at"))).join(broadcast_if_small(expected), ["doc_id", "block", "word"])
+             .where(F.abs(own - F.col("shift")) <= reach)
+             .select("doc_id", "item", "item_id", "length", "place", F.explode(F.sequence(own - edits, own)).alias("least_shift")).distinct())
+    passage = W.partitionBy("doc_id", "item", "item_id", "least_shift").orderBy("place").rangeBetween(0, WINDOW - 1)
+    return (found.withColumn("n_words", F.count("*").over(passage)).where(F.col("n_words") >= F.least(F.lit(WINDOW), F.col("length")) - edits)
+            .select("doc_id", "item_id").distinct())
 
 
 def measure_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How much of each document repeats the benchmark, one row for each ``doc_id``.
 
     Returns ``doc_id, n_words, n_hit`` (words inside a passage of :data:`WINDOW` item words, or of a whole shorter item),
-    ``item_ids`` of the items found, sorted as text, and ``contaminated``. A null text has no words, and a document without
+    ``item_ids`` of the items found, sorted as text, ``contaminated``, and ``near_item_ids``, likewise of the items found with
+    few changes or none (:func:`find_near_passages`), which do not count for the other columns. A null text has no words, and a document without
     words is clean. Rows with equal ``doc_id`` count as one document that holds the words of each. Other columns are not read.
     """
     items = written(benchmark_words(benchmark), "items")
     postings = build_index(documents, items)
+    ids, none = F.array_sort(F.collect_set(F.col("item_id").cast("string"))), F.array().cast("array<string>")
     hit = (find_passages(postings, items)
            .select("doc_id", "item_id", F.explode(F.sequence(F.col("start"), (F.col("start") + F.col("n_words") - 1).cast("int"))).alias("at"))
-           .groupBy("doc_id").agg(F.count_distinct("at").alias("n_hit"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+           .groupBy("doc_id").agg(F.count_distinct("at").alias("n_hit"), ids.alias("item_ids")))
+    near = find_near_passages(postings, items).groupBy("doc_id").agg(ids.alias("near_item_ids"))
     sizes = postings.where(F.col("word") == _END).groupBy("doc_id").agg(F.max("at").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return sizes.join(hit, "doc_id", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        ((n_hit > 0) & (ONE_WORD_IN * n_hit >= F.col("n_words"))).alias("contaminated"))
+    return sizes.join(hit, "doc_id", "left").join(near, "doc_id", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"),
+        ((n_hit > 0) & (ONE_WORD_IN * n_hit >= F.col("n_words"))).alias("contaminated"), F.coalesce("near_item_ids", none).alias("near_item_ids"))

@@ -75,7 +75,8 @@ def document_encodings(spark: SparkSession, root: str, rank_file: str | None = N
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document repeats benchmark passages."""
+    """How much of every document repeats benchmark passages, and the items of which it holds one with few changes or none."""
     found = decontamination.measure_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+                        F.array_join("near_item_ids", ",").alias("near_items"))

@@ -62,6 +62,25 @@ def contamination(text: str | None, items: list[tuple[int, str | None]], window:
     return len(own), len(hit), sorted(ids)
 
 
+def near_items(text: str | None, items: list[tuple[int, str | None]], window: int = 13) -> list[str]:
+    """The ids of items of which a passage stands in the text with at most one word in six missing, and as many shifted."""
+    places: dict[str, list[int]] = {}
+    for at, word in enumerate(words(text)):
+        places.setdefault(word, []).append(at)
+    ids = set()
+    for item_id, item in items:
+        parts = words(item)
+        n = min(window, len(parts))
+        edits, by_shift = n // 6, {}
+        for place, word in enumerate(parts):
+            for at in places.get(word, []):
+                for least in range(at - place - edits, at - place + 1):
+                    by_shift.setdefault(least, set()).add(place)
+        if any(len(own) >= n - edits and any(len(own & {*range(i, i + n)}) >= n - edits for i in range(len(parts) - n + 1)) for own in by_shift.values()):
+            ids.add(str(item_id))
+    return sorted(ids)
+
+
 def shingles(text: str | None, k: int = 5) -> frozenset[tuple[str, ...]]:
     own = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     if not own:

@@ -72,6 +72,17 @@ def test_near_passages_allow_words_between(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 5)}
 
 
+def test_changed_passages_are_measured_apart(spark):
+    item = [f"w{i}" for i in range(40)]
+    changed = ["other" if i % 12 == 6 else w for i, w in enumerate(item)]
+    longer = [x for i, w in enumerate(item) for x in ([w, "more"] if i % 12 == 6 else [w])]
+    texts = [item, changed, longer, item[::2], item[:10], item[::-1]]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.measure_contamination(documents, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()
+    assert {r["doc_id"]: (r["item_ids"], r["near_item_ids"]) for r in found} == {
+        0: (["5"], ["5"]), 1: ([], ["5"]), 2: ([], ["5"]), 3: ([], []), 4: ([], []), 5: ([], [])}
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     ranks = tokenizer_file(RANKS)

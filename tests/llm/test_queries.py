@@ -98,4 +98,5 @@ def test_benchmark_contamination(spark, root, documents):
     assert rows.keys() == documents.keys()
     for doc_id, text in documents.items():
         n_words, n_hit, ids = brute.contamination(text, items)
-        assert rows[doc_id] == (doc_id, n_words, n_hit, len(ids), brute.sha256(",".join(ids)), n_hit > 0 and 20 * n_hit >= n_words)
+        near = ",".join(brute.near_items(text, items))
+        assert rows[doc_id] == (doc_id, n_words, n_hit, len(ids), brute.sha256(",".join(ids)), n_hit > 0 and 20 * n_hit >= n_words, near)
