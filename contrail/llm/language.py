@@ -95,12 +95,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
     return LanguageModel(languages, np.log(totals / totals.sum()), np.log(seen / seen.sum(axis=0)).astype(np.float32))
 
 
-def classify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text and its posterior probability."""
+def classify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str | None], np.ndarray]:
+    """The likeliest language of each text and its posterior probability; no language (None) if the model knows none."""
     grams, begins = letter_grams(texts)
     known = np.flatnonzero(np.diff(begins))
     if not len(known) or not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [None if spoken else UNDETERMINED for spoken in np.diff(begins)], np.zeros(len(texts))
     total = np.tile(model.log_prior, (len(known), 1))
     for buckets in grams:
         total += np.add.reduceat(model.log_probability[buckets], begins[known], axis=0, dtype=np.float64)
@@ -117,7 +117,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
 
     The text itself is dropped, and columns of these names are replaced; all other columns and all
     rows stay. A text that is null or has no letter is ``und`` with score 0. Of equally likely
-    languages the first by name is taken.
+    languages the first by name is taken. If the model knows no language, other texts get null with score 0.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in documents.columns if c.lower() not in (text.lower(), "lang_pred", "score")]

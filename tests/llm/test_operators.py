@@ -98,6 +98,11 @@ def test_empty_tables(spark, scratch):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_documents_without_labels_keep_their_place(spark, tiny):
+    documents = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "", None), (5, "é", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, documents, tiny).collect()) == [1, 5]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tiny):
     documents = spark.read.parquet(f"{tiny}/documents.parquet")
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}
