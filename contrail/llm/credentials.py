@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.llm.folders import written
 from contrail.llm.textbytes import byte_class, runs, slices, text_bytes
 
 #: Kinds of spans, in the order that spans with one start take; the last is for learned formats.
@@ -38,7 +39,7 @@ _CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNO
 _CLASS_OF = {ord(c): i for i, group in enumerate(_CLASSES) for c in group}
 _CLASS_BITS = [math.log2(len(group)) for group in _CLASSES]
 
-#: Labelled credentials and ordinary runs that a model learns from, and documents searched for them, at most on average.
+#: Documents searched for ordinary runs, on average at most, and distinct strings of each kind that a model learns from.
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_STRINGS = 1_000
 _LONGEST_SAMPLE = 128
@@ -195,27 +196,30 @@ def _candidates(column: pa.Array) -> Iterator[tuple[int, bytes, list[tuple[int,
 
 
 def learn_formats(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_strings: int = SAMPLE_STRINGS) -> CredentialFormats:
-    """Infer credential formats from a bounded sample of documents.
+    """Infer credential formats from a bounded number of strings.
 
-    Strings that the known patterns find are the labelled credentials, other long runs are ordinary text. Searches about
-    ``max_documents`` documents, chosen by a hash of the text, and learns from at most ``max_strings`` distinct strings of
-    each kind. Without any credential the model knows no format.
+    Strings that the known patterns find in any document are the labelled credentials. Other long runs are ordinary text, taken
+    from about ``max_documents`` documents, chosen by a hash of the text. Learns from at most ``max_strings`` distinct strings
+    of each kind. Without any credential the model knows no format.
     """
     share = max_documents / max(documents.count(), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found: list[tuple[str, str]] = []
-            for _, text, known, others in _candidates(batch.column(0)):
+            sampled = batch.column(1).to_pylist()
+            for row, text, known, others in _candidates(batch.column(0)):
                 for start, kind, end in known:
                     value = _ASSIGN.match(text, start)[1] if kind == 0 else text[start:end]
                     found.append((KINDS[kind], value.decode()))
-                found += [("", text[a:b].decode()) for a, b in others]
+                if sampled[row]:
+                    found += [("", text[a:b].decode()) for a, b in others]
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.string())],
                                              ["kind", "value"])
 
-    sample = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    strings = sample.mapInArrow(run, "kind string, value string").where(F.length("value") <= _LONGEST_SAMPLE).distinct()
+    sampled = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
+    found = documents.select("text", sampled.alias("sampled")).mapInArrow(run, "kind string, value string")
+    strings = written(found.where(F.length("value") <= _LONGEST_SAMPLE).distinct(), "credential-strings")  # read once for each kind
     by_kind = {k: strings.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(max_strings) for k in ("", *KINDS[:3])}
     chosen = by_kind[""].unionAll(by_kind[KINDS[0]]).unionAll(by_kind[KINDS[1]]).unionAll(by_kind[KINDS[2]]).collect()
     values: dict[str, list[bytes]] = {}

@@ -57,6 +57,15 @@ def test_formats_tell_new_credentials_from_words():
     assert not any(formats.gain(word()) >= credentials.LEAST_GAIN for _ in range(100))
 
 
+def test_rare_credentials_are_learned_from_all_documents(spark):
+    draw = random.Random(5)
+    key = lambda start: start + "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16))  # made up for the test
+    texts = [f"key {key('AKIA')} here" if i % 10 == 0 else f"plain text {i}" for i in range(500)]
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    formats = credentials.learn_formats(documents, max_documents=0, max_strings=20)
+    assert formats.formats.keys() == {"access"} and formats.formats["access"].states[0].passed >= 20
+
+
 def test_changed_license_notice_is_found(spark):
     text = "x " * 50 + "Released, under the terms, of the MIT License. This program is free software: you can now redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
     row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
