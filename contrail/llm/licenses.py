@@ -45,8 +45,8 @@ NOTICES = (
 _PAIR = 2
 #: Diagonals at most this many words apart belong to one span.
 NEAR_DIAGONALS = 3
-#: Share of a notice's word pairs that a diagonal must hold to count, so that chance pairs don't join spans.
-LEAST_VOTES = 0.2
+#: Votes that the strongest diagonal of a span must have, so that scattered pairs make no notice.
+LEAST_VOTES = 2
 #: Share of a notice's word pairs that a span must hold.
 LEAST_COVER = 0.75
 #: Stands for the document itself among its hashes, so that documents without a match stay.
@@ -93,17 +93,16 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     votes = (word_pairs(documents).select("doc_id", "n_words", F.posexplode("grams").alias("at", "gram")).join(known, "gram")
              .groupBy("doc_id", "template", "label", "exact", "pairs", F.when(F.col("template") >= 0, F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.max("n_words").alias("n_words"), F.collect_set("place").alias("places")))
-    strong = F.col("exact") | (F.col("template") < 0) | (F.size("places") >= F.greatest(F.lit(2), F.col("pairs") * LEAST_VOTES))
+    strong = F.col("exact") | (F.size("places") >= LEAST_VOTES)
     along = W.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > NEAR_DIAGONALS)
-    merged = (votes.where(strong).withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
+    merged = (votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("new").over(along))
               .groupBy("doc_id", "template", "label", "exact", "pairs", "span")
-              .agg(F.max("n_words").alias("n_words"), F.min("diagonal").alias("start"),
+              .agg(F.max("n_words").alias("n_words"), F.min(F.when(strong, F.col("diagonal"))).alias("start"),
                    F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-              .withColumn("start", F.greatest("start", F.lit(0)).cast("long"))
               .withColumn("cover", F.size("places") / F.col("pairs")))
-    counts = (F.col("template") >= 0) & (F.col("cover") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_COVER))
+    counts = (F.col("template") >= 0) & F.col("start").isNotNull() & (F.col("cover") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_COVER))
     return merged.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
-        F.array_sort(F.collect_list(F.when(counts, F.struct("start", "label", "exact", "cover")))).alias("spans"))
+        F.array_sort(F.collect_list(F.when(counts, F.struct(F.greatest("start", F.lit(0)).cast("long").alias("start"), "label", "exact", "cover")))).alias("spans"))

@@ -73,6 +73,13 @@ def test_changed_license_notice_is_found(spark):
     assert sorted((s["label"], s["exact"]) for s in row["spans"]) == [("gpl", False), ("gpl", True), ("mit", False)]
 
 
+def test_notice_in_short_stretches_is_found(spark):
+    mozilla = "this source code form is new subject to the terms of the old mozilla public license v 2 0"
+    texts = ["Released under the permissive MIT License", mozilla, "released and under then the and mit or license"]
+    rows = licenses.scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [(s["label"], s["start"]) for s in r["spans"]] for r in rows} == {0: [("mit", 0)], 1: [("mpl-2.0", 0)], 2: []}
+
+
 def test_near_passages_allow_words_between(spark):
     item = " ".join(f"w{i}" for i in range(20))
     documents = spark.createDataFrame([(1, "a b c " + item.replace("w7", "new w7")), (2, "w1 a b")], "doc_id long, text string")
