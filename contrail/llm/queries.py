@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, credentials, decontamination, language, licenses, neighbours, similarity, token_files
+from contrail.llm import alignment, bpe, credentials, decontamination, language, licenses, neighbours, quality, similarity, token_files
 from contrail.llm.folders import fresh_folder
 from contrail.sources.tables import read_table
 
@@ -80,3 +80,17 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
                         F.array_join("near_item_ids", ",").alias("near_items"))
+
+
+def document_alignments(spark: SparkSession, root: str, byte_level_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how usual their links are in the whole corpus."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return alignment.align_tokens(documents, byte_level_file or tokenizer_file("byte_bpe_50k.json"), piece_file or tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good every document is, by a model that learns from three quarters of the labelled ones."""
+    documents, test = read_table(spark, root, "documents").select("doc_id", "text"), language.held_out(F.col("doc_id"))
+    model = quality.train(documents, read_table(spark, root, "labels").where(~test))
+    found = quality.score_documents(documents.select("doc_id", test.alias("held_out"), "text"), model)
+    return found.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
