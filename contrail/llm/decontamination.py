@@ -2,13 +2,15 @@
 
 The index holds a posting (document, place) for each occurrence of a word that the benchmark uses. A
 passage of a benchmark item is found from its rarest words: their postings, shifted by the words'
-places in the item, must meet. Only where they do are the postings of all the item's words compared.
+places in the item, must meet. Only where they do are the words of the item and of the document around that place compared.
 Passages with a few words added, changed or left out are found alike, from postings that nearly meet.
 Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -22,9 +24,14 @@ WINDOW = 13
 RAREST = 2
 #: A passage is near if at most one word in so many is missing, and the others are shifted against each other by no more words.
 ONE_EDIT_IN = 6
+#: Words by which the parts of a near passage may be shifted at most.
+REACH = WINDOW // ONE_EDIT_IN
 #: A document is contaminated if passages cover at least one word in so many.
 ONE_WORD_IN = 20
 
+#: Documents with a meeting that are broadcast to the texts; more are joined by shuffle.
+BROADCAST_DOCUMENTS = 500_000
+
 _END = ""  # stands at the end of each document, so that every document has a posting
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -70,72 +77,78 @@ def rare_places(items: DataFrame, postings: DataFrame, more: Column | int = 0) -
 
 
 def meeting_postings(postings: DataFrame, places: DataFrame) -> DataFrame:
-    """Where the rarest words of an item meet: ``doc_id, item, shift`` (place in the document minus place in the item)."""
+    """Where the rarest words of an item meet: ``doc_id, item, length, shift`` (place in the document minus place in the item)."""
     shift = (F.col("at") - F.col("place")).alias("shift")
     return (postings.join(broadcast_if_small(places), "word").groupBy("doc_id", "item", "length", shift)
             .agg(F.count_distinct("place").alias("met")).where(F.col("met") >= F.least(F.lit(RAREST), F.col("length")))
-            .select("doc_id", "item", "shift"))
-
-
-def find_passages(postings: DataFrame, items: DataFrame) -> DataFrame:
-    """The passages of benchmark items in the documents: ``doc_id, item_id, start, n_words``, as long as they match."""
-    met = written(meeting_postings(postings, rare_places(items, postings)), "meetings")
-    expected = met.join(broadcast_if_small(items), "item").select(
-        "doc_id", (F.col("shift") + F.col("place")).alias("at"), "word", "item", "item_id", "length", "place", "shift")
-    found = postings.join(broadcast_if_small(expected), ["doc_id", "at", "word"]).distinct()
-    alignment = ["doc_id", "item", "item_id", "length", "shift"]
-    run = F.col("place") - F.row_number().over(W.partitionBy(*alignment).orderBy("place"))
-    return (found.withColumn("run", run).groupBy(*alignment, "run").agg(F.min("at").alias("start"), F.count("*").alias("n_words"))
-            .where(F.col("n_words") >= F.least(F.lit(WINDOW), F.col("length"))).select("doc_id", "item_id", "start", "n_words"))
+            .select("doc_id", "item", "length", "shift"))
 
 
 def nearly_meeting_postings(postings: DataFrame, places: DataFrame) -> DataFrame:
-    """Where rare words of an item meet or nearly do: ``doc_id, item, shift``, the least shift of those that do."""
-    close = W.partitionBy("doc_id", "item").orderBy("shift").rangeBetween(0, WINDOW // ONE_EDIT_IN)
+    """Where rare words of an item meet or nearly do: ``doc_id, item, length, shift``, the least shift of those that do."""
+    close = W.partitionBy("doc_id", "item").orderBy("shift").rangeBetween(0, REACH)
     return (postings.join(broadcast_if_small(places), "word").select("doc_id", "item", "length", "place", (F.col("at") - F.col("place")).alias("shift"))
             .withColumn("met", F.size(F.collect_set("place").over(close))).where(F.col("met") >= F.least(F.lit(RAREST), F.col("length")))
-            .select("doc_id", "item", "shift").distinct())
+            .select("doc_id", "item", "length", "shift").distinct())
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def words_around(documents: DataFrame, met: DataFrame) -> DataFrame:
+    """The document's words at each meeting: ``doc_id, item, shift, around``, from :data:`REACH` words before the item's first place on."""
+    meetings = met.groupBy("doc_id").agg(F.collect_list(F.struct("item", "length", "shift")).alias("meetings"))
+    cut = lambda own: F.transform("meetings", lambda m: F.struct(m["item"].alias("item"), m["shift"].alias("shift"), F.transform(
+        F.sequence(m["shift"] - REACH, m["shift"] + m["length"] + REACH), lambda at: F.get(own, at)).alias("around")))
+    return (documents.select("doc_id", "text").join(broadcast_if_small(meetings, BROADCAST_DOCUMENTS), "doc_id")
+            .select("doc_id", F.explode(_with(words(F.col("text")), cut)).alias("m")).select("doc_id", "m.*"))
 
 
-def find_near_passages(postings: DataFrame, items: DataFrame) -> DataFrame:
-    """Items of which a passage stands in a document with few changes, or none: ``doc_id, item_id``.
+def compare_passages(around: DataFrame, items: DataFrame, near: bool = True) -> DataFrame:
+    """Compare items with the words around each meeting: ``doc_id, item_id, hits, near``.
 
-    A passage has :data:`WINDOW` item words, or all of a shorter item. :func:`allowed_edits` of them may be missing, and the
-    shifts of the others may differ by as much. So at least :data:`RAREST` of that many more rarest words are there.
+    ``hits`` are the document's places inside passages of :data:`WINDOW` item words, or of a whole shorter item. ``near`` tells
+    whether such a passage stands there with few changes, or none: :func:`allowed_edits` of its words may be missing, and the shifts
+    of the others may differ by as much. It is null unless asked for.
     """
-    edits, reach = allowed_edits(F.col("length")), WINDOW // ONE_EDIT_IN
-    met = written(nearly_meeting_postings(postings, rare_places(items, postings, edits)), "near-meetings")
-    block = lambda at: F.floor(at / (8 * reach))  # a word within reach of its place stands in the block of one end or the other
-    middle = F.col("shift") + F.col("place")
-    expected = met.join(broadcast_if_small(items), "item").select(
-        "doc_id", "word", "item", "item_id", "length", "place", "shift",
-        F.explode(F.array_distinct(F.array(block(middle - reach), block(middle + reach)))).alias("block"))
-    own = F.col("at") - F.col("place")
-    found = (postings.withColumn("block", block(F.col("at"))).join(broadcast_if_small(expected), ["doc_id", "block", "word"])
-             .where(F.abs(own - F.col("shift")) <= reach)
-             .select("doc_id", "item", "item_id", "length", "place", F.explode(F.sequence(own - edits, own)).alias("least_shift")).distinct())
-    passage = W.partitionBy("doc_id", "item", "item_id", "least_shift").orderBy("place").rangeBetween(0, WINDOW - 1)
-    return (found.withColumn("n_words", F.count("*").over(passage)).where(F.col("n_words") >= F.least(F.lit(WINDOW), F.col("length")) - edits)
-            .select("doc_id", "item_id").distinct())
-
-
-def measure_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    whole = items.groupBy("item", "item_id", "length").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("own"))
+    size, edits = F.least(F.lit(WINDOW), F.col("length")), allowed_edits(F.col("length"))
+    starts = F.sequence(F.lit(0), F.col("length") - size)
+    same = lambda x, shift: F.get("around", x["place"] + REACH + shift).eqNullSafe(x["word"])
+    exact = F.transform("own", lambda x: same(x, 0))
+    hits = _with(exact, lambda e: F.flatten(F.transform(F.filter(starts, lambda p: F.forall(F.sequence(p, p + size - 1), lambda q: F.get(e, q))),
+                                                        lambda p: F.sequence(p, p + size - 1))))
+    shifted = lambda least: F.transform("own", lambda x: F.exists(F.sequence(least, least + edits), lambda shift: same(x, shift)))
+    enough = lambda kept: F.exists(starts, lambda p: F.size(F.filter(F.slice(kept, p + 1, size), lambda x: x)) >= size - edits)
+    is_near = F.exists(F.sequence(-edits, F.lit(0)), lambda least: _with(shifted(least), enough)) if near else F.lit(None).cast("boolean")
+    return around.join(broadcast_if_small(whole), "item").select(
+        "doc_id", "item_id", F.transform(F.array_distinct(hits), lambda p: p + F.col("shift")).alias("hits"), is_near.alias("near"))
+
+
+def measure_contamination(documents: DataFrame, benchmark: DataFrame, near: bool = True) -> DataFrame:
     """How much of each document repeats the benchmark, one row for each ``doc_id``.
 
     Returns ``doc_id, n_words, n_hit`` (words inside a passage of :data:`WINDOW` item words, or of a whole shorter item),
-    ``item_ids`` of the items found, sorted as text, ``contaminated``, and ``near_item_ids``, likewise of the items found with
-    few changes or none (:func:`find_near_passages`), which do not count for the other columns. A null text has no words, and a document without
-    words is clean. Rows with equal ``doc_id`` count as one document that holds the words of each. Other columns are not read.
+    ``item_ids`` of the items found, sorted as text, ``contaminated``, and, if ``near`` is asked for, ``near_item_ids``, likewise of the items
+    found with few changes or none (:func:`compare_passages`), which do not count for the other columns. A null text has no words, and a
+    document without words is clean. Rows with equal ``doc_id`` count as one document, and passages of any of them count. Other
+    columns are not read.
     """
     items = written(benchmark_words(benchmark), "items")
     postings = build_index(documents, items)
-    ids, none = F.array_sort(F.collect_set(F.col("item_id").cast("string"))), F.array().cast("array<string>")
-    hit = (find_passages(postings, items)
-           .select("doc_id", "item_id", F.explode(F.sequence(F.col("start"), (F.col("start") + F.col("n_words") - 1).cast("int"))).alias("at"))
-           .groupBy("doc_id").agg(F.count_distinct("at").alias("n_hit"), ids.alias("item_ids")))
-    near = find_near_passages(postings, items).groupBy("doc_id").agg(ids.alias("near_item_ids"))
+    places = rare_places(items, postings, allowed_edits(F.col("length")) if near else 0)
+    met = written((nearly_meeting_postings if near else meeting_postings)(postings, places), "meetings")
+    found = written(compare_passages(words_around(documents, met), items, near), "passages")
+    ids = lambda rows, name: rows.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias(name))
+    exact, none = found.where(F.size("hits") > 0), F.array().cast("array<string>")
+    hit = exact.select("doc_id", F.explode("hits").alias("at")).groupBy("doc_id").agg(F.count_distinct("at").alias("n_hit"))
     sizes = postings.where(F.col("word") == _END).groupBy("doc_id").agg(F.max("at").cast("long").alias("n_words"))
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return sizes.join(hit, "doc_id", "left").join(near, "doc_id", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"),
-        ((n_hit > 0) & (ONE_WORD_IN * n_hit >= F.col("n_words"))).alias("contaminated"), F.coalesce("near_item_ids", none).alias("near_item_ids"))
+    joined, n_hit = sizes.join(hit, "doc_id", "left").join(ids(exact, "item_ids"), "doc_id", "left"), F.coalesce("n_hit", F.lit(0)).cast("long")
+    columns = ["doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"),
+               ((n_hit > 0) & (ONE_WORD_IN * n_hit >= F.col("n_words"))).alias("contaminated")]
+    if near:
+        joined = joined.join(ids(found.where("near"), "near_item_ids"), "doc_id", "left")
+        columns.append(F.coalesce("near_item_ids", none).alias("near_item_ids"))
+    return joined.select(*columns)

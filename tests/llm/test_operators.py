@@ -83,9 +83,8 @@ def test_notice_in_short_stretches_is_found(spark):
 def test_near_passages_allow_words_between(spark):
     item = " ".join(f"w{i}" for i in range(20))
     documents = spark.createDataFrame([(1, "a b c " + item.replace("w7", "new w7")), (2, "w1 a b")], "doc_id long, text string")
-    items = decontamination.benchmark_words(spark.createDataFrame([(5, item)], "item_id long, text string"))
-    found = decontamination.find_near_passages(decontamination.build_index(documents, items), items).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 5)}
+    found = decontamination.measure_contamination(documents, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["near_item_ids"] for r in found} == {1: ["5"], 2: []}
 
 
 def test_changed_passages_are_measured_apart(spark):
