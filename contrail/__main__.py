@@ -15,10 +15,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from contrail.queries import exploration, features, messages, models, requests
+from contrail.queries import exploration, features, messages, models, requests, stores
 from contrail.session import build_session
 
-_MODULES = (exploration, features, requests, messages, models)
+_MODULES = (exploration, features, requests, messages, models, stores)
 
 
 def jobs() -> dict[str, Callable]:

@@ -14,12 +14,11 @@ _DAY_SECONDS = 86400
 _LAST_MINUTE = 23 * 60 + 59
 
 
-def clock_minutes(clock: Column) -> Column:
-    """Minutes after midnight of an ``hhmm`` clock, or null when it is not a clock.
+def day_minutes(clock: Column) -> Column:
+    """An ``hhmm`` clock as hours times 60 plus minutes, or null when it is not a clock; hour 24 stands for itself.
 
     The text is read as if left-padded with zeros to four digits; the first two are
-    hours and the last two minutes. Hour 24 stands for 23:59 of the same day.
-    Non-digits, more than four digits, hours over 24 or minutes over 59 give null.
+    hours and the last two minutes. Non-digits, more than four digits, hours over 24 or minutes over 59 give null.
     The digits are split arithmetically (hours = value div 100), which is the same as
     padding and cutting the text but cheaper.
     """
@@ -27,9 +26,13 @@ def clock_minutes(clock: Column) -> Column:
     value = F.when(digits_only, clock.try_cast("int"))
     hours = F.floor(value / F.lit(100))
     minutes = value % F.lit(100)
-    valid = value.isNotNull() & (minutes <= 59) & (hours <= 24)
-    return (F.when(valid & (hours == 24), F.lit(_LAST_MINUTE))
-            .when(valid, (hours * 60 + minutes).cast("int")))
+    return F.when((minutes <= 59) & (hours <= 24), (hours * 60 + minutes).cast("int"))
+
+
+def clock_minutes(clock: Column) -> Column:
+    """Minutes after midnight of an ``hhmm`` clock (see :func:`day_minutes`); hour 24 stands for 23:59 of the same day."""
+    minutes = day_minutes(clock)
+    return F.when(minutes > _LAST_MINUTE, F.lit(_LAST_MINUTE)).otherwise(minutes)
 
 
 def stamp(date: Column, minutes: Column) -> Column:

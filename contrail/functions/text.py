@@ -31,9 +31,14 @@ def integer_number(text: Column) -> Column:
     return F.when(body.rlike(r"^[+-]?[0-9]+$"), body.try_cast("double"))
 
 
+def all_tokens(text: Column) -> Column:
+    """The lower-cased tokens of a text, repeated ones included."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
+
+
 def tokens(text: Column) -> Column:
     """Distinct lower-cased tokens of a text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower))
+    return F.array_distinct(all_tokens(text))
 
 
 def route_key(origin: Column, dest: Column) -> Column:

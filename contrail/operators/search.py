@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.clocks import clock_minutes
+from contrail.functions.clocks import day_minutes
 from contrail.functions.text import tokens
 from contrail.operators.ranking import rank_rows
 
@@ -70,13 +70,14 @@ def flight_match(criteria: dict[str, str | None] | None) -> Column:
     return cond
 
 
+#: What flights are ordered by: date, departure clock, then codes and every remaining column.
+FLIGHT_ORDER = ("FlightDate", "departure", "Carrier", "FlightNum", "Origin", "Dest", "CRSDepTime", "TailNum", "DepTime", "CRSArrTime", "ArrTime",
+                "DepDelay", "ArrDelay", "AirTime", "Distance", "WeatherDelay", "Cancelled", "Diverted", "Year", "Month", "DayofMonth", "DayOfWeek")
+
+
 def flight_order() -> list[Column]:
-    """Date, departure clock (nulls last), then codes and every remaining column."""
-    first = [F.col("FlightDate").asc_nulls_last(), clock_minutes(F.col("DepTime")).asc_nulls_last()]
-    rest = ["Carrier", "FlightNum", "Origin", "Dest", "CRSDepTime", "TailNum", "DepTime", "CRSArrTime",
-            "ArrTime", "DepDelay", "ArrDelay", "AirTime", "Distance", "WeatherDelay", "Cancelled",
-            "Diverted", "Year", "Month", "DayofMonth", "DayOfWeek"]
-    return first + [F.col(c).asc_nulls_last() for c in rest]
+    """The order of :data:`FLIGHT_ORDER` over flights, nulls last."""
+    return [(day_minutes(F.col("DepTime")) if c == "departure" else F.col(c)).asc_nulls_last() for c in FLIGHT_ORDER]
 
 
 def page(df: DataFrame, order: list[Column], start: int, size: int) -> DataFrame:
@@ -87,6 +88,41 @@ def page(df: DataFrame, order: list[Column], start: int, size: int) -> DataFrame
     return top.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + F.lit(start)).cast("long"))
 
 
+def _from(order: dict[str, bool], last: dict[str, object]) -> Column:
+    """Whether a row comes after ``last`` in the order, or is equal to it in all of its columns."""
+    condition = F.lit(True)
+    for column, descending in reversed(order.items()):
+        value, own = last[column], F.col(column)
+        further = F.lit(False) if value is None else (own < F.lit(value) if descending else own > F.lit(value)) | own.isNull()
+        condition = further | (own.eqNullSafe(F.lit(value)) & condition)
+    first, descending = next(iter(order.items()))
+    if last[first] is None:
+        return condition & F.col(first).isNull()
+    return condition & ((F.col(first) <= last[first] if descending else F.col(first) >= last[first]) | F.col(first).isNull())  # the scan can use this part
+
+
+def page_after(df: DataFrame, order: dict[str, bool], last: dict[str, object] | None, size: int) -> DataFrame:
+    """The ``size`` rows that follow the row ``last`` of the page before, or the first rows.
+
+    ``order`` names all columns that tell rows apart and whether each descends; nulls come last. ``copy`` in the result counts
+    equal rows, so that a page can end between them. Unlike :func:`page`, the cost doesn't grow with the pages before.
+    """
+    columns = [(F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last()) for c, descending in order.items()]
+    rest = df if last is None else df.where(_from(order, last))
+    shown = 0 if last is None else last["copy"]
+    top = rest.orderBy(*columns).offset(shown).limit(size)
+    copy = F.row_number().over(Window.partitionBy(*order).orderBy(F.lit(1)))
+    same = F.lit(False) if last is None else F.forall(F.array(*(F.col(c).eqNullSafe(F.lit(last[c])) for c in order)), lambda x: x)
+    return top.withColumn("copy", F.when(same, copy + shown).otherwise(copy)).orderBy(*columns, "copy")
+
+
+def flights_after(flights: DataFrame, criteria: dict[str, str | None] | None = None, last: dict[str, object] | None = None,
+                  size: int = FLIGHT_PAGE_SIZE) -> DataFrame:
+    """The page of :func:`search_flights` after the row ``last`` (``row.asDict()`` of the page before), with all columns of the order."""
+    matched = flights.where(flight_match(criteria)).withColumn("departure", day_minutes(F.col("DepTime")))
+    return page_after(matched.select(*FLIGHT_ORDER), dict.fromkeys(FLIGHT_ORDER, False), last, size)
+
+
 def search_flights(flights: DataFrame, criteria: dict[str, str | None] | None = None,
                    start: int = 0, size: int = FLIGHT_PAGE_SIZE) -> DataFrame:
     matched = flights.where(flight_match(criteria))
@@ -132,6 +168,14 @@ def search_airplanes(airplanes: DataFrame, criteria: dict[str, str | None] | Non
     return page(scored, order, start, size).select("rank", *AIRPLANE_COLUMNS)
 
 
+def airplanes_after(airplanes: DataFrame, criteria: dict[str, str | None] | None = None, last: dict[str, object] | None = None,
+                    size: int = AIRPLANE_PAGE_SIZE) -> DataFrame:
+    """The page of :func:`search_airplanes` after the row ``last`` of the page before, with its match ``strength``."""
+    cond, strength = _airplane_terms(criteria)
+    order = {"Owner": False, "strength": True} | {c: False for c in AIRPLANE_COLUMNS if c != "Owner"}
+    return page_after(airplanes.where(cond).withColumn("strength", strength).select(*order), order, last, size)
+
+
 def count_airplane_matches(airplanes: DataFrame, criteria: dict[str, str | None] | None = None) -> DataFrame:
     return count_matches(airplanes, airplane_match(criteria))
 
@@ -143,7 +187,7 @@ ROUTE_DAY_COLUMNS = ("Carrier", "FlightNum", "TailNum", "CRSDepTime", "DepTime",
 def route_day_flights(flights: DataFrame, origin: str, dest: str, date: str) -> DataFrame:
     """Every flight of one route on one day, ranked by departure then arrival clock."""
     rows = flights.where((F.col("Origin") == origin) & (F.col("Dest") == dest) & (F.col("FlightDate") == date))
-    order = ([clock_minutes(F.col("DepTime")).asc_nulls_first(), clock_minutes(F.col("ArrTime")).asc_nulls_first()]
+    order = ([day_minutes(F.col("DepTime")).asc_nulls_first(), day_minutes(F.col("ArrTime")).asc_nulls_first()]
              + [F.col(c).asc_nulls_first() for c in ("Carrier", "FlightNum", "CRSDepTime", "TailNum", "DepTime",
                                                        "CRSArrTime", "ArrTime", "DepDelay", "ArrDelay", "AirTime",
                                                        "Distance", "WeatherDelay", "Cancelled", "Diverted")])
@@ -158,7 +202,7 @@ def lookup_flight(flights: DataFrame, carrier: str, date: str, flight_num: str)
     """The one flight for (carrier, date, number), or no row; ties go to the earliest."""
     rows = flights.where((F.col("Carrier") == carrier) & (F.col("FlightDate") == date)
                          & (F.col("FlightNum") == flight_num))
-    order = ([clock_minutes(F.col("CRSDepTime")).asc_nulls_last()]
+    order = ([day_minutes(F.col("CRSDepTime")).asc_nulls_last()]
              + [F.col(c).asc_nulls_last() for c in ("Origin", "Dest", "TailNum", "CRSDepTime", "DepTime",
                                                       "CRSArrTime", "ArrTime", "DepDelay", "ArrDelay", "AirTime",
                                                       "Distance", "WeatherDelay", "Cancelled", "Diverted")])
@@ -176,7 +220,7 @@ def lookup_flights(flights: DataFrame, keys: DataFrame) -> DataFrame:
     asked = keys.select(*key_cols).distinct()
     candidates = flights.join(asked, key_cols, "left_semi")
     order = F.struct(
-        F.coalesce(clock_minutes(F.col("CRSDepTime")), F.lit(1 << 30)).alias("_dep"),
+        F.coalesce(day_minutes(F.col("CRSDepTime")), F.lit(1 << 30)).alias("_dep"),
         *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"_{c}")
           for c in ("Origin", "Dest", "TailNum", "CRSDepTime", "DepTime", "CRSArrTime", "ArrTime", "DepDelay",
                     "ArrDelay", "AirTime", "Distance", "WeatherDelay", "Cancelled", "Diverted")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -89,8 +90,9 @@ def replace_table(source: DataFrame, table: str, location: str, table_format: st
 
     The namespace is created when missing; the table is replaced as a whole, never
     appended to. With ``table_format="iceberg"`` (catalog and jars configured) the table
-    is written with ``createOrReplace``; otherwise it is a Parquet table at an explicit
-    location.
+    is written with ``createOrReplace``. Otherwise the rows go to a new folder below ``location``, and the catalog's entry is
+    switched to it once it is complete: who reads meanwhile sees all old rows or all new ones. Only a change of the columns
+    needs a new entry. Earlier folders stay for readers that have begun; whoever owns the storage may expire them.
     """
     spark = source.sparkSession
     namespace, _, name = table.rpartition(".")
@@ -101,8 +103,16 @@ def replace_table(source: DataFrame, table: str, location: str, table_format: st
     else:
         if namespace:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}/{namespace}.db'")
-        (source.write.mode("overwrite").format(table_format)
-         .option("path", f"{location}/{name}").saveAsTable(table))
+        folder = f"{location}/{name}-{uuid.uuid4().hex}"
+        source.write.format(table_format).save(folder)
+        exists = spark.catalog.tableExists(table)
+        if exists and spark.table(table).dtypes == source.dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+        else:
+            if exists:
+                spark.sql(f"DROP TABLE {table}")  # the entry alone, as the files lie at a location of their own
+            spark.catalog.createTable(table, path=folder, source=table_format)
     return spark.table(table)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import rotations, search, summaries
-from contrail.queries.sqlparts import clock_minutes_sql, delay_bucket_sql, flight_date_sql, roll_sql, stamp_sql
+from contrail.queries.sqlparts import clock_minutes_sql, day_minutes_sql, delay_bucket_sql, flight_date_sql, roll_sql, stamp_sql
 from contrail.session import checkpoint_root, pin_session
 from contrail.sources.tables import FLIGHT_COLUMNS, TABLE_NAMES, read_table
 
@@ -140,15 +140,15 @@ def search_flights(spark: SparkSession, root: str, criteria: dict[str, str | Non
     return search.search_flights(_read(spark, root, "flights"), criteria, start, size)
 
 
-_FLIGHT_ORDER_SQL = (
-    f"FlightDate ASC NULLS LAST, {clock_minutes_sql('DepTime')} ASC NULLS LAST, "
+FLIGHT_ORDER_SQL = (
+    f"FlightDate ASC NULLS LAST, {day_minutes_sql('DepTime')} ASC NULLS LAST, "
     + ", ".join(f"{c} ASC NULLS LAST" for c in (
         "Carrier", "FlightNum", "Origin", "Dest", "CRSDepTime", "TailNum", "DepTime", "CRSArrTime", "ArrTime",
         "DepDelay", "ArrDelay", "AirTime", "Distance", "WeatherDelay", "Cancelled", "Diverted", "Year", "Month",
         "DayofMonth", "DayOfWeek")))
 
 SEARCH_FLIGHTS_SQL = (
-    f"SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY {_FLIGHT_ORDER_SQL}) AS BIGINT) AS rank, "
+    f"SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY {FLIGHT_ORDER_SQL}) AS BIGINT) AS rank, "
     "FlightDate, Carrier, FlightNum, Origin, Dest, TailNum, CRSDepTime, DepTime, CRSArrTime, ArrTime, DepDelay, "
     "ArrDelay FROM flights) WHERE rank BETWEEN 1 AND 15")
 
@@ -241,8 +241,8 @@ def _busiest_sql(table: str, keys: tuple[str, ...], where: str = "") -> str:
 
 ROUTE_DAY_FLIGHTS_SQL = (
     f"WITH pick AS ({_busiest_sql('flights', ('Origin', 'Dest', 'FlightDate'))}) "
-    f"SELECT CAST(row_number() OVER (ORDER BY {clock_minutes_sql('f.DepTime')} ASC NULLS FIRST, "
-    f"{clock_minutes_sql('f.ArrTime')} ASC NULLS FIRST, "
+    f"SELECT CAST(row_number() OVER (ORDER BY {day_minutes_sql('f.DepTime')} ASC NULLS FIRST, "
+    f"{day_minutes_sql('f.ArrTime')} ASC NULLS FIRST, "
     + ", ".join(f"f.{c} ASC NULLS FIRST" for c in ("Carrier", "FlightNum", "CRSDepTime", "TailNum", "DepTime",
                                                  "CRSArrTime", "ArrTime", "DepDelay", "ArrDelay", "AirTime",
                                                  "Distance", "WeatherDelay", "Cancelled", "Diverted"))
@@ -255,7 +255,7 @@ LOOKUP_FLIGHT_SQL = (
     "SELECT f.FlightDate, f.Carrier, f.FlightNum, f.TailNum, f.Origin, f.Dest, f.CRSDepTime, f.DepTime, "
     "f.CRSArrTime, f.ArrTime, f.DepDelay, f.ArrDelay, f.AirTime, f.Distance FROM flights f JOIN pick p "
     "ON f.Carrier = p.Carrier AND f.FlightDate = p.FlightDate AND f.FlightNum = p.FlightNum "
-    f"ORDER BY {clock_minutes_sql('f.CRSDepTime')} ASC NULLS LAST, "
+    f"ORDER BY {day_minutes_sql('f.CRSDepTime')} ASC NULLS LAST, "
     + ", ".join(f"f.{c} ASC NULLS LAST" for c in ("Origin", "Dest", "TailNum", "CRSDepTime", "DepTime", "CRSArrTime",
                                                 "ArrTime", "DepDelay", "ArrDelay", "AirTime", "Distance",
                                                 "WeatherDelay", "Cancelled", "Diverted"))

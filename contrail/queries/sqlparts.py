@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 
-def clock_minutes_sql(col: str) -> str:
-    """DuckDB form of the ``hhmm`` clock rule: minutes after midnight or NULL."""
+def day_minutes_sql(col: str) -> str:
+    """DuckDB form of the ``hhmm`` clock rule: hours times 60 plus minutes, or NULL."""
     p = f"lpad({col}, 4, '0')"
     h = f"TRY_CAST(substr({p}, 1, 2) AS INTEGER)"
     m = f"TRY_CAST(substr({p}, 3, 2) AS INTEGER)"
     return (f"(CASE WHEN NOT regexp_full_match(coalesce({col}, ''), '[0-9]{{1,4}}') THEN NULL "
-            f"WHEN {m} > 59 OR {h} > 24 THEN NULL WHEN {h} = 24 THEN 1439 ELSE {h} * 60 + {m} END)")
+            f"WHEN {m} > 59 OR {h} > 24 THEN NULL ELSE {h} * 60 + {m} END)")
+
+
+def clock_minutes_sql(col: str) -> str:
+    """The same with the last minute of the day for hour 24."""
+    return f"(CASE WHEN {day_minutes_sql(col)} > 1439 THEN 1439 ELSE {day_minutes_sql(col)} END)"
 
 
 def flight_date_sql(col: str = "FlightDate") -> str:
