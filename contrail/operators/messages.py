@@ -187,13 +187,17 @@ def latest_per_id(decoded: DataFrame, id_col: str, seq_col: str, payload: list[C
             .select(F.col(id_col), "_latest.*"))
 
 
+def response_rows(topic: DataFrame) -> DataFrame:
+    """Each response message that has an id: UUID, Prediction, Route, offset, timestamp and request time."""
+    return response_fields(topic).select(
+        F.col("id").alias("UUID"), F.col("m.Prediction").alias("Prediction"), F.col("m.Route").alias("Route"), "offset", "timestamp",
+        iso_local_timestamp(F.col("m.Timestamp")).alias("RequestTime"))
+
+
 def latest_responses(topic: DataFrame) -> DataFrame:
-    """The latest response per request id: Prediction, Route, offset, timestamp and request time."""
-    fields = response_fields(topic)
-    payload = [F.col("m.Prediction").alias("Prediction"), F.col("m.Route").alias("Route"),
-               F.col("offset"), F.col("timestamp"),
-               iso_local_timestamp(F.col("m.Timestamp")).alias("RequestTime")]
-    return latest_per_id(fields, "id", "offset", payload).withColumnRenamed("id", "UUID")
+    """The latest response per request id, with the columns of :func:`response_rows`."""
+    rows = response_rows(topic)
+    return latest_per_id(rows, "UUID", "offset", [F.col(c) for c in rows.columns if c != "UUID"])
 
 
 def delay_class_names(latest: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from contrail.operators.summaries import CATEGORY_COLUMNS
 from contrail.queries.sqlparts import delay_bucket_sql, flight_date_sql, flight_features_sql
 from contrail.session import checkpoint_root, pin_session, work_dir
 from contrail.sources.tables import read_table, table_path
-from contrail.streaming import jobs
+from contrail.streaming import jobs, state
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,6 +85,14 @@ def keyed_result_table(spark: SparkSession, root: str) -> DataFrame:
                                    work_dir(spark, root, "keyed_result_table"))
 
 
+def answer_requests_in_time(spark: SparkSession, root: str, limit: str = "10 seconds") -> DataFrame:
+    """Each request with its answer, or a timeout if none came within the limit, as a stream over both topics finds them."""
+    pin_session(spark)
+    checkpoint_root(spark)
+    return state.answer_requests(spark, table_path(root, "request_topic"), table_path(root, "response_topic"),
+                                 work_dir(spark, root, f"answers_within_{limit.replace(' ', '_')}"), limit)
+
+
 def grade_served_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Each served prediction beside the delay class that its flight then had."""
     results = msg.keyed_results(msg.result_rows_from_responses(_read(spark, root, "response_topic")))
@@ -189,6 +197,14 @@ KEYED_RESULT_TABLE_SQL = (
       "END AS prediction, CASE WHEN json_type(j, '$.Timestamp') = 'VARCHAR' THEN TRY_CAST(j->>'$.Timestamp' AS TIMESTAMP) "
       "END AS timestamp FROM latest")
 
+ANSWER_REQUESTS_IN_TIME_SQL = (
+    _RESPONSES_SQL + f", asked AS (SELECT d.UUID, min_by(t.timestamp AT TIME ZONE 'UTC', d.\"offset\") AS sent FROM ({_DECODED_SQL}) d "
+    "JOIN request_topic t ON t.\"offset\" = d.\"offset\" WHERE d.UUID IS NOT NULL AND d.UUID <> '' GROUP BY d.UUID), "
+    f"answers AS (SELECT {_LATEST_FIELDS}, off, ts FROM ids WHERE id IS NOT NULL AND id <> '') "
+    "SELECT a.UUID, a.sent, CASE WHEN count(r.off) > 0 THEN 'OK' ELSE 'TIMEOUT' END AS status, arg_min_null(r.Prediction, r.off) AS Prediction, "
+    "arg_min_null(r.ts, r.off) AS answered FROM asked a LEFT JOIN answers r ON r.UUID = a.UUID AND r.ts >= a.sent AND r.ts <= a.sent + INTERVAL 10 SECOND "
+    "GROUP BY a.UUID, a.sent")
+
 RESPONSE_LATENCY_SQL = (
     _RESPONSES_SQL + f", asked AS (SELECT d.UUID, min(t.timestamp AT TIME ZONE 'UTC') AS requested_at FROM "
     f"({_DECODED_SQL}) d JOIN request_topic t ON t.\"offset\" = d.\"offset\" WHERE d.UUID IS NOT NULL AND d.UUID <> '' "

@@ -17,7 +17,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _STATE_KEY = "contrail.state.dir"
 
 #: Version of the layout of job state (logs, stores, models); a new layout gets new folders.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "contrail",

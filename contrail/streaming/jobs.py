@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from contrail.operators import messages as msg
 from contrail.operators.model import score
+from contrail.streaming.state import keep_latest, state_session
 from contrail.streaming.topics import (append_batch, compact_keyed, keyed_log, read_keyed, read_log,
                                       read_topic_stream, run_available)
 
@@ -80,32 +81,24 @@ def validate_request_stream(spark: SparkSession, topic_path: str, out: str, *, s
     return read_log(spark, f"{out}/decoded", DECODED_SCHEMA)
 
 
-def track_latest_responses(spark: SparkSession, topic_path: str, out: str, compact_every: int = 100, *,
-                           source_format: str = "parquet", source_options: dict[str, str] | None = None) -> DataFrame:
+def track_latest_responses(spark: SparkSession, topic_path: str, out: str, *, source_format: str = "parquet",
+                           source_options: dict[str, str] | None = None, keep_running: bool = False) -> DataFrame:
     """Consume the response topic and keep the latest prediction per request id.
 
-    Each batch appends its own latest rows per id; the view keeps, per id, the row with
-    the largest offset over all batches, so it survives restarts and replays. Every
-    ``compact_every`` batches the log is folded into a snapshot.
+    The latest rows are the query's own keyed state, so they survive restarts. With ``keep_running`` the job goes on, and
+    ``state.latest_rows(spark, out, LATEST_SCHEMA)`` looks them up meanwhile.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(msg.latest_responses(batch), keyed_log(f"{out}/latest"), batch_id)
+    stream = read_topic_stream(state_session(spark), topic_path, fmt=source_format, options=source_options)
+    rows = msg.response_rows(stream).select(*LATEST_SCHEMA.fieldNames())
+    return keep_latest(rows, "UUID", "offset", out, keep_running=keep_running)
 
-    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options)
-    run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    compact_keyed(spark, f"{out}/latest", LATEST_SCHEMA, "UUID", "offset", compact_every)
-    return read_keyed(spark, f"{out}/latest", LATEST_SCHEMA, "UUID", "offset")
 
-
-def keyed_result_table(spark: SparkSession, topic_path: str, out: str, compact_every: int = 100, *,
-                       source_format: str = "parquet", source_options: dict[str, str] | None = None) -> DataFrame:
-    """Write response messages into the keyed result table, a repeated id overwriting."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(msg.result_rows_from_responses(batch), keyed_log(f"{out}/results"), batch_id)
-
-    stream = read_topic_stream(spark, topic_path, fmt=source_format, options=source_options)
-    run_available(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    return _result_table(spark, f"{out}/results", compact_every)
+def keyed_result_table(spark: SparkSession, topic_path: str, out: str, *, source_format: str = "parquet",
+                       source_options: dict[str, str] | None = None, keep_running: bool = False) -> DataFrame:
+    """Write response messages into the keyed result table, a repeated id overwriting; kept like the latest responses."""
+    stream = read_topic_stream(state_session(spark), topic_path, fmt=source_format, options=source_options)
+    rows = msg.result_rows_from_responses(stream).select(*RESULT_LOG_SCHEMA.fieldNames())
+    return keep_latest(rows, "uuid", "offset", out, keep_running=keep_running).select(*msg.RESULT_COLUMNS)
 
 
 def _result_table(spark: SparkSession, path: str, compact_every: int) -> DataFrame:

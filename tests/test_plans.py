@@ -44,8 +44,6 @@ def test_command_line_lists_every_job():
 
 
 def test_latest_per_id_combines_map_side_without_windows(spark, tiny):
-    plan = _plan(messages.track_latest_responses(spark, tiny))
-    assert "partial_max_by" in plan and "Window" not in plan.split("AdaptiveSparkPlan")[0]
     plan = _plan(messages.delay_class_names(spark, tiny))
     assert "partial_max_by" in plan and "RowNumber" not in plan and "row_number" not in plan
 
