@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from contrail.functions.dates import exact_iso_date, in_day, iso_local_timestamp
 from contrail.operators import model as m
@@ -23,6 +23,7 @@ from contrail.operators.features import flight_date
 from contrail.operators.requests import prepare_requests
 from contrail.plans.requests import DAY_COLUMN, write_rejects
 from contrail.sources.files import day_folder, overwrite_day, overwrite_days, read_day, read_days
+from contrail.sources.versions import current_version, publish_version, published_versions
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +46,50 @@ RUN_METRICS_SCHEMA = "training_rows bigint, num_classes int, num_trees int, max_
                      "majority_share double, accuracy double"
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save every stage of the model, replacing the previous model at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, since: str | None = None) -> None:
+    """Save every stage of the model as a new version below ``path``.
+
+    Jobs that load the model meanwhile get the version before, and all later ones this one. ``since`` is for jobs that
+    choose the version by the time of a request.
+    """
+    publish_version(SparkSession.active(), path, lambda folder: model.write().save(folder), since)
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The newest complete version of the model saved at ``path``."""
+    folder = current_version(SparkSession.active(), path)
+    if folder is None:
+        raise FileNotFoundError(f"no model has been saved at {path}")
+    return PipelineModel.load(folder)
+
+
+class SavedModels:
+    """The versions of the model at ``path``, each loaded once, for streams that go on while models are trained."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path, self._loaded = spark, path, {}
+
+    def _load(self, folder: str) -> PipelineModel:
+        if folder not in self._loaded:
+            self._loaded[folder] = PipelineModel.load(folder)
+        return self._loaded[folder]
+
+    def newest(self) -> PipelineModel:
+        return self._load(current_version(self.spark, self.path))
+
+    def score_by_time(self, requests: DataFrame, time: Column, weekday_shift: int = 0) -> DataFrame:
+        """Score each request with the version in force at its ``time``, and add that version as ``model_version``.
+
+        Among the versions that count from then or earlier, the last one published is in force.
+        """
+        versions = published_versions(self.spark, self.path)
+        in_force = F.lit(None).cast("int")
+        for v in versions:
+            in_force = F.when(F.lit(v.since is None) | (time >= F.lit(v.since)), F.lit(v.number)).otherwise(in_force)
+        placed, parts = requests.withColumn("model_version", in_force), []
+        for v in versions:
+            parts.append(m.score(self._load(v.folder), placed.where(F.col("model_version") == v.number), weekday_shift))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def append_run(metrics: DataFrame, runs_path: str, kind: str) -> None:
@@ -65,7 +103,7 @@ def train_delay_classifier(spark: SparkSession, table: str, model_path: str, run
     """Train the classifier on the training table, save it, and record the run.
 
     Reads the table by name, labels, indexes, assembles and fits one pipeline, saves it
-    with overwrite at ``model_path``, scores the training rows, and appends the run's
+    at ``model_path`` as the version in use, scores the training rows, and appends the run's
     record (rows, parameters, seed, table, model path, majority share and training
     accuracy) to ``runs_path``. Rows that lack the label or a model input, such as those
     of a date that does not exist, go to the folder ``<runs_path>_left_out`` instead.
@@ -224,8 +262,8 @@ def predict_delay_regression(spark: SparkSession, flights: DataFrame, posts: Dat
                              model_path: str, rejects: str) -> DataFrame:
     """Train the regressor, save it as one model, and predict minutes of delay for regression posts."""
     model = train_regressor(flights)
-    model.write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
+    save_model(model, model_path)
+    model = load_model(model_path)
     prepared = prepare_requests(posts, store, "regression").checkpoint()
     write_rejects(prepared.where(F.col("reject_reason").isNotNull()), rejects)
     accepted = prepared.where(F.col("reject_reason").isNull())
@@ -244,8 +282,6 @@ def regression_holdout(flights: DataFrame, split_date: str = "2016-07-01") -> Da
 
 
 def try_load_model(path: str) -> PipelineModel | None:
-    """The model saved at ``path``, or None when no model has been saved there."""
-    try:
-        return PipelineModel.load(path)
-    except AnalysisException:
-        return None
+    """The newest model saved at ``path``, or None when no model has been saved there."""
+    folder = current_version(SparkSession.active(), path)
+    return PipelineModel.load(folder) if folder else None

@@ -22,6 +22,7 @@ from contrail.queries.features import training_table_name
 from contrail.queries.requests import load_route_distances
 from contrail.session import checkpoint_root, pin_session, work_dir
 from contrail.sources.tables import read_table, table_path
+from contrail.sources.versions import published_versions
 from contrail.streaming import jobs
 from contrail.streaming.topics import TOPIC_SCHEMA
 
@@ -75,7 +76,7 @@ def shared_classifier(spark: SparkSession, root: str) -> PipelineModel:
 
 
 def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Save every stage of the classifier with overwrite, load it back and score with both.
+    """Save every stage of the classifier as the version in use, load it back and score with both.
 
     Returns, per predicted class of the reloaded model, how many training rows got it
     and how many of those the in-memory model predicted the same way.
@@ -152,6 +153,16 @@ def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
                                      work_dir(spark, root, "score_request_stream"))
 
 
+def score_through_retraining(spark: SparkSession, root: str, switch: str = "2017-01-01") -> DataFrame:
+    """Score the request topic with two versions of the model: that of the flights before December 2016, and from ``switch`` on that of all."""
+    folder = work_dir(_prepare(spark), root, f"retrained_models_{switch.replace(' ', '_').replace(':', '')}")
+    features = feat.flight_features(read_table(spark, root, "flights"))
+    kinds = [(features.where(F.col("FlightDate") < F.lit("2016-12-01").cast("date")), None), (features, switch)]
+    for rows, since in kinds[len(published_versions(spark, folder)):]:
+        plans.save_model(m.fit_classifier(rows)[0], folder, since)
+    return jobs.score_with_model_versions(spark, table_path(root, "request_topic"), plans.SavedModels(spark, folder), f"{folder}/stream")
+
+
 def serve_realtime_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The real-time loop: publish form posts, score them as they arrive, and look each prediction up by its request id."""
     model = shared_classifier(spark, root)

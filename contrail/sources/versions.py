@@ -9,34 +9,47 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_MARKS = "number long, folder string"
+_MARKS = "number long, folder string, since timestamp"
 
 
-def _marks(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(_MARKS).parquet(f"{root}/published")
-    except AnalysisException:
-        return spark.createDataFrame([], _MARKS)
+class Version(NamedTuple):
+    """One complete version: its number from 1, its folder, and from when on it counts (None: always)."""
+
+    number: int
+    folder: str
+    since: datetime | None
 
 
-def published_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """The folder of every complete version below ``root`` by its number, the oldest first; one small row for each."""
-    return {r["number"]: f"{root}/{r['folder']}" for r in _marks(spark, root).orderBy("number", "folder").collect()}
+def published_versions(spark: SparkSession, root: str) -> list[Version]:
+    """All complete versions below ``root``, the oldest first; one small mark is read for each."""
+    try:
+        marks = spark.read.schema(_MARKS).parquet(f"{root}/published").orderBy("number", "folder").collect()
+    except AnalysisException:
+        return []
+    return [Version(r["number"], f"{root}/{r['folder']}", r["since"]) for r in marks]
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The folder of the newest complete version below ``root``, if there is one."""
-    return next(reversed(published_versions(spark, root).values()), None)
+    versions = published_versions(spark, root)
+    return versions[-1].folder if versions else None
+
 
+def publish_version(spark: SparkSession, root: str, write: Callable[[str], None], since: str | None = None) -> str:
+    """Let ``write`` fill a new folder, then make it the current version. A failed write leaves the earlier version in use.
 
-def publish_version(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
-    """Let ``write`` fill a new folder, then make it the current version. A failed write leaves the earlier version in use."""
+    ``since`` (a time in UTC, as text) is noted for readers that choose the version by the time of their rows.
+    """
     folder = f"version-{uuid.uuid4().hex}"
     write(f"{root}/{folder}")
-    number = max(published_versions(spark, root), default=0) + 1
-    spark.createDataFrame([(number, folder)], _MARKS).coalesce(1).write.mode("append").parquet(f"{root}/published")
+    number = max((v.number for v in published_versions(spark, root)), default=0) + 1
+    mark = spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"), F.lit(since).cast("timestamp").alias("since"))
+    mark.coalesce(1).write.mode("append").parquet(f"{root}/published")
     return f"{root}/{folder}"

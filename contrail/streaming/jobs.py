@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from contrail.operators import messages as msg
 from contrail.operators.model import score
-from contrail.streaming.state import keep_latest, state_session
+from contrail.plans.models import SavedModels
+from contrail.streaming.state import LATE, keep_latest, state_session
 from contrail.streaming.topics import (append_batch, compact_keyed, keyed_log, read_keyed, read_log,
                                       read_topic_stream, run_available)
 
@@ -106,12 +107,16 @@ def _result_table(spark: SparkSession, path: str, compact_every: int) -> DataFra
     return read_keyed(spark, path, RESULT_LOG_SCHEMA, "uuid", "offset").select(*msg.RESULT_COLUMNS)
 
 
+def _newest(model: PipelineModel | SavedModels) -> PipelineModel:
+    return model.newest() if isinstance(model, SavedModels) else model
+
+
 def _score_accepted(model: PipelineModel, decoded: DataFrame) -> DataFrame:
     accepted = decoded.where(F.col("reject_reason").isNull()).drop("reject_reason")
     return score(model, accepted, weekday_shift=1)
 
 
-def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineModel, out: str, *,
+def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineModel | SavedModels, out: str, *,
                          response_format: str = "parquet", response_options: dict[str, str] | None = None,
                          console: bool = False, compact_every: int = 100, source_format: str = "parquet",
                          source_options: dict[str, str] | None = None, max_files_per_trigger: int | None = None,
@@ -123,11 +128,12 @@ def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineMo
     upsert the keyed result table (an append log read as latest per uuid). Returns the
     keyed result table. A response takes the partition and offset of its request, so a
     replay gives the same message. ``max_files_per_trigger`` limits a batch of a file
-    topic; with ``keep_running`` the job goes on scoring at the pace of ``trigger``.
+    topic; with ``keep_running`` the job goes on scoring at the pace of ``trigger``. Given
+    :class:`SavedModels`, each batch takes the newest model saved by then.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         decoded = msg.decode_requests(batch).persist()
-        scored = _score_accepted(model, decoded).persist()
+        scored = _score_accepted(_newest(model), decoded).persist()
         attempt = time.time_ns()
         append_batch(decoded.where(F.col("reject_reason").isNotNull()).select("partition", "offset", "UUID", "reject_reason"),
                      f"{out}/rejects", batch_id, attempt)
@@ -148,6 +154,38 @@ def score_request_stream(spark: SparkSession, topic_path: str, model: PipelineMo
     return _result_table(spark, f"{out}/results", compact_every)
 
 
+def score_with_model_versions(spark: SparkSession, topic_path: str, models: SavedModels, out: str, *, source_format: str = "parquet",
+                              source_options: dict[str, str] | None = None, max_files_per_trigger: int | None = None,
+                              trigger: dict | None = None, keep_running: bool = False) -> DataFrame:
+    """Score the request stream while models are retrained: each request gets the version in force when it was sent.
+
+    A version that is published while the job runs is used from the next batch on. A message that comes again with the same id and
+    value within a day is scored once; of copies in one batch the one read first stays. Each batch writes folders of its own below
+    ``out``, which a replay overwrites: scored requests, and rejected messages with their reason. Returns :func:`scored_by_version`.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        decoded = batch.persist()
+        (decoded.where("reject_reason is not null").select(*STREAM_REJECT_SCHEMA.fieldNames())
+         .write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}"))
+        scored = models.score_by_time(decoded.where("reject_reason is null"), F.col("message_time"), weekday_shift=1)
+        scored.select("UUID", "offset", "model_version", "Prediction").write.mode("overwrite").parquet(f"{out}/scored/batch={batch_id}")
+        decoded.unpersist()
+
+    stream = read_topic_stream(state_session(spark), topic_path, fmt=source_format, options=source_options, max_files_per_trigger=max_files_per_trigger)
+    decoded = msg.decode_requests(stream, keep=("value",)).withWatermark("message_time", LATE)
+    copy = F.when(F.col("reject_reason").isNull(), F.col("value")).otherwise(F.concat_ws(":", "partition", "offset").cast("binary"))
+    once = decoded.withColumn("copy", copy).dropDuplicatesWithinWatermark(["UUID", "copy"]).drop("copy", "value")
+    run_available(once.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger=trigger, keep_running=keep_running)
+    return scored_by_version(spark, out)
+
+
+def scored_by_version(spark: SparkSession, out: str) -> DataFrame:
+    """``uuid, model_version, prediction`` of each request scored below ``out``; the message with the largest offset counts."""
+    rows = spark.read.schema("UUID string, offset long, model_version int, Prediction double, batch long").parquet(f"{out}/scored")
+    last = F.max(F.struct("offset", "model_version", "Prediction")).alias("last")
+    return rows.groupBy(F.col("UUID").alias("uuid")).agg(last).select("uuid", "last.model_version", F.col("last.Prediction").alias("prediction"))
+
+
 def stream_rejects(spark: SparkSession, out: str) -> DataFrame:
     """The request messages that the scoring stream rejected, from its side output."""
     return read_log(spark, f"{out}/rejects", STREAM_REJECT_SCHEMA)

@@ -93,7 +93,7 @@ def test_regression_beats_the_mean(spark, small):
 def test_walking_the_saved_trees_gives_the_same_predictions(spark, trained):
     _, features, model, _, _, root = trained
     import glob
-    forest_dir = glob.glob(f"{root}/classifier/stages/*RandomForest*")[0]
+    forest_dir = glob.glob(f"{root}/classifier/version-*/stages/*RandomForest*")[0]
     nodes = spark.read.parquet(f"{forest_dir}/data").collect()
     trees = {}
     for r in nodes:
