@@ -185,7 +185,7 @@ def fetch_day_requests(tasks: DataFrame, requests_root: str, day: str | None) ->
     """Copy one day's stored prediction tasks into that day's request folder, typed.
 
     A task belongs to the day when its time stamp (UTC) falls in ``[day, day + 1)``. The day folder is
-    replaced even when empty. Without a day, the folder of every day that has tasks is replaced.
+    replaced even when empty. Without a day, the folders of all days are replaced.
     """
     if day is None:
         overwrite_days(typed_tasks(tasks).where(F.col("Timestamp").isNotNull()), requests_root)
@@ -265,7 +265,7 @@ def predict_delay_regression(spark: SparkSession, flights: DataFrame, posts: Dat
     save_model(model, model_path)
     model = load_model(model_path)
     prepared = prepare_requests(posts, store, "regression").checkpoint()
-    write_rejects(prepared.where(F.col("reject_reason").isNotNull()), rejects)
+    write_rejects(prepared, rejects)
     accepted = prepared.where(F.col("reject_reason").isNull())
     return model.transform(accepted).select("request_id", "Delay")
 

@@ -64,13 +64,13 @@ def overwrite_day(df: DataFrame, root: str, day: str) -> None:
 
 
 def overwrite_days(df: DataFrame, root: str, file_format: str = "json") -> None:
-    """Replace the folder of every day that ``Timestamp`` names in ``df``, in one job; other days stay.
+    """Replace the folders of all days by the rows of ``df``, dealt by their ``Timestamp``; a day without rows has none afterwards.
 
-    Rows are dealt by day, and a large day is split among tasks, so that days get few files.
+    A large day is split among tasks, and small ones are gathered, so that days get few files.
     """
     dated = df.withColumn("day", F.to_date("Timestamp")).hint("rebalance", F.col("day"))
     (dated.write.mode("overwrite").partitionBy("day").format(file_format)
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .save(root))
 
