@@ -26,14 +26,21 @@ def stream_past(stored: DataFrame, passing: DataFrame, blocks: int, key: str, ho
                 compare: Callable[[object, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Send every passing row to every block of stored rows.
 
-    Stored rows are dealt to ``blocks`` by a hash of ``key``, so equal vectors or labels do not gather. ``hold`` turns the
-    stored rows of a block into what ``compare`` needs; ``compare`` gets that and each batch of passing rows. Both tables may
-    have any columns; each function sees those of its own table. A block without stored rows yields nothing.
+    Stored rows are dealt to ``blocks`` by a hash of ``key``, so equal vectors or labels do not gather. See :func:`stream_blocks`.
     """
-    own, other = F.struct(*(stored[c] for c in stored.columns)), F.struct(*(passing[c] for c in passing.columns))
-    dealt = stored.select(F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"), own.alias("stored"))
-    sent = passing.select(other.alias("passing")).select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "passing")
+    dealt = stored.select(F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"), F.struct(*(stored[c] for c in stored.columns)).alias("stored"))
+    sent = passing.select(F.struct(*(passing[c] for c in passing.columns)).alias("passing"))
+    return stream_blocks(dealt, sent.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "passing"), blocks, hold, compare, schema)
 
+
+def stream_blocks(dealt: DataFrame, sent: DataFrame, tasks: int, hold: Callable[[pa.Table], object],
+                  compare: Callable[[object, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Hold the stored rows of each block in turn, and compare with them the rows sent to that block.
+
+    Takes ``block, stored`` and ``block, passing`` with blocks numbered from 0 and rows as structs. ``hold`` turns the
+    stored rows of a block into what ``compare`` needs; ``compare`` gets that and each batch of passing rows. A block without stored
+    rows yields nothing.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held, at = [], None, None
         for batch in batches:
@@ -51,5 +58,5 @@ def stream_past(stored: DataFrame, passing: DataFrame, blocks: int, key: str, ho
                     yield from compare(held, pa.RecordBatch.from_struct_array(asked))
 
     both = dealt.unionByName(sent, allowMissingColumns=True)
-    return (both.repartitionById(blocks, "block").sortWithinPartitions("block", F.col("passing").isNotNull())
+    return (both.repartitionById(tasks, F.col("block") % tasks).sortWithinPartitions("block", F.col("passing").isNotNull())
             .select("block", "stored", "passing").mapInArrow(run, schema))

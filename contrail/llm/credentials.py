@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +43,8 @@ _CLASS_BITS = [math.log2(len(group)) for group in _CLASSES]
 #: Documents searched for ordinary runs, on average at most, and distinct strings of each kind that a model learns from.
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_STRINGS = 1_000
-_LONGEST_SAMPLE = 128
+#: Characters of all strings of one kind that a model learns from; no string may hold more than a twentieth of them.
+SAMPLE_CHARACTERS = 200_000
 #: Bits for each character by which a format must beat ordinary text.
 LEAST_GAIN = 1.0
 REDACTED = "[secret]"
@@ -195,12 +197,13 @@ def _candidates(column: pa.Array) -> Iterator[tuple[int, bytes, list[tuple[int,
         yield row, text, known, [(a, b) for a, b in keys.get(row, []) if not any(a < e and s < b for s, _, e in known)]
 
 
-def learn_formats(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_strings: int = SAMPLE_STRINGS) -> CredentialFormats:
+def learn_formats(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_strings: int = SAMPLE_STRINGS,
+                  max_characters: int = SAMPLE_CHARACTERS) -> CredentialFormats:
     """Infer credential formats from a bounded number of strings.
 
     Strings that the known patterns find in any document are the labelled credentials. Other long runs are ordinary text, taken
     from about ``max_documents`` documents, chosen by a hash of the text. Learns from at most ``max_strings`` distinct strings
-    of each kind. Without any credential the model knows no format.
+    of each kind with ``max_characters`` together, none of them longer than a twentieth of that. Without any credential the model knows no format.
     """
     share = max_documents / max(documents.count(), 1)
 
@@ -219,8 +222,11 @@ def learn_formats(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, m
 
     sampled = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
     found = documents.select("text", sampled.alias("sampled")).mapInArrow(run, "kind string, value string")
-    strings = written(found.where(F.length("value") <= _LONGEST_SAMPLE).distinct(), "credential-strings")  # read once for each kind
-    by_kind = {k: strings.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(max_strings) for k in ("", *KINDS[:3])}
+    strings = written(found.where(F.length("value") <= max_characters // 20).distinct(), "credential-strings")  # read once for each kind
+    order = [F.xxhash64("value"), F.col("value")]
+    sofar = F.sum(F.length("value")).over(W.partitionBy("kind").orderBy(*order))  # over max_strings rows
+    by_kind = {k: strings.where(F.col("kind") == k).orderBy(*order).limit(max_strings).withColumn("sofar", sofar)
+               .where(F.col("sofar") <= max_characters).drop("sofar") for k in ("", *KINDS[:3])}
     chosen = by_kind[""].unionAll(by_kind[KINDS[0]]).unionAll(by_kind[KINDS[1]]).unionAll(by_kind[KINDS[2]]).collect()
     values: dict[str, list[bytes]] = {}
     for kind, value in chosen:

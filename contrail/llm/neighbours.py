@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from contrail.llm.blocks import stream_blocks
+
 #: Pivots, which are vectors of the table.
 PIVOTS = 256
-#: Vectors and queries that one task compares at a time; larger cells are split.
+#: Vectors that one task holds at a time; larger cells are split. Queries stream past them.
 BLOCK_VECTORS = 20_000
-BLOCK_QUERIES = 2_000
 
 
 @dataclass(frozen=True)
@@ -92,13 +93,12 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str =
                                              ["vec_id", "vector", "is_query", "cell", "distance"])
 
     placed = data.mapInArrow(assign, "vec_id long, vector array<long>, is_query boolean, cell long, distance double")
-    summary = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"),
-                                         F.count_if("is_query").alias("queries")).toPandas()  # a row for each pivot
+    summary = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).toPandas()  # a row for each pivot
     radius, sizes = np.zeros(len(points)), np.zeros(len(points), np.int64)
     radius[summary["cell"]], sizes[summary["cell"]] = summary["radius"], summary["n"]
     cells = Cells(chosen["vec_id"].to_numpy(), points, radius, sizes)
-    query_blocks = int(summary["queries"].sum() // BLOCK_QUERIES + 1)
     blocks = sizes // BLOCK_VECTORS + 1
+    first = np.cumsum(blocks) - blocks  # the number of each cell's first block
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,31 +106,30 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str =
             query, cell = np.nonzero(cells_to_search(cells, ids, rows, k))
             copies = blocks[cell]
             query, cell = np.repeat(query, copies), np.repeat(cell, copies)
-            block = np.arange(len(cell)) - np.repeat(np.cumsum(copies) - copies, copies)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[query]), batch.column(1).take(pa.array(query)), pa.array(cell), pa.array(block)],
-                                             ["vec_id", "vector", "cell", "block"])
-
-    blocks_of = F.array(*(F.lit(int(b)) for b in blocks))
-    stored = placed.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), blocks_of[F.col("cell").cast("int")]).alias("block"),
-                           F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
-    asked = (data.where("is_query").select("vec_id", "vector").mapInArrow(send, "vec_id long, vector array<long>, cell long, block long")
-             .withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")))
-
-    def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(rows):
-            ids = rows["vec_id"].to_numpy()
-            stored_rows, asked_rows = _matrix(rows["vector"], width).T, _matrix(queries["vector"], width)
-            for start in range(0, len(queries), 64):
-                scores = asked_rows[start:start + 64] @ stored_rows
-                for query, line in zip(queries["vec_id"].to_numpy()[start:start + 64], scores):
-                    other = np.flatnonzero(ids != query)
-                    best = other[_best(line[other], ids[other], k)]
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": line[best].astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-
-    keys = ["cell", "block", "query_block"]
-    local = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
+            block = first[cell] + np.arange(len(cell)) - np.repeat(np.cumsum(copies) - copies, copies)
+            passing = pa.StructArray.from_arrays([pa.array(ids[query]), batch.column(1).take(pa.array(query))], ["vec_id", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(block, pa.int32()), passing], ["block", "passing"])
+
+    of_cell = lambda values: F.array(*(F.lit(int(v)) for v in values))[F.col("cell").cast("int")]
+    dealt = placed.select((of_cell(first) + F.pmod(F.xxhash64("vec_id"), of_cell(blocks))).cast("int").alias("block"), F.struct("vec_id", "vector").alias("stored"))
+    sent = data.where("is_query").select("vec_id", "vector").mapInArrow(send, "block int, passing struct<vec_id: long, vector: array<long>>")
+
+    def hold(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width).T
+
+    def search(held: tuple[np.ndarray, np.ndarray], queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, stored_rows = held
+        asked, rows, found = queries["vec_id"].to_numpy(), _matrix(queries["vector"], width), []
+        for start in range(0, len(asked), 64):
+            scores = rows[start:start + 64] @ stored_rows
+            for query, line in zip(asked[start:start + 64], scores):
+                other = np.flatnonzero(ids != query)
+                best = other[_best(line[other], ids[other], k)]
+                found.append((np.full(len(best), query), ids[best], line[best].astype(np.int64)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    tasks = int(min(blocks.sum(), max(PIVOTS, sizes.sum() // BLOCK_VECTORS)))
+    local = stream_blocks(dealt, sent, tasks, hold, search, "query_id long, vec_id long, score long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -33,6 +33,8 @@ PERCENT = 80
 COUNTED_PART = 3 / 8
 #: A shingle in more than one of so many documents counts as frequent.
 FREQUENT_ONE_IN = 2_000
+#: A class with more than one in so many documents is joined to them by broadcast; there can't be more such classes than that.
+HOT_ONE_IN = 1_000
 #: Shingles that one task compares at a time.
 CHUNK_SHINGLES = 2_000_000
 
@@ -91,16 +93,21 @@ def _count_shingles(documents: DataFrame, n_documents: int) -> DataFrame:
 
 
 def _candidate_sets(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``node, shingles, first``: each document's whole set, and its first fifth with frequent shingles last."""
+    """``node, shingles, first``: the whole set of each class, and its first fifth with frequent shingles last.
+
+    Takes ``node, text``, and skips texts that are not of that class but share the id of one that is.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets, firsts = shingle_sets(batch.column(1)), []
+            found = shingle_sets(batch.column(1))
+            of_class = [s.sum().view(np.int64) == node for s, node in zip(found, batch.column(0).to_numpy())]
+            sets, firsts = [s for s, chosen in zip(found, of_class) if chosen], []
             for own in sets:
                 late = np.isin(own, sent.value, assume_unique=True)
                 firsts.append(np.concatenate([own[~late], own[late]])[:len(own) * (100 - PERCENT) // 100 + 1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets), _lists(firsts)], ["node", "shingles", "first"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(of_class, pa.bool_())), _lists(sets), _lists(firsts)], ["node", "shingles", "first"])
 
     return documents.mapInArrow(run, "node long, shingles array<long>, first array<long>")
 
@@ -169,21 +176,28 @@ def near_duplicates(documents: DataFrame, chunk_shingles: int = CHUNK_SHINGLES)
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, the document's own included. Words are parted by
     ASCII white space, and A-Z count as a-z. A document with fewer than five words has all of them as one shingle; one without
-    words, or with a null text, has none and links with nothing. Rows with equal ``doc_id`` keep a row each. Other columns are
-    not read. Shingles are compared by 64-bit hashes.
+    words, or with a null text, has none and links with nothing. Rows with equal ``doc_id`` keep a row each, and the text of each
+    is compared; rows without ``doc_id`` are left out. Other columns are not read. Shingles are compared by 64-bit hashes.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     digests = written(_digest_documents(documents), "digests")
-    same = ["n_shingles", "sum", "sum2"]
-    classes = digests.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
-    counts = written(_count_shingles(documents, digests.count()), "shingle-counts")
+    same, total = ["n_shingles", "sum", "sum2"], digests.count()
+    classes = written(digests.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least"), F.count("*").alias("members")), "classes")
+    counts = written(_count_shingles(documents, total), "shingle-counts")
     lonely = counts.where("lonely").select(F.col("key").alias("sum"), "n")
     kept = 100 * F.coalesce("n", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")
-    nodes = written(classes.join(lonely, "sum", "left").where(kept).select(F.col("node").alias("doc_id")), "nodes")
+    nodes = written(classes.join(lonely, "sum", "left").where(kept).select(F.col("least").alias("doc_id"), F.col("sum").alias("node")), "nodes")
     # at most one in FREQUENT_ONE_IN of all counted shingles' places each, so no more than for that many documents
     frequent = np.sort(counts.where("not lonely").select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
-    chosen = documents.join(broadcast_if_small(nodes), "doc_id").dropDuplicates(["doc_id"])
-    candidates = written(_candidate_sets(chosen, frequent), "candidates")
+    chosen = documents.join(broadcast_if_small(nodes), "doc_id").withColumn("copy", F.xxhash64("text")).dropDuplicates(["node", "copy"])
+    candidates = written(_candidate_sets(chosen.select("node", "text"), frequent), "candidates")
     linked = connected_components(_link_candidates(candidates, chunk_shingles))
-    members = digests.join(classes, same, "left").join(linked, "node", "left")
-    return members.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+    linked = linked.union(linked.select("component", "component")).distinct().join(classes.select(F.col("sum").alias("node"), "least"), "node")
+    smallest = linked.groupBy("component").agg(F.min("least").alias("smallest"))
+    placed = classes.join(linked.join(smallest, "component").select(F.col("node").alias("sum"), "smallest"), "sum", "left")
+    placed = written(placed.select(*same, "members", F.coalesce("smallest", "least").alias("component_id")), "placed")
+    hot = F.broadcast(placed.where(F.col("members") * HOT_ONE_IN > total).drop("members"))
+    others = digests.where("n_shingles > 0").join(hot, same, "left_anti").join(placed.drop("members"), same)
+    alone = digests.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    columns = alone.columns
+    return alone.union(digests.join(hot, same).select(*columns)).union(others.select(*columns))

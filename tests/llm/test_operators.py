@@ -40,6 +40,31 @@ def test_rollup_follows_changes_and_takes_each_batch_once(spark, scratch):
     assert {tuple(r) for r in rollup.totals().collect()} == {("b", "en", "t", 2, 2), ("a", "en", "u", 1, 2), ("a", None, "u", 1, 0), ("b", "en", "u", 1, 1)}
 
 
+def test_rollup_of_batches_in_any_order_equals_a_full_count(spark, scratch):
+    draw, ranks = random.Random(8), tokenizer_file(RANKS)
+    schema = "doc_id long, version int, deleted boolean, source string, lang string, text string"
+    changes = [(draw.randrange(12), version, draw.random() < 0.2, draw.choice("ab"), draw.choice(["en", None]), "word " * draw.randrange(4)) for version in range(40)]
+    last = {c[0]: c for c in changes}
+    expected = {}
+    for doc_id, _, deleted, source, lang, text in last.values():
+        if not deleted:
+            n, tokens = expected.get((source, lang), (0, 0))
+            expected[source, lang] = n + 1, tokens + len(bpe.ByteCodec(open(ranks, "rb").read()).encode(text))
+    for order in range(2):
+        rollup = TokenRollup(spark, f"{scratch}/{order}")
+        assert rollup.totals().count() == 0
+        for i in draw.sample(range(4), 4):
+            assert rollup.commit(str(i), spark.createDataFrame(changes[i::4], schema), "t", ranks)
+        rollup.commit("none", spark.createDataFrame([], schema), "t", ranks)
+        assert {(r["source"], r["lang"]): (r["documents"], r["tokens"]) for r in rollup.totals().collect()} == expected
+
+
+def test_long_credentials_are_learned(spark):
+    draw = random.Random(9)
+    texts = [f"token: {''.join(draw.choices('0123456789abcdefXYZ', k=180))}" for _ in range(60)]  # made up for the test
+    assert credentials.learn_formats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).formats["assign"].states[0].passed >= 60
+
+
 def test_long_texts_encode_and_decode(spark):
     texts = [" " * 3_000 + "x", "word " * 40_000, "a" * 5_000, "", None, "日本 é\n\n"]
     rows = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string")

@@ -39,6 +39,14 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, chunk_shingles):
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {i: len(brute.shingles(t)) for i, t in texts.items()}
 
 
+def test_every_text_under_a_repeated_id_is_compared(spark):
+    base = [f"word{i}" for i in range(60)]
+    near, far = " ".join(base[:-1] + ["other"]), " ".join(f"far{i}" for i in range(40))
+    rows = [(1, far), (1, " ".join(base)), (7, near), (9, far + " more"), (9, far + " more"), (None, near), (12, None), (12, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (7, 1), (9, 1), (9, 1), (12, 12), (12, 12)]
+
+
 def test_groups_of_the_documents_table(spark, odd):
     documents = read_table(spark, odd, "documents")
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}
