@@ -95,14 +95,14 @@ def _count_shingles(documents: DataFrame, n_documents: int) -> DataFrame:
 def _candidate_sets(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``node, shingles, first``: the whole set of each class, and its first fifth with frequent shingles last.
 
-    Takes ``node, text``, and skips texts that are not of that class but share the id of one that is.
+    Takes ``node, text, sum``, and skips texts without that sum, which are not of the class but share the id of one that is.
     """
     sent = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = shingle_sets(batch.column(1))
-            of_class = [s.sum().view(np.int64) == node for s, node in zip(found, batch.column(0).to_numpy())]
+            of_class = [s.sum().view(np.int64) == wanted for s, wanted in zip(found, batch.column(2).to_numpy())]
             sets, firsts = [s for s, chosen in zip(found, of_class) if chosen], []
             for own in sets:
                 late = np.isin(own, sent.value, assume_unique=True)
@@ -182,19 +182,20 @@ def near_duplicates(documents: DataFrame, chunk_shingles: int = CHUNK_SHINGLES)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     digests = written(_digest_documents(documents), "digests")
     same, total = ["n_shingles", "sum", "sum2"], digests.count()
-    classes = written(digests.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least"), F.count("*").alias("members")), "classes")
+    classes = digests.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least"), F.count("*").alias("members"))
+    classes = written(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
     counts = written(_count_shingles(documents, total), "shingle-counts")
     lonely = counts.where("lonely").select(F.col("key").alias("sum"), "n")
     kept = 100 * F.coalesce("n", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")
-    nodes = written(classes.join(lonely, "sum", "left").where(kept).select(F.col("least").alias("doc_id"), F.col("sum").alias("node")), "nodes")
+    nodes = written(classes.join(lonely, "sum", "left").where(kept).select(F.col("least").alias("doc_id"), "node", "sum"), "nodes")
     # at most one in FREQUENT_ONE_IN of all counted shingles' places each, so no more than for that many documents
     frequent = np.sort(counts.where("not lonely").select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
     chosen = documents.join(broadcast_if_small(nodes), "doc_id").withColumn("copy", F.xxhash64("text")).dropDuplicates(["node", "copy"])
-    candidates = written(_candidate_sets(chosen.select("node", "text"), frequent), "candidates")
+    candidates = written(_candidate_sets(chosen.select("node", "text", "sum"), frequent), "candidates")
     linked = connected_components(_link_candidates(candidates, chunk_shingles))
-    linked = linked.union(linked.select("component", "component")).distinct().join(classes.select(F.col("sum").alias("node"), "least"), "node")
+    linked = linked.union(linked.select("component", "component")).distinct().join(classes.select("node", "least"), "node")
     smallest = linked.groupBy("component").agg(F.min("least").alias("smallest"))
-    placed = classes.join(linked.join(smallest, "component").select(F.col("node").alias("sum"), "smallest"), "sum", "left")
+    placed = classes.join(linked.join(smallest, "component").select("node", "smallest"), "node", "left")
     placed = written(placed.select(*same, "members", F.coalesce("smallest", "least").alias("component_id")), "placed")
     hot = F.broadcast(placed.where(F.col("members") * HOT_ONE_IN > total).drop("members"))
     others = digests.where("n_shingles > 0").join(hot, same, "left_anti").join(placed.drop("members"), same)
