@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.dates import exact_iso_date
 from contrail.functions.labels import delay_bucket
 from contrail.functions.text import route_key
 
@@ -268,3 +269,20 @@ def airport_traffic(flights: DataFrame) -> DataFrame:
         F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"),
         F.sum("cancelled").cast("long").alias("cancelled_departures"),
         F.avg("dep_delay").alias("mean_dep_delay")))
+
+
+def recent_route_delays(flights: DataFrame, days: int = 28) -> DataFrame:
+    """For each flight, how many flights of its route arrived in the ``days`` before its date, and how late on average.
+
+    The route's flights are first totalled by day, so a window holds one row for each day of a route. Flights of the same day or later
+    never count, nor do those without an arrival delay or a real date; a flight without a real date has none before it.
+    """
+    dated = flights.withColumn("_date", exact_iso_date(F.col("FlightDate")))
+    known = F.when(~F.isnan("ArrDelay"), F.col("ArrDelay"))
+    daily = (dated.where("_date is not null").groupBy("Origin", "Dest", "_date")
+             .agg(F.count(known).alias("_flights"), F.sum(known).alias("_delay")))
+    before = Window.partitionBy("Origin", "Dest").orderBy(F.unix_date("_date")).rangeBetween(-days, -1)
+    recent = daily.select("Origin", "Dest", "_date", F.sum("_flights").over(before).alias("_n"), F.sum("_delay").over(before).alias("_sum"))
+    return dated.join(recent, ["Origin", "Dest", "_date"], "left").select(
+        "FlightDate", "Carrier", "FlightNum", "Origin", "Dest", F.coalesce("_n", F.lit(0)).cast("long").alias("recent_flights"),
+        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("recent_delay"))

@@ -327,3 +327,17 @@ ROUTE_DELAY_PROFILE_SQL = (
     + ", ".join(f"avg(CAST(c = {k}.0 AS DOUBLE)) AS share_class_{k}" for k in range(4))
     + f" FROM (SELECT Origin, Dest, {delay_bucket_sql('ArrDelay')} AS c FROM flights) WHERE c IS NOT NULL "
       "GROUP BY Origin, Dest")
+
+
+def recent_route_delays(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """For every flight, how late its route ran in the weeks before, which is known before departure."""
+    return summaries.recent_route_delays(_read(spark, root, "flights"), days)
+
+
+RECENT_ROUTE_DELAYS_SQL = (
+    f"WITH t AS (SELECT *, {flight_date_sql()} AS day FROM flights), d AS (SELECT Origin, Dest, day, count(*) AS n, sum(ArrDelay) AS total FROM t "
+    "WHERE day IS NOT NULL AND ArrDelay IS NOT NULL AND NOT isnan(ArrDelay) GROUP BY Origin, Dest, day), "
+    "r AS (SELECT k.Origin, k.Dest, k.day, sum(d.n) AS n, sum(d.total) AS total FROM (SELECT DISTINCT Origin, Dest, day FROM t) k JOIN d "
+    "ON d.Origin = k.Origin AND d.Dest = k.Dest AND d.day >= k.day - 28 AND d.day < k.day GROUP BY k.Origin, k.Dest, k.day) "
+    "SELECT t.FlightDate, t.Carrier, t.FlightNum, t.Origin, t.Dest, CAST(coalesce(r.n, 0) AS BIGINT) AS recent_flights, r.total / r.n AS recent_delay "
+    "FROM t LEFT JOIN r ON r.Origin = t.Origin AND r.Dest = t.Dest AND r.day = t.day")
