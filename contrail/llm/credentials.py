@@ -2,7 +2,7 @@
 
 Formats are probabilistic automata. The prefix tree of labelled credentials is folded: states whose
 next characters are statistically alike are merged, so what remains is the shape that the
-credentials share. Every long run of key characters is then scored by how much likelier the
+credentials share: fixed beginnings, kinds of characters, and where strings end. Every long run of key characters is then scored by how much likelier the
 learned formats make it than ordinary text does.
 """
 
@@ -35,10 +35,9 @@ _HEX = byte_class(b"0123456789abcdef")
 _UPPER = byte_class(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
 _KEY = byte_class(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 
-#: Characters that formats do not tell apart.
+#: Kinds of characters; within one, formats tell characters apart only where some are clearly more frequent.
 _CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+", "/", "_", "=", "-", ".")
 _CLASS_OF = {ord(c): i for i, group in enumerate(_CLASSES) for c in group}
-_CLASS_BITS = [math.log2(len(group)) for group in _CLASSES]
 
 #: Documents searched for ordinary runs, on average at most, and distinct strings of each kind that a model learns from.
 SAMPLE_DOCUMENTS = 20_000
@@ -52,12 +51,13 @@ REDACTED = "[secret]"
 
 @dataclass
 class State:
-    """How often strings pass or end here, and where each character class leads."""
+    """How often strings pass or end here, which characters follow, and where each character class leads."""
 
     passed: int = 0
     ended: int = 0
     next: dict[int, int] = field(default_factory=dict)
     taken: Counter = field(default_factory=Counter)
+    bytes: Counter = field(default_factory=Counter)
 
 
 class FormatAutomaton:
@@ -72,6 +72,7 @@ class FormatAutomaton:
                 kind = _CLASS_OF[byte]
                 self.states[at].passed += 1
                 self.states[at].taken[kind] += 1
+                self.states[at].bytes[byte] += 1
                 if kind not in self.states[at].next:
                     self.states[at].next[kind] = len(self.states)
                     self.states.append(State())
@@ -79,6 +80,8 @@ class FormatAutomaton:
             self.states[at].passed += 1
             self.states[at].ended += 1
         self._fold()
+        self._steps = [self._weigh(state, i) for i, state in enumerate(self.states)]
+        self._ends = [math.log2((state.ended + 1 / len(_CLASSES)) / (state.passed + 1)) for state in self.states]
 
     def _differ(self, a: int, n: int, b: int, m: int) -> bool:
         """Whether two shares differ by more than chance explains (Hoeffding's bound)."""
@@ -90,6 +93,8 @@ class FormatAutomaton:
             x, y = (self.states[i] for i in pairs.pop())
             if self._differ(x.ended, x.passed, y.ended, y.passed):
                 return False
+            if any(self._differ(x.bytes[b], x.passed, y.bytes[b], y.passed) for b in x.bytes.keys() | y.bytes.keys()):
+                return False
             for kind in x.next.keys() | y.next.keys():
                 if self._differ(x.taken[kind], x.passed, y.taken[kind], y.passed):
                     return False
@@ -105,6 +110,7 @@ class FormatAutomaton:
             x.passed += y.passed
             x.ended += y.ended
             x.taken.update(y.taken)
+            x.bytes.update(y.bytes)
             for kind, child in y.next.items():
                 if kind in x.next:
                     pairs.append((x.next[kind], child))
@@ -129,17 +135,23 @@ class FormatAutomaton:
                 waiting.extend((s, k) for s in settled for k in sorted(self.states[s].next)
                                if self.states[s].next[k] not in settled and (s, k) not in known)
         renamed = {s: i for i, s in enumerate(settled)}
-        self.states = [State(s.passed, s.ended, {k: renamed[c] for k, c in s.next.items()}, s.taken)
+        self.states = [State(s.passed, s.ended, {k: renamed[c] for k, c in s.next.items()}, s.taken, s.bytes)
                        for s in (self.states[i] for i in settled)]
 
+    @staticmethod
+    def _weigh(state: State, at: int) -> dict[int, tuple[float, int]]:
+        """The bits of each next character and the state it leads to, with one unseen string here and each character of a kind seen once more."""
+        return {byte: (math.log2((state.taken[kind] + 1 / len(_CLASSES)) / (state.passed + 1)
+                                 * (state.bytes[byte] + 1) / (state.taken[kind] + len(_CLASSES[kind]))), state.next.get(kind, at))
+                for byte, kind in _CLASS_OF.items()}
+
     def bits(self, string: bytes) -> float:
-        """The logarithm (base 2) of the string's likelihood, with one unseen string at each state."""
+        """The logarithm (base 2) of the likelihood that a string is this one and ends where it does."""
         total, at = 0.0, 0
         for byte in string:
-            kind, state = _CLASS_OF[byte], self.states[at]
-            total += math.log2((state.taken[kind] + 1 / len(_CLASSES)) / (state.passed + 1)) - _CLASS_BITS[kind]
-            at = state.next.get(kind, at)
-        return total
+            bits, at = self._steps[at][byte]
+            total += bits
+        return total + self._ends[at]
 
 
 @dataclass(frozen=True)

@@ -82,6 +82,16 @@ def test_formats_tell_new_credentials_from_words():
     assert not any(formats.gain(word()) >= credentials.LEAST_GAIN for _ in range(100))
 
 
+def test_formats_know_fixed_beginnings_and_ends():
+    draw = random.Random(5)
+    random_part = lambda n: "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(n))
+    key = lambda: f"QZXV{random_part(16)}".encode()  # made-up keys
+    formats = credentials.FormatAutomaton([key() for _ in range(600)])
+    assert all(formats.bits(key()) > formats.bits(random_part(20).encode()) + 10 for _ in range(100))
+    capped, whole = credentials.FormatAutomaton([b"abcd"] * 500), credentials.FormatAutomaton([b"abcd" * n for n in (1, 2, 3, 4, 5)] * 100)
+    assert capped.bits(b"abcd") > whole.bits(b"abcd") and capped.bits(b"abc") < capped.bits(b"abcd") - 5
+
+
 def test_rare_credentials_are_learned_from_all_documents(spark):
     draw = random.Random(5)
     key = lambda start: start + "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16))  # made up for the test
