@@ -9,6 +9,7 @@ delay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -109,25 +110,30 @@ def classifier_pipeline(max_bins: int, params: ForestParams = ForestParams()) ->
 
 
 def fit_classifier(features: DataFrame, params: ForestParams = ForestParams()) -> tuple[PipelineModel, int]:
-    """Fit the classifier on training features (weekday Monday = 1); returns the model and its bins.
+    """Fit the classifier on training features (weekday Monday = 1); returns the model and its bins."""
+    return fit_classifiers(features, [params])[0]
 
-    Rows that lack a numeric input are left out.
+
+def fit_classifiers(features: DataFrame, candidates: Sequence[ForestParams]) -> list[tuple[PipelineModel, int]]:
+    """Fit one classifier for each of the forest settings, from the same prepared inputs.
+
+    The candidates share the first one's treatment of unseen categories and its least number of bins. Rows that lack a numeric input are left out.
 
     The labelled rows are persisted for the indexer fit and the vector pass; the forest
     then reads only the nine-slot vectors and the label (it caches its own binned copy).
-    The returned model chains the fitted feature stages and the forest, exactly as a
+    Each returned model chains the fitted feature stages and the forest, exactly as a
     fit of ``classifier_pipeline`` would.
     """
     rows = add_label(features).where(F.col("label").isNotNull() & complete_inputs(features))
     labelled = spread(rows.select(*NUMERIC_INPUTS, "Carrier", "Origin", "Dest", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prepared = Pipeline(stages=feature_stages(params.handle_invalid)).fit(labelled)
-        max_bins = bins_for(prepared, params.min_max_bins)
+        prepared = Pipeline(stages=feature_stages(candidates[0].handle_invalid)).fit(labelled)
+        max_bins = bins_for(prepared, candidates[0].min_max_bins)
         vectors = prepared.transform(labelled).select("Features_vec", "label")
-        fitted = forest(max_bins, params).fit(vectors)
+        fitted = [forest(max_bins, params).fit(vectors) for params in candidates]
     finally:
         labelled.unpersist()
-    return PipelineModel(stages=list(prepared.stages) + [fitted]), max_bins
+    return [(PipelineModel(stages=[*prepared.stages, trees]), max_bins) for trees in fitted]
 
 
 def score(model: PipelineModel, requests: DataFrame, weekday_shift: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import features as feat
 from contrail.operators import model as m
+from contrail.plans import model_choice
 from contrail.plans import models as plans
 from contrail.functions.text import route_key
 from contrail.operators import messages as msg
@@ -100,6 +101,17 @@ def evaluate_classifier_holdout(spark: SparkSession, root: str) -> DataFrame:
     return plans.evaluate_holdout(spark, features, runs_path(spark, root))
 
 
+def classifier_input_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each input adds to the classifier's accuracy on flights that it was not trained on."""
+    return model_choice.input_importance(feat.flight_features(read_table(_prepare(spark), root, "flights")))
+
+
+def select_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Compare forest sizes on later flights, and save the best beside the model in use, which stays as it is."""
+    features = feat.flight_features(read_table(_prepare(spark), root, "flights"))
+    return model_choice.select_forest(spark, features, work_dir(spark, root, "selected_delay_classifier"), runs_path(spark, root))
+
+
 def fetch_day_requests(spark: SparkSession, root: str, day: str | None = DEFAULT_DAY) -> DataFrame:
     """Copy one day's stored prediction tasks into that day's request folder."""
     _prepare(spark)
