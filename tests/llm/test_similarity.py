@@ -9,7 +9,7 @@ import pytest
 
 from contrail.llm.components import connected_components
 from contrail.llm.signature_tree import join_sets
-from contrail.llm.similarity import near_duplicates
+from contrail.llm.similarity import _count_shingles, near_duplicates
 from contrail.sources.tables import read_table
 from tests.llm import brute
 
@@ -68,3 +68,13 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 3), (71, 70)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert found == {i: 10 for i in range(11, 61)} | {71: 70}
+
+
+def test_only_shared_shingles_are_reported_back(spark):
+    """Documents with nothing in common must not come back from the count, however many ranges their shingles lie in."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(200)) for i in range(20)]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert _count_shingles(documents, 20, 4_000).count() == 0
+    with_near = documents.union(spark.createDataFrame([(20, texts[3] + " end"), (21, texts[3])], "doc_id long, text string"))
+    counts = {r["key"]: r["n"] for r in _count_shingles(with_near, 22, 4_400).where("not frequent").collect()}
+    assert len(counts) == 2 and len(set(counts.values())) == 1
