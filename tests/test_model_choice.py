@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators.model import ForestParams
+from contrail.operators.model import ForestParams, training_partitions
 from contrail.plans.model_choice import INPUTS, input_importance, select_forest
 from contrail.plans.models import load_model
 
@@ -43,3 +43,8 @@ def test_the_best_forest_is_chosen_and_saved(spark, features, scratch):
     assert rows[0]["accuracy"] < rows[1]["accuracy"] == rows[2]["accuracy"] == 1.0
     assert load_model(f"{scratch}/model").stages[-1].getNumTrees == 3
     assert spark.read.parquet(f"{scratch}/runs").where(F.col("run_kind") == "candidate").count() == 3
+
+
+def test_partitions_grow_slower_than_the_training_rows():
+    assert [training_partitions(n) for n in (0, 49_999, 50_000, 440_000)] == [1, 1, 2, 9]
+    assert [training_partitions(n) for n in (4_500_000, 45_000_000)] == [24, 46]
