@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def is_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether a dimension has at most ``max_rows`` rows; reads at most one row more."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast only after proving it has at most ``max_rows`` rows.
 
@@ -16,5 +21,4 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
     and joins by shuffle (adaptive execution may still broadcast it at run time if its
     measured size is small).
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim

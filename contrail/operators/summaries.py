@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from contrail.functions.dates import exact_iso_date
 from contrail.functions.labels import delay_bucket
 from contrail.functions.text import route_key
+from contrail.operators.joins import BROADCAST_ROW_LIMIT
+from contrail.session import checkpoint_root
 
 #: Default edges, in minutes, of the weather-delay chart.
 WEATHER_DELAY_EDGES = (0, 15, 30, 60, 120, 240)
@@ -118,8 +120,20 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row de-duplication (nulls equal nulls); copies collapse map-side first."""
-    return df.distinct()
+    """Whole-row de-duplication (nulls equal nulls).
+
+    Only a hash of each row is shuffled, to find hashes that occur again. Rows of other hashes are distinct where they lie, and the
+    rest are compared in full. If so many hashes occur again that they can't be broadcast, all rows are.
+    """
+    key = F.xxhash64(*df.columns)
+    again = df.groupBy(key.alias("_hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    checkpoint_root(df.sparkSession)
+    again = again.limit(BROADCAST_ROW_LIMIT + 1).checkpoint()  # used three times
+    if again.count() > BROADCAST_ROW_LIMIT:
+        return df.distinct()
+    hashed, again = df.withColumn("_hash", key), F.broadcast(again)
+    repeated = hashed.join(again, "_hash", "left_semi").drop("_hash").distinct()
+    return hashed.join(again, "_hash", "left_anti").drop("_hash").union(repeated)
 
 
 def label_distribution(features: DataFrame) -> DataFrame:
