@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from contrail.functions.labels import delay_bucket
 from contrail.functions.text import route_key
 from contrail.operators.features import flight_date
+from contrail.operators.joins import is_small
 from contrail.operators.model import NUMERIC_INPUTS
-from contrail.operators.summaries import CATEGORY_COLUMNS, category_frequencies
+from contrail.operators.summaries import CATEGORY_COLUMNS, category_frequencies, distinct_rows
 
 _ROUTE_DAY = ("carrier", "origin", "dest", "flight_date")
 
@@ -19,7 +20,7 @@ def flown_classes(flights: DataFrame) -> DataFrame:
 
     The empty flight number stands for all flights of the route and date. Repeated rows count once.
     """
-    flown = flights.where(F.col("ArrDelay").isNotNull() & ~F.isnan("ArrDelay")).distinct()
+    flown = flights.where(F.col("ArrDelay").isNotNull() & ~F.isnan("ArrDelay")).transform(distinct_rows)
     delay_class = delay_bucket(F.col("ArrDelay"))
     by_number = (flown.groupBy(F.col("Carrier").alias("carrier"), F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
                                flight_date(F.col("FlightDate")).alias("flight_date"), F.col("FlightNum").alias("flight_num"))
@@ -30,6 +31,15 @@ def flown_classes(flights: DataFrame) -> DataFrame:
     return by_number.where("flight_num != ''").unionByName(by_day)
 
 
+def asked_flights(results: DataFrame, flights: DataFrame) -> DataFrame:
+    """The flights of the routes and days that results are about, with few others; all flights if there are too many such days."""
+    asked = results.select(F.xxhash64(*_ROUTE_DAY).alias("asked")).distinct()
+    if not is_small(asked):
+        return flights
+    flown = F.xxhash64("Carrier", "Origin", "Dest", flight_date(F.col("FlightDate")))
+    return flights.join(F.broadcast(asked), flown == F.col("asked"), "left_semi")
+
+
 def grade_predictions(results: DataFrame, flights: DataFrame) -> DataFrame:
     """Each row of the keyed result table with the delay class that its flight then had.
 
@@ -37,7 +47,7 @@ def grade_predictions(results: DataFrame, flights: DataFrame) -> DataFrame:
     """
     served = results.select("uuid", "prediction", *_ROUTE_DAY, F.coalesce("flight_num", F.lit("")).alias("flight_num"))
     actual = F.when(F.col("least") == F.col("highest"), F.col("least"))
-    return served.join(flown_classes(flights), [*_ROUTE_DAY, "flight_num"], "left").select(
+    return served.join(flown_classes(asked_flights(results, flights)), [*_ROUTE_DAY, "flight_num"], "left").select(
         F.col("uuid").alias("UUID"), F.col("prediction").alias("Prediction"), F.coalesce("flights", F.lit(0)).cast("long").alias("flights"),
         actual.alias("ActualClass"), (F.col("prediction") == actual).alias("correct"))
 

@@ -9,9 +9,9 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from contrail.operators.monitoring import grade_predictions, input_skew
+from contrail.operators.monitoring import asked_flights, grade_predictions, input_skew
 from contrail.operators.rotations import inbound_delays
-from contrail.operators.summaries import carrier_on_time, flights_by_month, route_distances
+from contrail.operators.summaries import carrier_on_time, distinct_rows, flights_by_month, route_distances
 from contrail.queries import models
 
 _FLIGHTS = ("FlightDate string, Carrier string, FlightNum string, TailNum string, Origin string, Dest string, "
@@ -97,3 +97,19 @@ def test_each_regression_post_gets_one_delay(spark, tiny):
     rows = models.predict_delay_regression(spark, tiny).collect()
     assert rows and all(r["Delay"] is not None for r in rows)
     assert len({r["request_id"] for r in rows}) == len(rows)
+
+
+def test_only_flights_of_asked_routes_and_days_are_compared(spark):
+    """Made-up flights: most are of days that no result is about."""
+    flights = spark.createDataFrame([("AA", "ATL", "BOS", f"2016-01-{d:02}") for d in range(1, 31)], "Carrier string, Origin string, Dest string, FlightDate string")
+    results = spark.sql("select 'AA' carrier, 'ATL' origin, 'BOS' dest, date'2016-01-07' flight_date")
+    assert [r["FlightDate"] for r in asked_flights(results, flights).collect()] == ["2016-01-07"]
+
+
+def test_distinct_rows_shuffle_only_what_occurs_again(spark):
+    """Made-up rows: nulls, signs of zero and NaN count as equal, and rows of their own aren't exchanged."""
+    nan = float("nan")
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("b", "b", nan), ("b", "b", nan), ("c", "c", 1.0), ("d", "c", None)]
+    found = distinct_rows(spark.createDataFrame(rows, "x string, y string, z double"))
+    assert sorted(map(str, (tuple(r[:2]) for r in found.collect()))) == sorted(map(str, [("a", None), (None, "a"), ("b", "b"), ("c", "c"), ("d", "c")]))
+    assert "LeftAnti" in found._jdf.queryExecution().toString()
