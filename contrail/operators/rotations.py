@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from contrail.functions.clocks import clock_timestamp, roll_overnight
+from contrail.functions.clocks import clock_minutes
 from contrail.operators.features import flight_date
 
 
 def _minute(scheduled: Column, delay: Column) -> Column:
-    """Minutes since 1970 of a scheduled time plus a delay, rounded down; null unless both are there and finite."""
+    """A scheduled minute since 1970 plus a delay, rounded down; null unless both are there and finite."""
     finite = delay.isNotNull() & ~F.isnan(delay) & (F.abs(delay) != F.lit(float("inf")))
-    return F.when(finite, (F.unix_seconds(scheduled) / 60).cast("long") + F.floor(delay))
+    return F.when(finite, scheduled + F.floor(delay))
 
 
 def inbound_delays(flights: DataFrame) -> DataFrame:
@@ -21,13 +21,16 @@ def inbound_delays(flights: DataFrame) -> DataFrame:
 
     Arrivals and departures of an airplane at an airport are first reduced to one row a minute, so what
     the window sorts is bounded by the minutes of the period, even for a tail number that stands for
-    many airplanes.
+    many airplanes. Dates and clocks are read into columns of their own first: within one expression they would be
+    repeated so often that the generated code is too long to be compiled.
     """
-    date = flight_date(F.col("FlightDate"))
-    departure = clock_timestamp(date, F.col("CRSDepTime"))
-    arrival = roll_overnight(departure, clock_timestamp(date, F.col("CRSArrTime")))
-    timed = flights.select("FlightDate", "Carrier", "FlightNum", "TailNum", "Origin", "Dest", "DepDelay", "ArrDelay",
-                           _minute(departure, F.col("DepDelay")).alias("departed"), _minute(arrival, F.col("ArrDelay")).alias("arrived"))
+    read = flights.select("FlightDate", "Carrier", "FlightNum", "TailNum", "Origin", "Dest", "DepDelay", "ArrDelay",
+                          (F.unix_date(flight_date(F.col("FlightDate"))).cast("long") * 1440).alias("midnight"),
+                          clock_minutes(F.col("CRSDepTime")).alias("leaves"), clock_minutes(F.col("CRSArrTime")).alias("lands"))
+    overnight = F.when(F.col("lands") < F.col("leaves"), F.lit(1440)).otherwise(F.lit(0))
+    timed = read.select("FlightDate", "Carrier", "FlightNum", "TailNum", "Origin", "Dest", "DepDelay", "ArrDelay",
+                        _minute(F.col("midnight") + F.col("leaves"), F.col("DepDelay")).alias("departed"),
+                        _minute(F.col("midnight") + F.col("lands") + overnight, F.col("ArrDelay")).alias("arrived"))
     events = F.array(
         F.struct(F.col("Origin").alias("airport"), F.col("departed").alias("minute"), F.lit(None).cast("double").alias("delay")),
         F.struct(F.col("Dest").alias("airport"), F.col("arrived").alias("minute"), F.col("ArrDelay").alias("delay")))

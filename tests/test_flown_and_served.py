@@ -31,6 +31,11 @@ def test_inbound_leg_is_the_latest_arrival_before_departure(spark):
     assert inbound_delays(flights.union(flights)).count() == 10
 
 
+def test_clocks_are_repeated_less_in_the_plan(spark, tiny):
+    plan = inbound_delays(spark.read.parquet(f"{tiny}/flights.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert max(plan.count("translate(CRSArrTime"), plan.count("translate(CRSDepTime")) <= 16
+
+
 def test_prediction_is_graded_by_the_flights_it_names(spark):
     flights = spark.createDataFrame([
         ("2016-01-01", "AA", "1", "N1", "ATL", "BOS", "0800", "1000", 0.0, -20.0),
