@@ -117,6 +117,6 @@ def replace_table(source: DataFrame, table: str, location: str, table_format: st
 
 
 def full_feature_export(spark: SparkSession, flights: DataFrame, out_path: str) -> None:
-    """Export every feature row (no sampling), as the training table's source."""
-    export_json(flight_features(flights).select(*FEATURE_COLUMNS), out_path)
+    """Export every feature row (no sampling), as the training table's source; compressed, as the lines repeat all field names."""
+    export_json(flight_features(flights).select(*FEATURE_COLUMNS), out_path, compression="gzip")
 

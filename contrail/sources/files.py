@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+#: Lines of a compressed file: most compressed files can't be split, so each is read by one task.
+COMPRESSED_FILE_LINES = 1_000_000
+
 
 def export_json(df: DataFrame, path: str, *, compression: str | None = None,
                 single_file: bool = False, sort_by: list[str] | None = None) -> None:
@@ -21,7 +24,8 @@ def export_json(df: DataFrame, path: str, *, compression: str | None = None,
     file sorted inside its single partition when ``single_file`` is set (a shuffle into
     one partition does not keep an earlier order, so the sort comes after it). An
     unsorted export of an input with fewer partitions than cores is spread first, so
-    the writers run in parallel.
+    the writers run in parallel. A compressed export gets files of at most
+    :data:`COMPRESSED_FILE_LINES` lines, unless it is to be a single file.
     """
     out = df
     if single_file:
@@ -36,7 +40,7 @@ def export_json(df: DataFrame, path: str, *, compression: str | None = None,
             out = out.repartition(target)
     writer = out.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if compression:
-        writer = writer.option("compression", compression)
+        writer = writer.option("compression", compression).option("maxRecordsPerFile", 0 if single_file else COMPRESSED_FILE_LINES)
     writer.json(path)
 
 

@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from contrail.plans import distances, models, requests
+from contrail.operators.features import FEATURE_COLUMNS, flight_features
+from contrail.plans import distances, features, models, requests
 from contrail.queries import messages as message_queries
-from contrail.sources.files import read_day
+from contrail.sources.files import read_day, read_json_typed
 from contrail.sources.tables import read_table
 from contrail.streaming import jobs
 from contrail.streaming.topics import append_batch, read_log
@@ -175,3 +176,13 @@ def test_day_fetch_boundaries(spark, scratch):
     got = {r["request_id"]: r for r in models.fetch_day_requests(tasks, scratch, "2016-12-24").collect()}
     assert set(got) == {"a", "b", "f"}
     assert str(got["b"]["Timestamp"]) == "2016-12-24 23:59:59.999999"
+
+
+def test_full_export_is_compressed_and_complete(spark, tiny, scratch):
+    flights = read_table(spark, tiny, "flights")
+    features.full_feature_export(spark, flights, f"{scratch}/export")
+    files = [f for f in os.listdir(f"{scratch}/export") if f.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    loaded = read_json_typed(spark, f"{scratch}/export", features.FEATURE_SCHEMA)
+    expected = flight_features(flights).select(*FEATURE_COLUMNS)
+    assert loaded.exceptAll(expected).count() == expected.exceptAll(loaded).count() == 0
