@@ -75,9 +75,14 @@ FLIGHT_ORDER = ("FlightDate", "departure", "Carrier", "FlightNum", "Origin", "De
                 "DepDelay", "ArrDelay", "AirTime", "Distance", "WeatherDelay", "Cancelled", "Diverted", "Year", "Month", "DayofMonth", "DayOfWeek")
 
 
-def flight_order() -> list[Column]:
-    """The order of :data:`FLIGHT_ORDER` over flights, nulls last."""
-    return [(day_minutes(F.col("DepTime")) if c == "departure" else F.col(c)).asc_nulls_last() for c in FLIGHT_ORDER]
+def flight_order(departure: str | None = None) -> list[Column]:
+    """The order of :data:`FLIGHT_ORDER` over flights, nulls last.
+
+    A sort of many rows should name a column that holds the minutes of ``departure``, as a sort reads an expression's
+    inputs anew each time it compares two rows.
+    """
+    minutes = F.col(departure) if departure else day_minutes(F.col("DepTime"))
+    return [(minutes if c == "departure" else F.col(c)).asc_nulls_last() for c in FLIGHT_ORDER]
 
 
 def page(df: DataFrame, order: list[Column], start: int, size: int) -> DataFrame:

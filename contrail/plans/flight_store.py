@@ -70,11 +70,12 @@ def publish_flight_store(flights: DataFrame, root: str, page_size: int = search.
     no day and no airplane has to fit into one task.
     """
     spark = flights.sparkSession
+    timed, order = flights.withColumn("_departure", day_minutes(F.col("DepTime"))), search.flight_order("_departure")
 
     def write(folder: str) -> None:
-        ranked = rank_rows(flights, search.flight_order()).withColumn("page", F.expr(f"(rank - 1) div {page_size} + 1"))
+        ranked = rank_rows(timed, order).drop("_departure").withColumn("page", F.expr(f"(rank - 1) div {page_size} + 1"))
         _indexed(ranked, "FlightNum").parquet(f"{folder}/pages")
-        _indexed(flights.orderBy("TailNum", *search.flight_order()), "TailNum").parquet(f"{folder}/airplanes")
+        _indexed(timed.orderBy("TailNum", *order).drop("_departure"), "TailNum").parquet(f"{folder}/airplanes")
         firsts = spark.read.parquet(f"{folder}/pages").where((F.col("rank") - 1) % page_size == 0)
         firsts.select("page", "FlightDate", day_minutes(F.col("DepTime")).alias("dep_minutes"), "Carrier", "FlightNum").write.parquet(f"{folder}/directory")
 

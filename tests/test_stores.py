@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import search
-from contrail.plans import registry_index
+from contrail.plans import flight_store, registry_index
 from contrail.plans.features import replace_table
 from contrail.plans.flight_store import open_flight_store, publish_flight_store
 from contrail.plans.summaries import deliver_flights, flight_summaries
@@ -63,6 +63,14 @@ def test_lookups_read_a_small_share_of_the_store(flights, store):
     assert spark_rows(store.page(last)) == spark_rows(search.search_flights(flights, start=15 * (last - 1)))
 
 
+def test_flights_are_sorted_by_columns_alone(spark, tiny, scratch, monkeypatch):
+    sorts, rank_rows = [], flight_store.rank_rows
+    monkeypatch.setattr(flight_store, "rank_rows", lambda df, order: sorts.append(df.orderBy(*order)) or rank_rows(df, order))
+    publish_flight_store(read_table(spark, tiny, "flights"), scratch)
+    keys = sorts[0]._jdf.queryExecution().analyzed().order()
+    assert {keys.apply(i).child().getClass().getSimpleName() for i in range(keys.size())} == {"AttributeReference"}
+
+
 def test_the_store_holds_every_row_once_and_readers_keep_their_version(spark, odd, scratch):
     flights = read_table(spark, odd, "flights")
     old = publish_flight_store(flights.limit(20), scratch)
