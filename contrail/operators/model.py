@@ -9,7 +9,8 @@ delay.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -121,29 +122,50 @@ def fit_classifier(features: DataFrame, params: ForestParams = ForestParams()) -
     return fit_classifiers(features, [params])[0]
 
 
-def fit_classifiers(features: DataFrame, candidates: Sequence[ForestParams]) -> list[tuple[PipelineModel, int]]:
-    """Fit one classifier for each of the forest settings, from the same prepared inputs.
-
-    The candidates share the first one's treatment of unseen categories and its least number of bins. Rows that lack a numeric input are left out.
+@contextmanager
+def _training_vectors(features: DataFrame, params: ForestParams) -> Iterator[tuple[PipelineModel, int, DataFrame]]:
+    """The fitted feature stages, the forest's bins, and the persisted nine-slot vectors with their labels.
 
-    The labelled rows are persisted for the indexer fit and the vector pass, and the nine-slot
-    vectors with the label for the passes of every forest (which caches its own binned copy).
-    Each returned model chains the fitted feature stages and the forest, exactly as a
-    fit of ``classifier_pipeline`` would.
+    Rows that lack the label or a numeric input are left out. The labelled rows are persisted for the indexer fit and the vector
+    pass alone, so that the forest, which caches a binned copy of the vectors, has that memory.
     """
     rows = add_label(features).where(F.col("label").isNotNull() & complete_inputs(features))
     labelled = spread(rows.select(*NUMERIC_INPUTS, "Carrier", "Origin", "Dest", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prepared = Pipeline(stages=feature_stages(candidates[0].handle_invalid)).fit(labelled)
-        max_bins = bins_for(prepared, candidates[0].min_max_bins)
+        prepared = Pipeline(stages=feature_stages(params.handle_invalid)).fit(labelled)
         vectors = prepared.transform(labelled).select("Features_vec", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        fitted = [forest(max_bins, params).fit(vectors) for params in candidates]
-        vectors.unpersist()
+        vectors.count()
     finally:
         labelled.unpersist()
+    try:
+        yield prepared, bins_for(prepared, params.min_max_bins), vectors
+    finally:
+        vectors.unpersist()
+
+
+def fit_classifiers(features: DataFrame, candidates: Sequence[ForestParams]) -> list[tuple[PipelineModel, int]]:
+    """Fit one classifier for each of the forest settings, from the same prepared inputs.
+
+    The candidates share the first one's treatment of unseen categories and its least number of bins. Rows that lack a numeric input are left out.
+    Each returned model chains the fitted feature stages and the forest, exactly as a
+    fit of ``classifier_pipeline`` would.
+    """
+    with _training_vectors(features, candidates[0]) as (prepared, max_bins, vectors):
+        fitted = [forest(max_bins, params).fit(vectors) for params in candidates]
     return [(PipelineModel(stages=[*prepared.stages, trees]), max_bins) for trees in fitted]
 
 
+def fit_and_judge(features: DataFrame, params: ForestParams = ForestParams()) -> tuple[PipelineModel, int, dict[tuple[float, float], int]]:
+    """Fit the classifier and score the rows it was trained on, from the same prepared inputs.
+
+    Returns the model, its bins, and the number of rows for each pair of label and prediction.
+    """
+    with _training_vectors(features, params) as (prepared, max_bins, vectors):
+        trees = forest(max_bins, params).fit(vectors)
+        cells = trees.transform(vectors).groupBy("label", "Prediction").count().collect()  # at most one row for each pair of classes
+    return PipelineModel(stages=[*prepared.stages, trees]), max_bins, {(r["label"], r["Prediction"]): r["count"] for r in cells}
+
+
 def score(model: PipelineModel, requests: DataFrame, weekday_shift: int = 0) -> DataFrame:
     """Add ``Prediction`` (0.0 to 3.0) to request rows, keeping their fields unchanged.
 

@@ -110,22 +110,20 @@ def train_delay_classifier(spark: SparkSession, table: str, model_path: str, run
     Returns the model and the record.
     """
     features = spark.table(table)
-    model, max_bins = m.fit_classifier(features, params)
+    model, max_bins, cells = m.fit_and_judge(features, params)
     save_model(model, model_path)
     labelled, complete = m.add_label(features), m.complete_inputs(features)
     reason = F.when(~complete, F.lit("missing_input")).when(F.col("label").isNull(), F.lit("missing_label"))
     left_out = labelled.withColumn("reject_reason", reason).where("reject_reason is not null").drop("label")
     left_out.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(f"{runs_path}_left_out")
-    scored = model.transform(labelled.where(F.col("label").isNotNull() & complete))
-    cells = scored.groupBy("label", "Prediction").count().collect()  # at most one row for each pair of classes
-    rows = sum(r["count"] for r in cells)
+    rows = sum(cells.values())
     by_label, by_prediction = Counter(), Counter()
-    for r in cells:
-        by_label[r["label"]] += r["count"]
-        by_prediction[r["Prediction"]] += r["count"]
+    for (label, prediction), count in cells.items():
+        by_label[label] += count
+        by_prediction[prediction] += count
     metrics = spark.createDataFrame(
         [(rows, m.NUM_CLASSES, params.num_trees, params.max_depth, max_bins, max(by_label.values()) / rows,
-          sum(r["count"] for r in cells if r["label"] == r["Prediction"]) / rows)], RUN_METRICS_SCHEMA)
+          sum(count for (label, prediction), count in cells.items() if label == prediction) / rows)], RUN_METRICS_SCHEMA)
     forest = model.stages[-1]
     record = metrics.withColumns({
         "model_type": F.lit("RandomForestClassifier"), "features_output_col": F.lit(forest.getFeaturesCol()),

@@ -32,6 +32,14 @@ def test_reload_predicts_the_same(trained):
     assert both.count() == features.count()
 
 
+def test_rows_trained_on_are_judged_as_the_model_scores_them(trained):
+    _, features, _, _, bins, _ = trained
+    model, judged_bins, cells = m.fit_and_judge(features, m.ForestParams(num_trees=5, max_depth=4))
+    rows = m.add_label(features).where(F.col("label").isNotNull() & m.complete_inputs(features))
+    scored = model.transform(rows).groupBy("label", "Prediction").count().collect()
+    assert judged_bins == bins and cells == {(r["label"], r["Prediction"]): r["count"] for r in scored}
+
+
 def test_bins_cover_the_categories(trained):
     _, features, _, _, bins, _ = trained
     largest = summaries.category_cardinality(features).agg(F.max("bins_needed")).first()[0]
