@@ -126,17 +126,13 @@ def fit_classifier(features: DataFrame, params: ForestParams = ForestParams()) -
 def _training_vectors(features: DataFrame, params: ForestParams) -> Iterator[tuple[PipelineModel, int, DataFrame]]:
     """The fitted feature stages, the forest's bins, and the persisted nine-slot vectors with their labels.
 
-    Rows that lack the label or a numeric input are left out. The labelled rows are persisted for the indexer fit and the vector
-    pass alone, so that the forest, which caches a binned copy of the vectors, has that memory.
+    Rows that lack the label or a numeric input are left out. The vectors are kept on disk, so that the forest has the memory for
+    its own binned copy of them, which it reads once for each level of the trees.
     """
     rows = add_label(features).where(F.col("label").isNotNull() & complete_inputs(features))
-    labelled = spread(rows.select(*NUMERIC_INPUTS, "Carrier", "Origin", "Dest", "label")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        prepared = Pipeline(stages=feature_stages(params.handle_invalid)).fit(labelled)
-        vectors = prepared.transform(labelled).select("Features_vec", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        vectors.count()
-    finally:
-        labelled.unpersist()
+    labelled = rows.select(*NUMERIC_INPUTS, "Carrier", "Origin", "Dest", "label")
+    prepared = Pipeline(stages=feature_stages(params.handle_invalid)).fit(labelled)
+    vectors = prepared.transform(spread(labelled)).select("Features_vec", "label").persist(StorageLevel.DISK_ONLY)
     try:
         yield prepared, bins_for(prepared, params.min_max_bins), vectors
     finally:

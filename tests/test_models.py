@@ -40,6 +40,15 @@ def test_rows_trained_on_are_judged_as_the_model_scores_them(trained):
     assert judged_bins == bins and cells == {(r["label"], r["Prediction"]): r["count"] for r in scored}
 
 
+def test_prepared_rows_leave_the_memory_to_the_forest(spark, trained):
+    _, features, _, _, _, _ = trained
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with m._training_vectors(features, m.ForestParams()) as (_, _, vectors):
+        assert vectors.count() == features.where(m.complete_inputs(features)).count()
+        added = [rdd.getStorageLevel() for key, rdd in spark.sparkContext._jsc.getPersistentRDDs().items() if key not in kept]
+        assert [(level.useDisk(), level.useMemory()) for level in added] == [(True, False)]
+
+
 def test_bins_cover_the_categories(trained):
     _, features, _, _, bins, _ = trained
     largest = summaries.category_cardinality(features).agg(F.max("bins_needed")).first()[0]
