@@ -8,8 +8,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators.model import ForestParams, training_partitions
-from contrail.plans.model_choice import INPUTS, input_importance, select_forest
+from contrail.operators.model import SLOT_NAMES, ForestParams, training_partitions
+from contrail.plans.model_choice import INPUTS, exchange_inputs, input_importance, select_forest
 from contrail.plans.models import load_model
 
 SMALL = ForestParams(num_trees=5, max_depth=3, min_max_bins=8, feature_subset="all")
@@ -36,6 +36,21 @@ def test_only_the_input_that_decides_matters(features):
     assert all(r["importance"] == 0.0 for name, r in found.items() if name != "DepDelay")
 
 
+def test_large_test_sets_are_scored_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("contrail.plans.model_choice.TASK_ROWS", 1_000)
+    count = 20_010
+    rows = spark.range(count).select(F.lit(1.0).alias("label"), *(F.col("id").cast("double").alias(slot) for slot in SLOT_NAMES))
+    variants = exchange_inputs(rows, seed=27).persist()
+    assert variants.select(F.spark_partition_id()).distinct().count() == 21
+    assert variants.where("input = ''").count() == count
+    for name, slot in zip(INPUTS, SLOT_NAMES):
+        kept = [F.col(s) for s in SLOT_NAMES if s != slot]  # all equal in a row, before and after
+        exchanged = (F.least(*kept) == F.greatest(*kept)) & (F.col(slot) != kept[0])
+        found = variants.where(F.col("input") == name).agg(F.count_distinct(slot), F.count_if(exchanged), F.count(F.lit(1))).first()
+        assert tuple(found) == (count, count, count)
+    variants.unpersist()
+
+
 def test_the_best_forest_is_chosen_and_saved(spark, features, scratch):
     rows = select_forest(spark, features, f"{scratch}/model", f"{scratch}/runs", sizes=((1, 1), (3, 3), (4, 3)), params=SMALL).collect()
     later = features.where("FlightDate >= '2016-07-01' and not isnan(DepDelay)").count()
